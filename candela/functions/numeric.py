@@ -24,13 +24,14 @@ def rounded(c: Column, places: int) -> Column:
     return F.round(c.try_cast(DecimalType(38, places + 4)), places).cast("double")
 
 
-def rounded_decimal(c: Column, precision: int, scale: int) -> Column:
+def rounded_decimal(c: Column, precision: int, scale: int, from_double: bool = True) -> Column:
     """Round half away from zero to ``scale`` places into ``decimal(precision, scale)``.
 
-    NULL when the value does not fit the type.
+    NULL when the value does not fit the type.  A decimal input
+    (``from_double=False``) is rounded exactly, without the extra cast.
     """
-    return F.round(c.try_cast(DecimalType(38, scale + 4)), scale).try_cast(
-        DecimalType(precision, scale))
+    exact = c.try_cast(DecimalType(38, scale + 4)) if from_double else c
+    return F.round(exact, scale).try_cast(DecimalType(precision, scale))
 
 
 def nan_to_null(c: Column) -> Column:

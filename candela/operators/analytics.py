@@ -51,10 +51,14 @@ def sector_daily_returns(features: DataFrame, directory: DataFrame) -> DataFrame
 def news_return_correlation(signals: DataFrame) -> DataFrame:
     """Pearson correlation of daily news count with the next row's return per symbol."""
     rows = signals.filter(F.col("next_daily_return").isNotNull())
+    x = F.col("news_article_count").cast("double")
+    # covariance over the product of deviations; try_divide keeps a zero
+    # variance from raising under ANSI mode (the guard below nulls it anyway).
     agg = rows.groupBy("symbol").agg(
         F.count("*").alias("n_rows"),
-        F.corr(F.col("news_article_count").cast("double"), "next_daily_return").alias("_corr"),
-        F.var_samp(F.col("news_article_count").cast("double")).alias("_vx"),
+        F.try_divide(F.covar_samp(x, "next_daily_return"),
+                     F.stddev_samp(x) * F.stddev_samp("next_daily_return")).alias("_corr"),
+        F.var_samp(x).alias("_vx"),
         F.var_samp("next_daily_return").alias("_vy"))
     ok = (F.col("n_rows") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return agg.select("symbol", "n_rows", F.when(ok, F.col("_corr")).alias("corr"))

@@ -41,7 +41,7 @@ def parse_history_lines(raw: DataFrame) -> DataFrame:
 
     def typed(name: str, precision: int, scale: int, out: str) -> None:
         parsed = parse_decimal_text(F.col(name))
-        stored = rounded_decimal(parsed, precision, scale)
+        stored = rounded_decimal(parsed, precision, scale, from_double=False)
         cols.append(stored.alias(out))
         fits.append(parsed.isNull() | stored.isNotNull())
 
