@@ -2,10 +2,16 @@
 
 A sample is a 60 x 25 window of scaled features; the target is the scaled
 close two sessions ahead.  The model is a Spark ML linear regression on the
-flattened window, fitted on squared error with distributed normal equations.
-Candidates differ in regularisation and are tried in order; training stops
-once the validation loss has not improved for ``patience`` rounds, and the
-best model on validation is kept and saved.
+flattened window, fitted on squared error with L-BFGS, whose passes cost
+O(rows x features) where normal equations would cost O(rows x features^2).
+It is fitted around the window's last close: the regression learns the move
+from the last input close (in target units) to the target, and the forecast
+adds that move back.  With strong regularisation the move shrinks to zero and
+the forecast becomes the last close, so prices outside the train range
+(later splits trade at other levels) cannot throw the forecast far off.
+Candidates differ in regularisation and are tried from strong to weak;
+training stops once the validation loss has not improved for ``patience``
+rounds, and the best model on validation is kept and saved.
 """
 
 from __future__ import annotations
@@ -19,20 +25,31 @@ from pyspark.sql import functions as F
 
 from candela.operators.dataset import unscale
 
-REG_PARAMS = (1e-1, 3e-2, 1e-2, 3e-3, 1e-3)
-PATIENCE = 2
+REG_PARAMS = (100.0, 10.0, 1.0, 0.1, 0.01)
+PATIENCE = 1
 
 
-def as_vectors(sequences: DataFrame) -> DataFrame:
-    """Flatten each window into one Spark ML vector, with the label as double."""
-    return sequences.withColumn("features", array_to_vector(F.flatten("x"))) \
-        .withColumn("label", F.col("y_reg").cast("double")).drop("x")
+def as_vectors(sequences: DataFrame, fitted: dict[str, tuple[float, float]]) -> DataFrame:
+    """Flatten each window into one Spark ML vector.
+
+    ``offset`` is the window's last close in target units; ``label`` the
+    scaled target minus that offset.
+    """
+    lo, scale = fitted["target_close"]
+    return (sequences.withColumn("features", array_to_vector(F.flatten("x")))
+            .withColumn("offset", (F.col("last_close") - F.lit(lo)) / F.lit(scale))
+            .withColumn("label", F.col("y_reg").cast("double") - F.col("offset")).drop("x"))
+
+
+MAX_ITER = 20
 
 
-def train_forecaster(train: DataFrame, reg_param: float = REG_PARAMS[0]) -> LinearRegressionModel:
+def train_forecaster(train: DataFrame, reg_param: float = REG_PARAMS[0],
+                     max_iter: int = MAX_ITER) -> LinearRegressionModel:
     """Fit one regressor on squared error from flattened windows to the scaled target."""
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                          elasticNetParam=0.0, solver="normal", standardization=True)
+                          elasticNetParam=0.0, solver="l-bfgs", maxIter=max_iter,
+                          standardization=True)
     return lr.fit(train)
 
 
@@ -82,9 +99,11 @@ def select_forecaster(vectors: DataFrame, reg_params: tuple[float, ...] = REG_PA
 
 def score(model: LinearRegressionModel, vectors: DataFrame,
           fitted: dict[str, tuple[float, float]]) -> DataFrame:
-    """Predictions mapped back to price units with the target's fitted statistics."""
-    return model.transform(vectors).withColumn("predicted_close",
-                                               unscale(F.col("prediction"), fitted))
+    """Scaled predictions (offset plus predicted move) mapped back to price units
+    with the target's fitted statistics."""
+    return (model.transform(vectors)
+            .withColumn("predicted_scaled", F.col("offset") + F.col("prediction"))
+            .withColumn("predicted_close", unscale(F.col("predicted_scaled"), fitted)))
 
 
 def error_metrics(predictions: DataFrame) -> DataFrame:

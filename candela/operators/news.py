@@ -170,7 +170,8 @@ def _match_columns(pairs: DataFrame) -> DataFrame:
 
 
 def symbol_mentions(articles: DataFrame, symbols: DataFrame,
-                    broadcast_limit: int = MENTION_BROADCAST_LIMIT) -> DataFrame:
+                    broadcast_limit: int = MENTION_BROADCAST_LIMIT,
+                    symbol_bound: int | None = None) -> DataFrame:
     """Every (article, symbol) pair where lower(symbol) occurs in the cleaned title
     or the matching text.
 
@@ -181,10 +182,14 @@ def symbol_mentions(articles: DataFrame, symbols: DataFrame,
     three-character window of the article text, and only the few shorter
     symbols are broadcast.  Either way each candidate pair is confirmed with a
     literal substring test, so results do not depend on the path.
+    ``symbol_bound`` is a known upper bound on the number of symbols (for
+    example the distinct symbols of the raw source); without it the symbols
+    are counted.
     """
     needles = symbols.select("symbol", F.lower("symbol").alias("_needle")).distinct()
     arts = articles.select("url", "article_id", "article_date", "title_clean", "sentiment_text")
-    if needles.count() <= broadcast_limit:
+    bound = symbol_bound if symbol_bound is not None else needles.count()
+    if bound <= broadcast_limit:
         return _match_columns(arts.join(F.broadcast(needles), how="inner", on=F.lit(True)))
     short = needles.filter(F.length("_needle") < 3)
     longer = needles.filter(F.length("_needle") >= 3).withColumn(

@@ -58,7 +58,9 @@ class ForecastRun:
 
     @cached_property
     def vectors(self) -> DataFrame:
-        return M.as_vectors(self.sequences)
+        """Flattened windows; each pass of the fit re-reads the stored sequences,
+        which keeps executor memory flat however many windows there are."""
+        return M.as_vectors(self.sequences, self.fitted)
 
     @property
     def model_path(self) -> str:
@@ -162,6 +164,6 @@ def forecast_error_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def live_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast past each symbol's latest row from its last 60 feature rows."""
     run = ForecastRun(spark, folder)
-    windows = M.as_vectors(run.live_windows())
+    windows = M.as_vectors(run.live_windows(), run.fitted)
     return M.score(run.selection.model, windows, run.fitted).select(
         "symbol", "last_trade_date", "last_close", "predicted_close")

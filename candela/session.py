@@ -22,6 +22,9 @@ def build_session(app_name: str = "candela", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode the driver JVM runs every task.
+            builder = builder.config("spark.driver.memory", "8g")
     builder = (builder
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
@@ -46,22 +49,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name shared storage.  Only a local-mode session
-    without the setting gets a private temporary folder, so that single-machine
-    runs and tests still work.
+    without the setting gets a private temporary folder (as the checkpoint
+    folder of its context), so that single-machine runs and tests still work.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir()
-        if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-            root = tempfile.mkdtemp(prefix="candela-checkpoint-")
-            spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="candela-checkpoint-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

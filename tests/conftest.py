@@ -13,10 +13,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from candela.session import build_session
+    from candela.session import build_session, checkpoint_root
     spark = build_session("candela-tests", master="local[4]", shuffle_partitions=4)
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="candela-tests-"))
+    checkpoint_root(spark)
     spark.sparkContext.setLogLevel("ERROR")
     yield spark
     spark.stop()
