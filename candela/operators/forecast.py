@@ -11,7 +11,10 @@ the forecast becomes the last close, so prices outside the train range
 (later splits trade at other levels) cannot throw the forecast far off.
 Candidates differ in regularisation and are tried from strong to weak;
 training stops once the validation loss has not improved for ``patience``
-rounds, and the best model on validation is kept and saved.
+rounds, and the best model on validation is kept and saved.  With no train
+windows at all (histories shorter than one window inside the train period)
+nothing can be fitted, and the chosen model is the no-move model, the limit
+of infinite regularisation: every forecast is the window's last close.
 """
 
 from __future__ import annotations
@@ -61,10 +64,14 @@ def _rmse(model: LinearRegressionModel, df: DataFrame) -> float:
 
 @dataclass
 class Selection:
-    model: LinearRegressionModel
+    """The chosen model (None for the no-move model) and the per-round losses."""
+    model: LinearRegressionModel | None
     history: DataFrame
 
 
+ROUND_SCHEMA = "round int, reg_param double, train_rmse double, val_rmse double, chosen boolean"
+
+
 def select_forecaster(vectors: DataFrame, reg_params: tuple[float, ...] = REG_PARAMS,
                       patience: int = PATIENCE, model_path: str | None = None) -> Selection:
     """Try candidates in order on 'train', score each on 'val', stop after
@@ -76,13 +83,18 @@ def select_forecaster(vectors: DataFrame, reg_params: tuple[float, ...] = REG_PA
     spark = vectors.sparkSession
     train = vectors.filter(F.col("split") == "train")
     val = vectors.filter(F.col("split") == "val")
+    if train.isEmpty():
+        return Selection(None, spark.createDataFrame([], ROUND_SCHEMA))
+    # Without validation windows there is nothing to choose on: the first
+    # (most regularised) candidate is kept and its validation loss is NULL.
+    candidates = reg_params if not val.isEmpty() else reg_params[:1]
     rounds, best, best_loss, since = [], None, float("inf"), 0
-    for i, reg in enumerate(reg_params):
+    for i, reg in enumerate(candidates):
         model = train_forecaster(train, reg)
-        train_loss = model.summary.rootMeanSquaredError
-        val_loss = _rmse(model, val)
-        rounds.append((i, float(reg), float(train_loss), float(val_loss)))
-        if val_loss < best_loss:
+        train_loss = float(model.summary.rootMeanSquaredError)
+        val_loss = _rmse(model, val) if len(candidates) > 1 else None
+        rounds.append((i, float(reg), train_loss, val_loss))
+        if val_loss is None or val_loss < best_loss:
             best, best_loss, since = (i, model), val_loss, 0
         else:
             since += 1
@@ -92,16 +104,17 @@ def select_forecaster(vectors: DataFrame, reg_params: tuple[float, ...] = REG_PA
     if model_path:
         model.write().overwrite().save(model_path)
     history = spark.createDataFrame(
-        [(r, g, t, v, r == chosen) for r, g, t, v in rounds],
-        "round int, reg_param double, train_rmse double, val_rmse double, chosen boolean")
+        [(r, g, t, v, r == chosen) for r, g, t, v in rounds], ROUND_SCHEMA)
     return Selection(model, history)
 
 
-def score(model: LinearRegressionModel, vectors: DataFrame,
+def score(model: LinearRegressionModel | None, vectors: DataFrame,
           fitted: dict[str, tuple[float, float]]) -> DataFrame:
     """Scaled predictions (offset plus predicted move) mapped back to price units
-    with the target's fitted statistics."""
-    return (model.transform(vectors)
+    with the target's fitted statistics; the no-move model predicts no move."""
+    moved = (model.transform(vectors) if model is not None
+             else vectors.withColumn("prediction", F.lit(0.0)))
+    return (moved
             .withColumn("predicted_scaled", F.col("offset") + F.col("prediction"))
             .withColumn("predicted_close", unscale(F.col("predicted_scaled"), fitted)))
 

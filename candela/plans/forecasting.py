@@ -74,8 +74,11 @@ class ForecastRun:
 
     @cached_property
     def test_predictions(self) -> DataFrame:
+        """Scored test windows, written under the checkpoint folder."""
         test = self.vectors.filter(F.col("split") == "test")
-        return M.score(self.selection.model, test, self.fitted)
+        scored = M.score(self.selection.model, test, self.fitted).select(
+            "symbol", "trade_date", "predicted_close", "actual_close", "last_close")
+        return materialize(scored, "test-predictions")
 
     def live_windows(self) -> DataFrame:
         """Each symbol's last 60 filled rows, regardless of split, scaled and
@@ -132,17 +135,24 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_price_forecaster(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit one regressor on the train windows; one row describing the fit."""
+    """Fit one regressor on the train windows and save it; one row describing the fit.
+
+    Without train windows nothing is fitted or saved, and the row says so
+    (no iterations, NULL losses and path).
+    """
     run = ForecastRun(spark, folder)
     train = run.vectors.filter(F.col("split") == "train")
-    model = M.train_forecaster(train)
-    model.write().overwrite().save(run.model_path)
-    s = model.summary
-    return spark.createDataFrame(
-        [(int(s.totalIterations), len(model.coefficients), float(s.rootMeanSquaredError),
-          float(s.r2), run.model_path)],
-        "iterations int, n_features int, train_rmse double, train_r2 double, model_path string"
-    ).withColumn("n_train", F.lit(train.count()))
+    schema = ("iterations int, n_features int, train_rmse double, train_r2 double, "
+              "model_path string")
+    if train.isEmpty():
+        row = (0, len(FEATURES) * D.SEQUENCE_LENGTH, None, None, None)
+    else:
+        model = M.train_forecaster(train)
+        model.write().overwrite().save(run.model_path)
+        s = model.summary
+        row = (int(s.totalIterations), len(model.coefficients), float(s.rootMeanSquaredError),
+               float(s.r2), run.model_path)
+    return spark.createDataFrame([row], schema).withColumn("n_train", F.lit(train.count()))
 
 
 def select_forecaster(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,11 +17,12 @@ from candela.operators import quality as Q
 from candela.operators import vendor as V
 from candela.plans.layers import MarketLayers
 
-HISTORY_OUT = list(H.HISTORY_COLUMNS) + ["id", "ingested_at"]
+# The published columns of the stored tables; their surrogate id and load
+# time are kept in storage but are not part of the published rows.
+HISTORY_OUT = list(H.HISTORY_COLUMNS)
 BACKFILL_OUT = ["symbol", "trade_date", "series", "prev_close", "open", "high", "low", "close",
                 "volume"]
-NEWS_OUT = ["url", "source", "title", "description", "published_at", "raw_text", "id",
-            "ingested_at"]
+NEWS_OUT = ["url", "source", "title", "description", "published_at", "raw_text"]
 
 
 def layers(spark: SparkSession, folder: str) -> MarketLayers:
