@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -81,8 +82,20 @@ def select_forecaster(vectors: DataFrame, reg_params: tuple[float, ...] = REG_PA
     val_rmse and whether it is the chosen model.  Test rows are never read.
     """
     spark = vectors.sparkSession
-    train = vectors.filter(F.col("split") == "train")
-    val = vectors.filter(F.col("split") == "val")
+    # Every candidate reads the same windows: keep them (memory, then disk)
+    # for the whole search instead of re-reading and re-flattening them for
+    # each fit.  A lost block is recomputed from the stored sequences.
+    train = vectors.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    val = vectors.filter(F.col("split") == "val").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _search(spark, train, val, reg_params, patience, model_path)
+    finally:
+        train.unpersist()
+        val.unpersist()
+
+
+def _search(spark, train: DataFrame, val: DataFrame, reg_params: tuple[float, ...],
+            patience: int, model_path: str | None) -> Selection:
     if train.isEmpty():
         return Selection(None, spark.createDataFrame([], ROUND_SCHEMA))
     # Without validation windows there is nothing to choose on: the first

@@ -95,16 +95,26 @@ def price_features(merged: DataFrame) -> DataFrame:
             .drop("_prev"))
 
 
-def technical_indicators(features: DataFrame) -> DataFrame:
-    """RSI, moving-average MACD, simple moving averages and Bollinger bands.
+INDICATOR_COLUMNS = ("rsi_14", "macd_line", "macd_signal", "macd_histogram", "ema_20", "ema_50",
+                     "ema_200", "bb_middle", "bb_upper", "bb_lower", "bb_pct_b")
+
+
+def with_indicators(features: DataFrame) -> DataFrame:
+    """Every price-feature row with RSI, moving-average MACD, simple moving
+    averages and Bollinger bands added; NULL on rows without a daily return.
+
+    Frames count only the rows with a daily return, per symbol by date, so a
+    row without one never enters an average.  The window is partitioned by
+    (symbol, has no return): the rows with a return form their own frames in
+    the same pass that already sorts each symbol by date, and no join back to
+    the features is needed.  A hash partitioning on symbol satisfies this
+    window, so it adds a sort but no shuffle after the feature windows.
 
-    Frames count the rows with a daily return, per symbol by date.  As in the
-    source models, every "EMA" (those inside MACD too) is a plain moving
-    average, and RSI uses plain means of the 14 preceding returns.
+    As in the source models, every "EMA" (those inside MACD too) is a plain
+    moving average, and RSI uses plain means of the 14 preceding returns.
     """
-    base = features.filter(F.col("daily_return").isNotNull()).select(
-        "symbol", "trade_date", "close_price", "daily_return", "log_return")
-    w = Window.partitionBy("symbol").orderBy("trade_date")
+    has_return = F.col("daily_return").isNotNull()
+    w = Window.partitionBy(F.col("symbol"), ~has_return).orderBy("trade_date")
 
     def last(n: int):
         return w.rowsBetween(-(n - 1), Window.currentRow)
@@ -112,7 +122,7 @@ def technical_indicators(features: DataFrame) -> DataFrame:
     prior14 = w.rowsBetween(-14, -1)
     gain = F.avg(F.greatest(F.col("daily_return"), F.lit(0.0))).over(prior14)
     loss = F.avg(F.greatest(-F.col("daily_return"), F.lit(0.0))).over(prior14)
-    staged = (base
+    staged = (features
               .withColumn("_g", gain).withColumn("_l", loss)
               .withColumn("_m12", F.avg("close_price").over(last(12)))
               .withColumn("_m26", F.avg("close_price").over(last(26)))
@@ -126,17 +136,25 @@ def technical_indicators(features: DataFrame) -> DataFrame:
            .when(F.col("_l") == 0, F.lit(100.0))
            .otherwise(rounded(100 - 100 / (1 + F.col("_g") / F.col("_l")), 4)))
     lower_raw = F.col("_m20") - 2 * F.col("_sd20")
-    return staged.select(
-        "symbol", "trade_date", "close_price", "daily_return", "log_return",
-        rsi.alias("rsi_14"),
-        rounded(F.col("_line"), 6).alias("macd_line"),
-        rounded(F.col("_signal"), 6).alias("macd_signal"),
-        rounded(F.col("_line") - F.col("_signal"), 6).alias("macd_histogram"),
-        rounded(F.col("_m20"), 4).alias("ema_20"),
-        rounded(F.col("_m50"), 4).alias("ema_50"),
-        rounded(F.col("_m200"), 4).alias("ema_200"),
-        rounded(F.col("_m20"), 4).alias("bb_middle"),
-        rounded(F.col("_m20") + 2 * F.col("_sd20"), 4).alias("bb_upper"),
-        rounded(lower_raw, 4).alias("bb_lower"),
-        rounded(F.try_divide(F.col("close_price") - lower_raw, 4 * F.col("_sd20")), 6)
-        .alias("bb_pct_b"))
+    values = {
+        "rsi_14": rsi,
+        "macd_line": rounded(F.col("_line"), 6),
+        "macd_signal": rounded(F.col("_signal"), 6),
+        "macd_histogram": rounded(F.col("_line") - F.col("_signal"), 6),
+        "ema_20": rounded(F.col("_m20"), 4),
+        "ema_50": rounded(F.col("_m50"), 4),
+        "ema_200": rounded(F.col("_m200"), 4),
+        "bb_middle": rounded(F.col("_m20"), 4),
+        "bb_upper": rounded(F.col("_m20") + 2 * F.col("_sd20"), 4),
+        "bb_lower": rounded(lower_raw, 4),
+        "bb_pct_b": rounded(F.try_divide(F.col("close_price") - lower_raw, 4 * F.col("_sd20")), 6),
+    }
+    return staged.select(*features.columns,
+                         *[F.when(has_return, values[c]).alias(c) for c in INDICATOR_COLUMNS])
+
+
+def technical_indicators(features: DataFrame) -> DataFrame:
+    """The indicator rows: one per price-feature row with a daily return."""
+    return (with_indicators(features).filter(F.col("daily_return").isNotNull())
+            .select("symbol", "trade_date", "close_price", "daily_return", "log_return",
+                    *INDICATOR_COLUMNS))

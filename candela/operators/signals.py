@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candela.operators.prices import INDICATOR_COLUMNS, with_indicators
+
 FEATURES = ("open_price", "high_price", "low_price", "close_price", "vwap", "volume", "log_return",
             "daily_return", "overnight_gap", "intraday_range_pct", "delivery_ratio",
             "volume_zscore_20d", "rsi_14", "macd_line", "macd_signal", "macd_histogram", "ema_20",
             "ema_50", "ema_200", "bb_pct_b", "price_above_ema20", "price_above_ema50",
             "price_above_ema200", "golden_cross_20_50", "news_article_count")
-INDICATOR_COLUMNS = ("rsi_14", "macd_line", "macd_signal", "macd_histogram", "ema_20", "ema_50",
-                     "ema_200", "bb_middle", "bb_upper", "bb_lower", "bb_pct_b")
 FEATURE_COLUMNS = ("symbol", "trade_date", "open_price", "high_price", "low_price", "close_price",
                    "vwap", "volume", "turnover_cr", "pct_deliverable", "daily_return",
                    "overnight_gap", "intraday_range_pct", "log_return", "delivery_ratio",
@@ -32,20 +32,23 @@ def _flag(cond) -> F.Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
-def combined_signals(features: DataFrame, indicators: DataFrame, daily_news: DataFrame) -> DataFrame:
+def combined_signals(features: DataFrame, daily_news: DataFrame) -> DataFrame:
     """One row per price-feature row with indicators, news counts, flags and labels.
 
+    Indicators, the next row's close and return are window columns over the
+    same per-symbol partitioning as the features, so the price side is
+    shuffled once; only the daily news is joined, on (symbol, trade_date).
     Flags compare the close with the rounded averages; NULL gives 0.  The
     golden-cross flag is a state (ema_20 > ema_50), not a crossing event.
     """
-    ind = indicators.select("symbol", "trade_date", *INDICATOR_COLUMNS)
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    priced = (with_indicators(features.select(*FEATURE_COLUMNS))
+              .withColumn("next_close", F.lead("close_price").over(w))
+              .withColumn("next_daily_return", F.lead("daily_return").over(w)))
     news = daily_news.select("symbol", F.col("sentiment_date").alias("trade_date"),
                              "article_count", "avg_sentiment_score", "positive_count",
                              "negative_count", "sample_headline")
-    joined = (features.select(*FEATURE_COLUMNS)
-              .join(ind, ["symbol", "trade_date"], "left")
-              .join(news, ["symbol", "trade_date"], "left"))
-    w = Window.partitionBy("symbol").orderBy("trade_date")
+    joined = priced.join(news, ["symbol", "trade_date"], "left")
     return joined.select(
         *FEATURE_COLUMNS, *INDICATOR_COLUMNS,
         _flag(F.col("close_price") > F.col("ema_20")).alias("price_above_ema20"),
@@ -54,8 +57,7 @@ def combined_signals(features: DataFrame, indicators: DataFrame, daily_news: Dat
         _flag(F.col("ema_20") > F.col("ema_50")).alias("golden_cross_20_50"),
         F.coalesce(F.col("article_count"), F.lit(0)).cast("bigint").alias("news_article_count"),
         "avg_sentiment_score", "positive_count", "negative_count", "sample_headline",
-        F.lead("close_price").over(w).alias("next_close"),
-        F.lead("daily_return").over(w).alias("next_daily_return"))
+        "next_close", "next_daily_return")
 
 
 def time_split(trade_date: F.Column, val_from: str = VAL_FROM, test_from: str = TEST_FROM) -> F.Column:

@@ -189,7 +189,7 @@ class MarketLayers:
     # -- signals and marts -----------------------------------------------
     @cached_property
     def signals(self) -> DataFrame:
-        return S.combined_signals(self.features, self.indicators, self.daily_news)
+        return S.combined_signals(self.features, self.daily_news)
 
     @cached_property
     def training_mart(self) -> DataFrame:
