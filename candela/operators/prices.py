@@ -48,8 +48,11 @@ def merge_price_sources(staged_history: DataFrame, sessions: DataFrame) -> DataF
     """One price row per (symbol, trade_date); where a live session exists its whole
     row wins, including its NULL delivery and trade fields.
 
-    Expressed as an anti join plus a union rather than a ranking window, so the
-    history side is never shuffled for the sake of the small live side.
+    Both sources hold one row per key.  Their union is ranked in a window
+    partitioned by symbol and ordered by (trade_date, live first), and a row
+    whose predecessor has the same date is the history row that lost.  The
+    price features need exactly this partitioning, so the merge adds no
+    shuffle of its own and each source is read once.
     """
     live = sessions.select(
         "symbol", "trade_date", "open_price", "high_price", "low_price", "close_price", "vwap",
@@ -58,11 +61,13 @@ def merge_price_sources(staged_history: DataFrame, sessions: DataFrame) -> DataF
         F.lit(None).cast("double").alias("pct_deliverable"),
         F.lit(None).cast("bigint").alias("deliverable_vol"),
         F.lit(None).cast("bigint").alias("trades"),
-        F.lit("yfinance").alias("price_source"))
-    hist = (staged_history.join(live.select("symbol", "trade_date"), ["symbol", "trade_date"],
-                                "left_anti")
-            .select(*MERGED_COLUMNS[:-1], F.lit("kaggle").alias("price_source")))
-    return hist.unionByName(live)
+        F.lit("yfinance").alias("price_source"), F.lit(0).alias("_prio"))
+    hist = staged_history.select(*MERGED_COLUMNS[:-1], F.lit("kaggle").alias("price_source"),
+                                 F.lit(1).alias("_prio"))
+    w = Window.partitionBy("symbol").orderBy("trade_date", "_prio")
+    replaced = F.lag("trade_date").over(w).eqNullSafe(F.col("trade_date"))
+    return (hist.unionByName(live).withColumn("_replaced", replaced)
+            .filter(~F.col("_replaced")).select(*MERGED_COLUMNS))
 
 
 def price_features(merged: DataFrame) -> DataFrame:

@@ -48,20 +48,24 @@ def clean_quotes(quotes: DataFrame) -> DataFrame:
                            for c in quotes.columns])
 
 
-def backfill_candidates(vendor: DataFrame, directory: DataFrame, history_symbols: DataFrame,
+def backfill_candidates(vendor: DataFrame, directory: DataFrame,
+                        history_symbols: DataFrame | None,
                         start: str = BACKFILL_START, end: str = DATA_END) -> DataFrame:
     """Backfill quotes conformed to history rows, one per (symbol, trade_date).
 
     prev_close is the previous date's close within the same (ticker, batch):
     it is taken before any row is dropped, as the batch came back.  Tickers map
-    to listed symbols that already have history; others are skipped.  Dates are
-    kept in [start, end], NULL closes dropped, and the lowest batch wins a key.
+    to listed symbols that already have history (all listed symbols when
+    ``history_symbols`` is None, for callers that apply that rule themselves);
+    others are skipped.  Dates are kept in [start, end], NULL closes dropped,
+    and the lowest batch wins a key.
     """
     quotes = clean_quotes(vendor.filter(F.col("feed") == "backfill"))
     batch = Window.partitionBy("ticker", "batch_no").orderBy("date", "quote_id")
     quotes = quotes.withColumn("prev_close", F.lag("close").over(batch))
-    mapping = listed_tickers(directory).join(history_symbols.select("symbol").distinct(),
-                                             "symbol", "left_semi")
+    mapping = listed_tickers(directory)
+    if history_symbols is not None:
+        mapping = mapping.join(history_symbols.select("symbol").distinct(), "symbol", "left_semi")
     kept = (quotes.join(mapping, "ticker")
             .filter(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
             .filter(F.col("close").isNotNull()))
@@ -92,6 +96,27 @@ def backfill_rows(candidates: DataFrame, history: DataFrame) -> DataFrame:
     return conform_backfill(missing)
 
 
+def history_with_backfill(history: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The history table after the backfill: every stored row, plus the conformed
+    candidate of each key the table lacks, for symbols the table already holds.
+
+    One union shuffled once by symbol: a symbol-wide window tells whether the
+    symbol has stored rows, and a (symbol, trade_date) ranking lets the stored
+    row win its key.  Both windows run on the same partitioning, and a key
+    holds at most one stored row and one candidate, so no group grows with
+    the data beyond one symbol's trading days.
+    """
+    from candela.operators.history import HISTORY_COLUMNS
+    cols = list(HISTORY_COLUMNS)
+    both = (history.select(*cols, F.lit(0).alias("_src"))
+            .unionByName(conform_backfill(candidates).select(*cols, F.lit(1).alias("_src"))))
+    by_symbol = Window.partitionBy("symbol")
+    by_key = Window.partitionBy("symbol", "trade_date").orderBy("_src")
+    ranked = (both.withColumn("_held", F.min("_src").over(by_symbol) == 0)
+              .withColumn("_rank", F.row_number().over(by_key)))
+    return ranked.filter(F.col("_held") & (F.col("_rank") == 1)).select(*cols)
+
+
 def backfill_load_report(candidates: DataFrame, inserted: DataFrame, history_symbols: DataFrame,
                          directory: DataFrame) -> DataFrame:
     """Offered, inserted and skipped backfill quotes per requested ticker, plus a total row.

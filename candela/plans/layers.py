@@ -89,7 +89,8 @@ class MarketLayers:
         cols = list(H.HISTORY_COLUMNS)
         if "history" in self.stored:
             return self.stored["history"].select(*cols)
-        return self.history.select(*cols).unionByName(self.backfill.select(*cols))
+        candidates = V.backfill_candidates(self.vendor, self.directory, None, end=self.as_of)
+        return V.history_with_backfill(self.history, candidates)
 
     @cached_property
     def staged_history(self) -> DataFrame:
