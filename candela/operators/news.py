@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.text import HAS_ASCII_LETTER, TICKER_LIKE, literal_contains, strip
 from candela.functions.timefn import utc_wall_time
+from candela.operators.matching import BROADCAST_LIMIT, substring_pairs
 
 # ISO-8601 instant with a 'Z' or a numeric offset, optional fraction of a second.
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
@@ -22,7 +23,7 @@ SEARCH_CHUNK = 10
 MIN_TERM_LENGTH = 3
 # Above this many symbols the mention join stops broadcasting the symbol list
 # and equi-joins on a three-character prefix instead.
-MENTION_BROADCAST_LIMIT = 20_000
+MENTION_BROADCAST_LIMIT = BROADCAST_LIMIT
 
 
 def parse_published_at(text: Column) -> Column:
@@ -160,47 +161,26 @@ def stage_news(news: DataFrame) -> DataFrame:
         F.to_date("published_at").alias("article_date"))
 
 
-def _match_columns(pairs: DataFrame) -> DataFrame:
-    in_title = literal_contains(F.col("title_clean"), F.col("_needle"))
-    in_text = literal_contains(F.col("sentiment_text"), F.col("_needle"))
-    return (pairs.filter(in_title | in_text)
-            .select("url", "symbol", "article_id", F.col("article_date").alias("sentiment_date"),
-                    F.when(in_title, "title").otherwise("text").alias("matched_in"),
-                    "title_clean"))
-
-
 def symbol_mentions(articles: DataFrame, symbols: DataFrame,
                     broadcast_limit: int = MENTION_BROADCAST_LIMIT,
                     symbol_bound: int | None = None) -> DataFrame:
     """Every (article, symbol) pair where lower(symbol) occurs in the cleaned title
     or the matching text.
 
-    The symbol list is broadcast when its size, counted first, is within
-    ``broadcast_limit``; the join is then a broadcast nested loop over the
-    articles, which are never shuffled.  Beyond the limit, symbols of three or
-    more characters equi-join on their first three characters against every
-    three-character window of the article text, and only the few shorter
-    symbols are broadcast.  Either way each candidate pair is confirmed with a
-    literal substring test, so results do not depend on the path.
-    ``symbol_bound`` is a known upper bound on the number of symbols (for
-    example the distinct symbols of the raw source); without it the symbols
-    are counted.
+    The join is a literal substring join (see ``substring_pairs``): the
+    symbol list is broadcast while ``symbol_bound`` (a known upper bound on
+    the symbols, for example the distinct symbols of the raw source; counted
+    when absent) is within ``broadcast_limit``, and trigram-partitioned above.
     """
     needles = symbols.select("symbol", F.lower("symbol").alias("_needle")).distinct()
     arts = articles.select("url", "article_id", "article_date", "title_clean", "sentiment_text")
-    bound = symbol_bound if symbol_bound is not None else needles.count()
-    if bound <= broadcast_limit:
-        return _match_columns(arts.join(F.broadcast(needles), how="inner", on=F.lit(True)))
-    short = needles.filter(F.length("_needle") < 3)
-    longer = needles.filter(F.length("_needle") >= 3).withColumn(
-        "_gram", F.substring("_needle", 1, 3))
-    with_text = arts.withColumn("_t", F.concat_ws("\u0000", "title_clean", "sentiment_text"))
-    grams = with_text.withColumn("_gram", F.explode(F.array_distinct(F.expr(
-        "transform(sequence(1, greatest(length(_t) - 2, 1)), i -> substring(_t, i, 3))"))))
-    grams = grams.drop("_t")
-    by_gram = grams.join(longer, "_gram").drop("_gram")
-    by_short = arts.join(F.broadcast(short), how="inner", on=F.lit(True))
-    return _match_columns(by_gram.unionByName(by_short))
+    pairs = substring_pairs(arts, ["title_clean", "sentiment_text"], needles, "_needle",
+                            bound=symbol_bound, broadcast_limit=broadcast_limit)
+    in_title = F.coalesce(literal_contains(F.col("title_clean"), F.col("_needle")), F.lit(False))
+    return pairs.select("url", "symbol", "article_id",
+                        F.col("article_date").alias("sentiment_date"),
+                        F.when(in_title, "title").otherwise("text").alias("matched_in"),
+                        "title_clean")
 
 
 def daily_mentions(mentions: DataFrame) -> DataFrame:
@@ -274,13 +254,14 @@ def search_queries(chunks: DataFrame) -> DataFrame:
 
 
 def recent_articles(chunks: DataFrame, news: DataFrame, as_of: str = "2024-02-01 00:00:00",
-                    hours: int = 72, k: int = 100) -> DataFrame:
+                    hours: int = 72, k: int = 100, term_bound: int | None = None) -> DataFrame:
     """Per search chunk, the newest ``k`` articles of the last ``hours`` matching any term.
 
     A term matches case-insensitively as literal text in the title,
-    description or raw text.  Ties on time go to the smaller url.  The term
-    list is bounded by the listed symbols and is broadcast; ranking uses a
-    per-chunk top-k, which Spark pre-limits before the shuffle.
+    description or raw text (a literal substring join, broadcasting the terms
+    while ``term_bound``, or their count, is small).  Ties on time go to the
+    smaller url.  Ranking uses a per-chunk top-k, which Spark pre-limits in
+    each task before the shuffle.
     """
     end = F.lit(as_of).cast("timestamp_ntz")
     start = end - F.make_dt_interval(F.lit(0), F.lit(hours))
@@ -290,7 +271,7 @@ def recent_articles(chunks: DataFrame, news: DataFrame, as_of: str = "2024-02-01
                             F.coalesce("description", F.lit("")),
                             F.coalesce("raw_text", F.lit("")))).alias("_text"))
     terms = chunks.select("chunk_no", F.lower("term").alias("_term"))
-    matched = (recent.join(F.broadcast(terms), literal_contains(F.col("_text"), F.col("_term")))
+    matched = (substring_pairs(recent, ["_text"], terms, "_term", bound=term_bound)
                .select("chunk_no", "url", "published_at").distinct())
     w = Window.partitionBy("chunk_no").orderBy(F.col("published_at").desc(), F.col("url"))
     return (matched.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

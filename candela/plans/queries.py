@@ -246,7 +246,9 @@ def news_search_queries(spark: SparkSession, folder: str) -> DataFrame:
 def recent_articles_per_query(spark: SparkSession, folder: str) -> DataFrame:
     """Newest 100 articles of the last 72 hours per search query."""
     L = layers(spark, folder)
-    return N.recent_articles(L.search_chunks, L.news, as_of=L.news_as_of)
+    # One search term per history symbol at most, so the symbol bound bounds the terms.
+    return N.recent_articles(L.search_chunks, L.news, as_of=L.news_as_of,
+                             term_bound=L.symbol_bound)
 
 
 # -- signals and marts ----------------------------------------------------------
