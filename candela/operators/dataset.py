@@ -38,15 +38,20 @@ def fill_gaps(mart: DataFrame, columns: tuple[str, ...] = FEATURES, backward: bo
     return mart.select(*out)
 
 
-def direction_labels(rows: DataFrame, threshold: float = LABEL_THRESHOLD) -> DataFrame:
-    """Label each row by its move from close to target: 2 up by more than the
-    threshold, 0 within it, 1 for a fall of the threshold or more."""
+def direction_label(threshold: float = LABEL_THRESHOLD) -> Column:
+    """2 for a rise of more than the threshold from close to target, 0 within
+    it, 1 for a fall of the threshold or more."""
     r = (F.col(TARGET) - F.col("close_price")) / F.col("close_price")
-    label = F.when(r > threshold, 2).when(r > -threshold, 0).otherwise(1)
+    return F.when(r > threshold, 2).when(r > -threshold, 0).otherwise(1).cast("int")
+
+
+def direction_labels(rows: DataFrame, threshold: float = LABEL_THRESHOLD) -> DataFrame:
+    """Label each row by its move from close to target (see ``direction_label``)."""
+    label = direction_label(threshold)
     name = F.when(label == 2, "UP").when(label == 0, "NEUTRAL").otherwise("DOWN")
     return rows.select("symbol", "trade_date", "split", F.try_divide(
         F.col(TARGET) - F.col("close_price"), F.col("close_price")).alias("return_for_label"),
-        label.cast("int").alias("direction_label"), name.alias("label_name"))
+        label.alias("direction_label"), name.alias("label_name"))
 
 
 def scaling_stats(filled: DataFrame, columns: tuple[str, ...] = FEATURES + (TARGET,),
@@ -81,21 +86,21 @@ def scaled(c: str, fitted: dict[str, tuple[float, float]]) -> Column:
     return (F.col(c).cast("double") - F.lit(lo)) / F.lit(scale)
 
 
-def scale_rows(filled: DataFrame, labels: DataFrame, fitted: dict[str, tuple[float, float]],
-               columns: tuple[str, ...] = FEATURES, keep_raw_close: bool = False) -> DataFrame:
+def scale_rows(filled: DataFrame, fitted: dict[str, tuple[float, float]],
+               columns: tuple[str, ...] = FEATURES, keep_raw_close: bool = False,
+               threshold: float = LABEL_THRESHOLD) -> DataFrame:
     """Every feature and the target scaled by the fitted statistics, without clipping.
 
     target_close stays unscaled beside target_close_scaled; direction_label
-    is joined on (symbol, trade_date).  ``keep_raw_close`` also keeps the
-    unscaled close as ``_close_raw`` for the naive baseline.
+    is computed from the unscaled close and target of the same row.
+    ``keep_raw_close`` also keeps the unscaled close as ``_close_raw`` for
+    the naive baseline.
     """
-    lab = labels.select("symbol", "trade_date", "direction_label")
-    out = filled.join(lab, ["symbol", "trade_date"], "left")
     extra = [F.col("close_price").alias("_close_raw")] if keep_raw_close else []
-    return out.select("symbol", "trade_date", "split",
-                      *[scaled(c, fitted).alias(c) for c in columns],
-                      F.col(TARGET), scaled(TARGET, fitted).alias("target_close_scaled"),
-                      "direction_label", *extra)
+    return filled.select("symbol", "trade_date", "split",
+                         *[scaled(c, fitted).alias(c) for c in columns],
+                         F.col(TARGET), scaled(TARGET, fitted).alias("target_close_scaled"),
+                         direction_label(threshold).alias("direction_label"), *extra)
 
 
 def unscale(c: Column, fitted: dict[str, tuple[float, float]], column: str = TARGET) -> Column:

@@ -35,10 +35,6 @@ class ForecastRun:
     def filled(self) -> DataFrame:
         return materialize(D.fill_gaps(self.layers.training_mart), "filled-training-rows")
 
-    @cached_property
-    def labels(self) -> DataFrame:
-        return D.direction_labels(self.filled)
-
     @cached_property
     def stats(self) -> DataFrame:
         return D.scaling_stats(self.filled)
@@ -49,11 +45,11 @@ class ForecastRun:
 
     @cached_property
     def scaled_rows(self) -> DataFrame:
-        return D.scale_rows(self.filled, self.labels, self.fitted)
+        return D.scale_rows(self.filled, self.fitted)
 
     @cached_property
     def sequences(self) -> DataFrame:
-        rows = D.scale_rows(self.filled, self.labels, self.fitted, keep_raw_close=True)
+        rows = D.scale_rows(self.filled, self.fitted, keep_raw_close=True)
         return materialize(D.build_sequences(rows), "training-sequences")
 
     @cached_property
@@ -89,7 +85,7 @@ class ForecastRun:
         """
         length = D.SEQUENCE_LENGTH
         w = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
-        rows = D.scale_rows(self.filled, self.labels, self.fitted, keep_raw_close=True)
+        rows = D.scale_rows(self.filled, self.fitted, keep_raw_close=True)
         last = rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= length)
         step = F.array(*[F.col(c).cast("float") for c in FEATURES])
         agg = last.groupBy("symbol").agg(
