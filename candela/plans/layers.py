@@ -23,7 +23,7 @@ from candela.operators import news as N
 from candela.operators import prices as P
 from candela.operators import signals as S
 from candela.operators import vendor as V
-from candela.session import prepare
+from candela.session import materialize, prepare
 from candela.sources.raw import read_table
 
 DATA_END = "2024-01-31"
@@ -51,6 +51,19 @@ class MarketLayers:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def keep(self, *names: str) -> MarketLayers:
+        """Write the named layers, in the order given, under the checkpoint
+        folder and use the stored copies from then on.
+
+        A job that reads several layers of one lineage (the quality tests
+        read staging, the merged panel, the features and the mart) then
+        computes each layer once, and later layers are built from the stored
+        ones instead of from the raw files.  Name upstream layers first.
+        """
+        for name in names:
+            self.__dict__[name] = materialize(getattr(self, name), f"layer-{name}")
+        return self
+
     # -- daily history ---------------------------------------------------
     @cached_property
     def directory(self) -> DataFrame:

@@ -301,8 +301,14 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared not-null, unique, accepted-values and unique-combination tests."""
-    return quality_results(layers(spark, folder))
+    """The declared not-null, unique, accepted-values and unique-combination tests.
+
+    As in a warehouse, the tests run on built tables: the layers they read
+    are stored first, so each layer is computed once for all the tests.
+    """
+    L = layers(spark, folder).keep("staged_history", "staged_news", "merged", "features",
+                                   "training_mart")
+    return quality_results(L)
 
 
 def quality_results(L: MarketLayers) -> DataFrame:

@@ -132,3 +132,46 @@ def test_backfill_load_report(spark, folder):
     got = {r.ticker: (r.offered, r.inserted, r.skipped, r.status)
            for r in queries.backfill_load_report(spark, path).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_data_quality_tests(spark, folder):
+    from collections import Counter
+    path = folder_of(folder)
+    L = MarketLayers(spark, path)
+
+    def nulls(df, cols):
+        rows = df.select(*cols).collect()
+        return {c: sum(r[c] is None for r in rows) for c in cols}
+
+    def dupes(df, cols):
+        counts = Counter(tuple(r) for r in df.select(*cols).collect()
+                         if all(v is not None for v in r))
+        return sum(1 for n in counts.values() if n > 1)
+
+    def outside(df, col, values):
+        return sum(r[0] is not None and r[0] not in values for r in df.select(col).collect())
+
+    expected = {}
+    for c, n in nulls(L.staged_history, ["symbol", "trade_date", "close_price", "volume"]).items():
+        expected[("stage_history", c, "not_null")] = n
+    for c, n in nulls(L.staged_news, ["article_id", "published_at"]).items():
+        expected[("stage_news_articles", c, "not_null")] = n
+    expected[("stage_news_articles", "article_id", "unique")] = dupes(L.staged_news, ["article_id"])
+    for c, n in nulls(L.features, ["symbol", "trade_date"]).items():
+        expected[("price_features", c, "not_null")] = n
+    expected[("training_mart", "target_close", "not_null")] = \
+        nulls(L.training_mart, ["target_close"])["target_close"]
+    expected[("training_mart", "split", "accepted_values")] = \
+        outside(L.training_mart, "split", {"train", "val", "test"})
+    expected[("direction_labels", "label_name", "accepted_values")] = 0
+    for c, n in nulls(L.merged, ["symbol", "trade_date", "close_price"]).items():
+        expected[("merge_price_sources", c, "not_null")] = n
+    expected[("merge_price_sources", "price_source", "accepted_values")] = \
+        outside(L.merged, "price_source", {"kaggle", "yfinance"})
+    expected[("merge_price_sources", "symbol,trade_date", "unique_combination")] = \
+        dupes(L.merged, ["symbol", "trade_date"])
+    got = {(r.model, r.column_name, r.test): (r.failures, r.status)
+           for r in queries.data_quality_tests(spark, path).collect()}
+    assert len(got) == 17
+    assert got == {k: (v, "pass" if v == 0 else "fail") for k, v in expected.items()}
