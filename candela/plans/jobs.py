@@ -41,7 +41,7 @@ def load_history(spark: SparkSession, lines: DataFrame, warehouse: str) -> dict[
     stored = H.history_table_rows(lines)
     rejects = classified.filter(F.col("reason").isNotNull()).select(
         "line_no", "symbol", "date", "reason")
-    inserted = append_absent(stored, f"{warehouse}/history", HISTORY_KEY)
+    inserted = append_absent(stored, f"{warehouse}/history", HISTORY_KEY, prune_on="trade_date")
     rejected = append_absent(rejects, f"{warehouse}/history_rejects", ["line_no"])
     return {"history_inserted": inserted, "history_rejected": rejected}
 
@@ -54,19 +54,21 @@ def backfill_history(spark: SparkSession, vendor: DataFrame, directory: DataFram
     rows = V.backfill_rows(candidates, history).withColumn(
         "id", F.xxhash64("symbol", "trade_date")).withColumn(
         "ingested_at", F.current_timestamp().cast("timestamp_ntz"))
-    return {"backfill_inserted": append_absent(rows, f"{warehouse}/history", HISTORY_KEY)}
+    return {"backfill_inserted": append_absent(rows, f"{warehouse}/history", HISTORY_KEY,
+                                               prune_on="trade_date")}
 
 
 def load_watchlist(spark: SparkSession, vendor: DataFrame, directory: DataFrame,
                    warehouse: str) -> dict[str, int]:
     rows = V.watchlist_history(vendor, directory)
-    return {"watchlist_inserted": append_absent(rows, f"{warehouse}/watchlist", ["ticker", "date"])}
+    return {"watchlist_inserted": append_absent(rows, f"{warehouse}/watchlist", ["ticker", "date"],
+                                                prune_on="date")}
 
 
 def load_bars(spark: SparkSession, polls: DataFrame, warehouse: str) -> dict[str, int]:
     from candela.operators.bars import first_bar_versions
     return {"bars_inserted": append_absent(first_bar_versions(polls), f"{warehouse}/bars",
-                                           ["ticker", "bar_time"])}
+                                           ["ticker", "bar_time"], prune_on="bar_time")}
 
 
 def load_news(spark: SparkSession, payloads: DataFrame, archive: DataFrame,

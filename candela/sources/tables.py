@@ -20,6 +20,7 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candela.session import materialize
 
@@ -38,10 +39,25 @@ def absent_rows(batch: DataFrame, target: DataFrame | None, keys: list[str]) ->
     return batch.join(target.select(*keys).distinct(), keys, "left_anti")
 
 
-def append_absent(batch: DataFrame, path: str, keys: list[str]) -> int:
-    """Append the batch rows whose key the table at ``path`` lacks; return how many."""
+def append_absent(batch: DataFrame, path: str, keys: list[str],
+                  prune_on: str | None = None) -> int:
+    """Append the batch rows whose key the table at ``path`` lacks; return how many.
+
+    ``prune_on`` names an ordered key column (a bar time, a trade date).  The
+    batch is then stored first, its range on that column read back, and the
+    table's keys are read only within that range: the filter reaches the
+    Parquet scan, so files and row groups of other days are skipped and a
+    load of a few days never shuffles the keys of the whole history.
+    """
     spark = batch.sparkSession
-    new = materialize(absent_rows(batch, read_if_exists(spark, path), keys), "append")
+    target = read_if_exists(spark, path)
+    if target is not None and prune_on is not None:
+        batch = materialize(batch, "append-batch")
+        lo, hi = batch.agg(F.min(prune_on), F.max(prune_on)).first()
+        # A batch without any value in the range column (empty, or NULL keys,
+        # which never equal a stored key) is compared with no stored rows.
+        target = None if lo is None else target.filter(F.col(prune_on).between(lo, hi))
+    new = materialize(absent_rows(batch, target, keys), "append")
     n = new.count()
     if n:
         new.write.mode("append").parquet(path)

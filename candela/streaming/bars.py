@@ -48,7 +48,7 @@ def store_new_bars(batch: DataFrame, bar_table: str) -> DataFrame:
     callers can find the sessions the batch touched.
     """
     first = B.first_bar_versions(batch)
-    append_absent(first, bar_table, BAR_KEY)
+    append_absent(first, bar_table, BAR_KEY, prune_on="bar_time")
     return first
 
 

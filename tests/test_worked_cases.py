@@ -217,3 +217,23 @@ def test_error_metrics(spark):
     r = M.error_metrics(df).first()
     assert r.n_samples == 2 and r.mae == 20.0 and math.isclose(r.mape, 12.5)
     assert r.rmse == pytest.approx(22.3607, abs=1e-4)
+
+
+def test_insert_if_absent_reads_only_the_batch_range(spark, scratch):
+    import datetime as dt
+    from candela.sources.tables import append_absent
+    path = f"{scratch}/ranged"
+    schema = "k string, d date, v int"
+    first = [("a", dt.date(2024, 1, 1), 1), ("a", dt.date(2024, 1, 5), 1)]
+    assert append_absent(spark.createDataFrame(first, schema), path, ["k", "d"], prune_on="d") == 2
+    # One stored key inside the batch range, one new key, one NULL date.
+    batch = [("a", dt.date(2024, 1, 5), 2), ("b", dt.date(2024, 1, 5), 2), ("c", None, 2)]
+    n = append_absent(spark.createDataFrame(batch, schema), path, ["k", "d"], prune_on="d")
+    assert n == 2
+    rows = {(r.k, r.d, r.v) for r in spark.read.parquet(path).collect()}
+    assert rows == {("a", dt.date(2024, 1, 1), 1), ("a", dt.date(2024, 1, 5), 1),
+                    ("b", dt.date(2024, 1, 5), 2), ("c", None, 2)}
+    # A batch of NULL keys only is inserted whole, and an empty batch adds nothing.
+    assert append_absent(spark.createDataFrame([("d", None, 3)], schema), path, ["k", "d"],
+                         prune_on="d") == 1
+    assert append_absent(spark.createDataFrame([], schema), path, ["k", "d"], prune_on="d") == 0
