@@ -25,7 +25,7 @@ from candela.operators import news as N
 from candela.operators import vendor as V
 from candela.plans import queries as Qy
 from candela.plans.layers import MarketLayers
-from candela.session import checkpoint_root
+from candela.session import checkpoint_root, materialize
 from candela.sources.raw import read_table
 from candela.sources.tables import VersionedTable, append_absent
 from candela.streaming import bars as SB
@@ -197,3 +197,24 @@ def stream_ingest_news(spark: SparkSession, folder: str) -> DataFrame:
     table = archive if table is None else table
     return table.select(*Qy.NEWS_OUT)
 
+
+
+def stream_daily_news_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the news stream with its daily mention counts to the end; the counts.
+
+    The mention symbols (those of the staged history) are stored once before
+    the stream starts, so no micro-batch recomputes the history layers.
+    """
+    run = run_folder(spark, "news-mentions-stream")
+    layers = MarketLayers(spark, folder)
+    symbols = materialize(layers.mention_symbols, "mention-symbols")
+    archive = read_table(spark, folder, "news_archive")
+    q = SN.start_news_mentions_stream(SN.payload_stream(spark, folder), archive, symbols,
+                                      f"{run}/news", f"{run}/mentions", f"{run}/checkpoint",
+                                      symbol_bound=layers.symbol_bound,
+                                      trigger={"availableNow": True})
+    SB.run_to_end(q)
+    counts = VersionedTable(spark, f"{run}/mentions").read()
+    if counts is None:
+        counts = SN.daily_mentions_of(archive, symbols, layers.symbol_bound)
+    return counts.select(*layers.daily_news.columns)

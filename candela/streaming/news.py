@@ -11,6 +11,7 @@ after a crash recomputes the same version from the same inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators import news as N
@@ -54,3 +55,53 @@ def start_news_stream(payloads: DataFrame, archive: DataFrame, table_root: str,
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": POLL_INTERVAL}))
             .start())
+
+
+def daily_mentions_of(articles: DataFrame, symbols: DataFrame, symbol_bound: int | None) -> DataFrame:
+    """Daily mention counts of stored articles (staged, then matched to symbols)."""
+    return N.daily_mentions(N.symbol_mentions(N.stage_news(articles), symbols,
+                                              symbol_bound=symbol_bound))
+
+
+def start_news_mentions_stream(payloads: DataFrame, archive: DataFrame, symbols: DataFrame,
+                               table_root: str, mentions_root: str, checkpoint: str,
+                               symbol_bound: int | None = None,
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Upsert streamed responses into the article table and keep the daily
+    mention counts per symbol current.
+
+    An article keeps its publication time when it is updated, so a load can
+    change only the days of the articles it carries.  Each batch recomputes
+    the counts of those days from the new article version and keeps every
+    other day from the previous counts; the first batch starts from the counts
+    of ``archive``.  Both tables are versioned by epoch, so a replayed epoch
+    rewrites the same versions from the same inputs.
+    """
+    def apply(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        table = VersionedTable(spark, table_root)
+        counts = VersionedTable(spark, mentions_root)
+        current = table.read(before=epoch + 1)
+        if current is None:
+            current = archive
+        if batch.isEmpty():
+            return
+        table.commit(apply_responses(current, batch), epoch + 1)
+        updated = table.read(before=epoch + 2)
+        urls = N.flatten_articles(batch).select("url").distinct()
+        days = (updated.join(urls, "url", "left_semi")
+                .select(F.to_date("published_at").alias("sentiment_date"))
+                .filter(F.col("sentiment_date").isNotNull()).distinct())
+        previous = counts.read(before=epoch + 1)
+        if previous is None:
+            previous = daily_mentions_of(archive, symbols, symbol_bound)
+        on_days = updated.join(days.select(F.col("sentiment_date").alias("_day")),
+                               F.to_date("published_at") == F.col("_day"), "left_semi")
+        fresh = daily_mentions_of(on_days, symbols, symbol_bound)
+        kept = previous.join(days, "sentiment_date", "left_anti")
+        counts.commit(kept.unionByName(fresh), epoch + 1)
+
+    return (payloads.writeStream.foreachBatch(apply)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": POLL_INTERVAL}))
+            .start())

@@ -117,3 +117,30 @@ def test_news_stream_equals_sequential_loads(spark, sf001, scratch):
             assert g[c] == e[c], (url, c)
         want = first_times[url] if isinstance(e["published_at"], tuple) else e["published_at"]
         assert g["published_at"] == want, url
+
+
+def test_news_mention_stream_equals_batch_after_restart(spark, sf001, scratch):
+    payloads = spark.read.parquet(f"{sf001}/news_payloads.parquet")
+    archive = spark.read.parquet(f"{sf001}/news_archive.parquet")
+    symbols = MarketLayers(spark, sf001).mention_symbols
+    staging, landing = f"{scratch}/staging", f"{scratch}/landing"
+    parts = split_by(spark, payloads, "response_id", 4, staging, "news_payloads")
+    os.makedirs(landing)
+    news, counts, ck = f"{scratch}/news", f"{scratch}/mentions", f"{scratch}/ck"
+
+    def run():
+        SB.run_to_end(SN.start_news_mentions_stream(
+            SN.payload_stream(spark, landing, max_files=1), archive, symbols, news, counts, ck,
+            trigger={"availableNow": True}))
+
+    for i, p in enumerate(parts[:2], start=1):
+        os.rename(p, f"{landing}/news_payloads_{i}.parquet")
+    run()
+    for i, p in enumerate(parts[2:], start=3):
+        os.rename(p, f"{landing}/news_payloads_{i}.parquet")
+    run()
+    final = VersionedTable(spark, news).read()
+    got = VersionedTable(spark, counts).read()
+    expected = SN.daily_mentions_of(final, symbols, None)
+    assert expected.count() > 0
+    assert same(got, expected)
