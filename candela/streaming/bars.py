@@ -17,9 +17,11 @@ bars whenever one of them arrives.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators import bars as B
@@ -56,11 +58,26 @@ def touched_sessions(first: DataFrame) -> DataFrame:
     return B.session_bars(first).select(*SESSION_KEY).distinct()
 
 
+def bars_around(spark: SparkSession, bar_table: str, touched: DataFrame) -> DataFrame:
+    """Stored bars whose instant lies within a day of the touched trade dates.
+
+    Trade dates are IST dates derived from the bar time, so a filter on them
+    cannot reach the scan; this range on the stored ``bar_time`` can, and
+    keeps a micro-batch from reading the whole bar table.  A day of slack on
+    each side covers the zone offset; the session join keeps the result exact.
+    """
+    lo, hi = touched.agg(F.min("trade_date"), F.max("trade_date")).first()
+    start = dt.datetime.combine(lo - dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
+    end = dt.datetime.combine(hi + dt.timedelta(days=2), dt.time(0), tzinfo=dt.timezone.utc)
+    return spark.read.parquet(bar_table).filter(
+        (F.col("bar_time") >= F.lit(start)) & (F.col("bar_time") < F.lit(end)))
+
+
 def upsert_sessions(spark: SparkSession, touched: DataFrame, bar_table: str,
                     sessions: VersionedTable, epoch: int) -> DataFrame:
-    """Recompute the touched sessions from every stored bar and write the session
+    """Recompute the touched sessions from their stored bars and write the session
     table as version ``epoch`` (a replay of the epoch rewrites the same version)."""
-    stored = B.session_bars(spark.read.parquet(bar_table))
+    stored = B.session_bars(bars_around(spark, bar_table, touched))
     fresh = B.roll_up_sessions(stored.join(touched, SESSION_KEY, "left_semi"))
     previous = sessions.read(before=epoch)
     table = fresh if previous is None else previous.join(touched, SESSION_KEY, "left_anti") \
