@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import history as H
 from candela.operators import news as N
+from candela.operators import signals as S
 from candela.operators import vendor as V
 from candela.plans import queries as Qy
 from candela.plans.layers import MarketLayers
@@ -174,10 +175,15 @@ def stream_live_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Build signals, stream the bars to the end and return the last snapshot."""
+    """Build signals, stream the bars to the end and return the last snapshot.
+
+    The signals do not change while the bars stream, so each symbol's latest
+    signal row is stored once; every trigger joins the current sessions to
+    that one row per symbol instead of re-reading the whole signal history.
+    """
     run = run_folder(spark, "snapshot-stream")
     layers = MarketLayers(spark, folder)
-    layers.signals.write.parquet(f"{run}/signals")
+    S.latest_per_symbol(layers.signals).write.parquet(f"{run}/signals")
     signals = spark.read.parquet(f"{run}/signals")
     q = SB.start_snapshot_stream(SB.poll_stream(spark, folder), f"{run}/bars", f"{run}/sessions",
                                  f"{run}/snapshot", signals, f"{run}/checkpoint",

@@ -144,3 +144,11 @@ def test_news_mention_stream_equals_batch_after_restart(spark, sf001, scratch):
     expected = SN.daily_mentions_of(final, symbols, None)
     assert expected.count() > 0
     assert same(got, expected)
+
+
+def test_registered_snapshot_stream_ends_at_the_batch_snapshot(spark, tiny):
+    from candela.plans import jobs, queries
+    got = jobs.stream_live_snapshot(spark, tiny)
+    expected = queries.live_prediction_snapshot(spark, tiny)
+    assert expected.count() > 0
+    assert same(expected, got)
