@@ -32,7 +32,10 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     has a defined meaning on any number of files and partitions.
     """
     from pyspark.sql import functions as F
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    # Fields are kept exactly as written: a trailing space makes another symbol.
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
     headers = {
         "Date": "date", "Symbol": "symbol", "Series": "series", "Prev Close": "prev_close",
         "Open": "open", "High": "high", "Low": "low", "Close": "close", "VWAP": "vwap",

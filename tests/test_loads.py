@@ -49,3 +49,33 @@ def test_daily_batch_run_passes_its_tests(spark, sf001):
     assert len(tests) == 17
     failing = [(r.model, r.column_name, r.test) for r in tests if r.status != "pass"]
     assert failing == []
+
+
+def test_history_csv_round_trip_numbers_lines_across_files_and_splits(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+    from candela.sources.raw import read_history_csv
+    lines = spark.read.parquet(f"{sf001}/equity_history.parquet")
+    headers = {"date": "Date", "symbol": "Symbol", "series": "Series", "prev_close": "Prev Close",
+               "open": "Open", "high": "High", "low": "Low", "close": "Close", "vwap": "VWAP",
+               "volume": "Volume", "turnover": "Turnover", "trades": "Trades",
+               "deliverable_volume": "Deliverable Volume", "pct_deliverable": "%Deliverble"}
+    path = f"{scratch}/history_csv"
+    (lines.repartitionByRange(4, "line_no").sortWithinPartitions("line_no")
+     .select(*[F.col(k).alias(v) for k, v in headers.items()])
+     .write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_history_csv(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    source = sorted(lines.collect(), key=lambda r: r.line_no)
+    got = sorted(got, key=lambda r: r.line_no)
+    assert [r.line_no for r in got] == list(range(1, len(source) + 1))
+    # A CSV file writes an empty field and a NULL the same way, so they compare equal.
+    def text(v):
+        return None if v == "" else v
+
+    for g, s in zip(got, source):
+        assert [k for k in headers if text(g[k]) != text(s[k])] == [], (g, s)
