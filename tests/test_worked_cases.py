@@ -237,3 +237,39 @@ def test_insert_if_absent_reads_only_the_batch_range(spark, scratch):
     assert append_absent(spark.createDataFrame([("d", None, 3)], schema), path, ["k", "d"],
                          prune_on="d") == 1
     assert append_absent(spark.createDataFrame([], schema), path, ["k", "d"], prune_on="d") == 0
+
+
+def test_history_with_backfill(spark):
+    from decimal import Decimal as Dec
+    from candela.operators import vendor as V
+    hist_cols = ", ".join(f"{c} {t}" for c, t in [
+        ("symbol", "string"), ("trade_date", "date"), ("series", "string"),
+        ("prev_close", "decimal(12,4)"), ("open", "decimal(12,4)"), ("high", "decimal(12,4)"),
+        ("low", "decimal(12,4)"), ("close", "decimal(12,4)"), ("vwap", "decimal(12,4)"),
+        ("volume", "bigint"), ("turnover", "decimal(20,4)"), ("trades", "bigint"),
+        ("deliverable_vol", "bigint"), ("pct_deliverable", "decimal(8,4)")])
+    d = dt.date
+    one = Dec("10.0000")
+    history = spark.createDataFrame(
+        [("AAA", d(2021, 6, 1), "EQ", one, one, one, one, one, one, 5, None, 1, 1, None)], hist_cols)
+    directory = spark.createDataFrame(
+        [("AAA", None), ("BBB", None), ("MM", "M&M.NS")], "symbol string, ticker_override string")
+    quote = "quote_id bigint, feed string, batch_no bigint, ticker string, date date, " \
+            "open double, high double, low double, close double, volume bigint"
+    vendor = spark.createDataFrame([
+        (1, "backfill", 1, "AAA.NS", d(2021, 6, 1), 11.0, 11.0, 11.0, 11.0, 9),      # key held
+        (2, "backfill", 1, "AAA.NS", d(2021, 6, 2), 12.0, 12.0, 12.0, 12.00005, 9),  # inserted
+        (3, "backfill", 2, "AAA.NS", d(2021, 6, 2), 99.0, 99.0, 99.0, 99.0, 9),      # later batch
+        (4, "backfill", 1, "AAA.NS", d(2021, 6, 3), 13.0, 13.0, 13.0, None, 9),      # NULL close
+        (5, "backfill", 1, "AAA.NS", d(2021, 4, 30), 8.0, 8.0, 8.0, 8.0, 9),         # before window
+        (6, "backfill", 1, "BBB.NS", d(2021, 6, 2), 5.0, 5.0, 5.0, 5.0, 9),          # no history
+    ], quote)
+    candidates = V.backfill_candidates(vendor, directory, None)
+    rows = V.history_with_backfill(history, candidates).orderBy("symbol", "trade_date").collect()
+    assert [(r.symbol, r.trade_date, r.close, r.prev_close) for r in rows] == [
+        ("AAA", d(2021, 6, 1), one, one),
+        ("AAA", d(2021, 6, 2), Dec("12.0001"), Dec("11.0000"))]
+    # The anti-join form used for the load report inserts the same key.
+    inserted = V.backfill_rows(V.backfill_candidates(vendor, directory, history.select("symbol")),
+                               history).collect()
+    assert [(r.symbol, r.trade_date) for r in inserted] == [("AAA", d(2021, 6, 2))]
