@@ -170,6 +170,21 @@ def test_upsert_overwrites_with_null_and_keeps_time(spark):
         "raw_text string")
     r = N.upsert_articles(stored, batch).collect()
     assert len(r) == 1 and r[0].title is None and r[0].published_at == dt.datetime(2024, 1, 1)
+    # Both plans (broadcast batch, full outer join) with an untouched, an updated and a new url.
+    stored2 = stored.unionByName(spark.createDataFrame(
+        [(2, "v", "s2", "kept", None, None, None, dt.datetime(2024, 1, 3))], stored.schema))
+    batch2 = batch.unionByName(spark.createDataFrame(
+        [("w", None, "new", None, dt.datetime(2024, 1, 6), None)], batch.schema))
+    loaded = F.lit(dt.datetime(2024, 2, 1))
+    results = []
+    for limit in (N.UPSERT_BROADCAST_LIMIT, 0):
+        rows = N.upsert_articles(stored2, batch2, loaded_at=loaded, broadcast_limit=limit).collect()
+        results.append(sorted((r.url, r.id, r.title, r.published_at, r.ingested_at) for r in rows))
+    assert results[0] == results[1]
+    by_url = {row[0]: row for row in results[0]}
+    assert by_url["v"][1:] == (2, "kept", None, dt.datetime(2024, 1, 3))
+    assert by_url["u"][1:] == (1, None, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2))
+    assert by_url["w"][2:] == ("new", dt.datetime(2024, 1, 6), dt.datetime(2024, 2, 1))
 
 
 def test_fill_gaps(spark):
