@@ -74,7 +74,10 @@ def first_per_url(articles: DataFrame, last: bool = False) -> DataFrame:
                       F.col("first.published_text").alias("published_text"))
 
 
-UPSERT_BROADCAST_LIMIT = 1_000_000
+# Most urls a load may carry for its url set to be broadcast (urls only, no texts).
+UPSERT_BROADCAST_LIMIT = 100_000
+STORED_COLUMNS = ("id", "url", "source", "title", "description", "published_at", "raw_text",
+                  "ingested_at")
 
 
 def upsert_articles(stored: DataFrame, batch: DataFrame, loaded_at: Column | None = None,
@@ -88,42 +91,42 @@ def upsert_articles(stored: DataFrame, batch: DataFrame, loaded_at: Column | Non
     are unchanged.
 
     A load is small next to the table it updates.  When the batch (counted,
-    or bounded by ``batch_bound``) is within ``broadcast_limit`` rows it is
-    broadcast: stored rows pick up their batch fields through a broadcast
-    left join and new urls come from an anti join against the few matched
-    urls, so the stored table is read but never shuffled.  A larger batch
-    uses one full outer join on url.
+    or bounded by ``batch_bound``) is within ``broadcast_limit`` urls, only
+    its url set is broadcast: stored rows of other urls pass through an anti
+    join without a shuffle, and just the stored rows the batch touches (no
+    more than the batch) meet it in a full outer join on url.  A larger batch
+    joins the whole table.
     """
     now = (loaded_at if loaded_at is not None else F.current_timestamp()).cast("timestamp_ntz")
-    s = stored.select("id", "url", "source", "title", "description", "published_at", "raw_text",
-                      "ingested_at").alias("s")
+    bound = batch_bound if batch_bound is not None else batch.count()
+    if bound > broadcast_limit:
+        return _upsert_join(stored, batch, now)
+    urls = F.broadcast(batch.select("url"))
+    untouched = stored.join(urls, "url", "left_anti").select(*STORED_COLUMNS)
+    touched = stored.join(urls, "url", "left_semi")
+    return untouched.unionByName(_upsert_join(touched, batch, now))
+
+
+def _upsert_join(stored: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
+    """The upsert as one full outer join of stored rows and batch rows on url."""
+    s = stored.select(*STORED_COLUMNS).alias("s")
     b = batch.select("url", "source", "title", "description", "published_at", "raw_text",
                      F.lit(True).alias("_in_batch")).alias("b")
+    joined = s.join(b, F.col("s.url") == F.col("b.url"), "full_outer")
     in_batch = F.col("b._in_batch").isNotNull()
     in_store = F.col("s.url").isNotNull()
 
     def pick(c: str) -> Column:
         return F.when(in_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
 
-    def merged(joined: DataFrame) -> DataFrame:
-        return joined.select(
-            F.when(in_store, F.col("s.id")).otherwise(F.xxhash64(F.col("b.url"))).alias("id"),
-            F.coalesce(F.col("s.url"), F.col("b.url")).alias("url"),
-            pick("source"), pick("title"), pick("description"),
-            F.when(in_store, F.col("s.published_at")).otherwise(F.col("b.published_at"))
-            .alias("published_at"),
-            pick("raw_text"),
-            F.when(in_store, F.col("s.ingested_at")).otherwise(now).alias("ingested_at"))
-
-    bound = batch_bound if batch_bound is not None else batch.count()
-    if bound > broadcast_limit:
-        return merged(s.join(b, F.col("s.url") == F.col("b.url"), "full_outer"))
-    updated = merged(s.join(F.broadcast(b), F.col("s.url") == F.col("b.url"), "left"))
-    matched = stored.select("url").join(F.broadcast(batch.select("url")), "url", "left_semi")
-    fresh = batch.join(F.broadcast(matched), "url", "left_anti").select(
-        F.xxhash64("url").alias("id"), "url", "source", "title", "description", "published_at",
-        "raw_text", now.alias("ingested_at"))
-    return updated.unionByName(fresh)
+    return joined.select(
+        F.when(in_store, F.col("s.id")).otherwise(F.xxhash64(F.col("b.url"))).alias("id"),
+        F.coalesce(F.col("s.url"), F.col("b.url")).alias("url"),
+        pick("source"), pick("title"), pick("description"),
+        F.when(in_store, F.col("s.published_at")).otherwise(F.col("b.published_at"))
+        .alias("published_at"),
+        pick("raw_text"),
+        F.when(in_store, F.col("s.ingested_at")).otherwise(now).alias("ingested_at"))
 
 
 def ingest_report(payloads: DataFrame, stored: DataFrame) -> DataFrame:
