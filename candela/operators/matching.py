@@ -7,13 +7,13 @@ Two exact plans are used:
 * Up to ``broadcast_limit`` needles, counted or bounded beforehand, the
   needle list is broadcast and each text task tests its rows against all of
   them (a broadcast nested loop join).  The texts are never shuffled.
-* Beyond that, needles of ``gram`` or more characters equi-join on their
-  first ``gram`` characters against every distinct ``gram``-character window
-  of the text, so each text meets only the needles that could match.  The
-  few shorter needles (strings of one or two characters) stay broadcast.
+* Beyond that, each needle is keyed by its first ``gram`` characters (the
+  whole needle when it is shorter) and equi-joins the distinct windows of
+  one to ``gram`` characters of the text, so each text meets only the
+  needles that could match and nothing is broadcast.
 
 Either way every candidate pair is confirmed with a literal containment test,
-so the result never depends on the plan.
+so the result never depends on the plan.  An empty needle matches nothing.
 """
 
 from __future__ import annotations
@@ -45,19 +45,20 @@ def substring_pairs(texts: DataFrame, text_cols: list[str], needles: DataFrame,
     ``bound`` is a known upper bound on the number of needle rows; without it
     the needles are counted first.
     """
+    needles = needles.filter(F.length(needle) > 0)
     bound = bound if bound is not None else needles.count()
     if bound <= broadcast_limit:
         pairs = texts.join(F.broadcast(needles), how="inner", on=F.lit(True))
     else:
-        short = needles.filter(F.length(needle) < gram)
-        longer = needles.filter(F.length(needle) >= gram).withColumn(
-            "_gram", F.substring(needle, 1, gram))
+        keyed = needles.withColumn("_gram", F.substring(needle, 1, gram))
         haystack = F.concat_ws("\u0000", *text_cols)
-        windows = F.transform(F.sequence(F.lit(1), F.greatest(F.length(haystack) - gram + 1,
-                                                            F.lit(1))),
-                              lambda i: F.substring(haystack, i, gram))
-        grams = texts.withColumn("_gram", F.explode(F.array_distinct(windows)))
-        by_gram = grams.join(longer, "_gram").drop("_gram")
-        by_short = texts.join(F.broadcast(short), how="inner", on=F.lit(True))
-        pairs = by_gram.unionByName(by_short)
+
+        def windows(k: int):
+            return F.transform(F.sequence(F.lit(1), F.greatest(F.length(haystack) - k + 1,
+                                                                F.lit(1))),
+                               lambda i: F.substring(haystack, i, k))
+
+        every = F.array_distinct(F.concat(*[windows(k) for k in range(1, gram + 1)]))
+        grams = texts.withColumn("_gram", F.explode(every))
+        pairs = grams.join(keyed, "_gram").drop("_gram")
     return pairs.filter(contains_any(text_cols, needle))

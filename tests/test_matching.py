@@ -1,6 +1,6 @@
 """The literal substring join gives the same pairs on both of its plans as a
-brute-force check in Python, including NULL texts, short needles and needles
-that span two text columns (which must not match)."""
+brute-force check in Python, including NULL texts, short and empty needles and
+needles that span two text columns (which must not match)."""
 
 import random
 
@@ -11,7 +11,7 @@ def brute_force(texts, needles):
     out = set()
     for tid, a, b in texts:
         for nid, n in needles:
-            if (a is not None and n in a) or (b is not None and n in b):
+            if n and ((a is not None and n in a) or (b is not None and n in b)):
                 out.add((tid, nid))
     return out
 
@@ -25,7 +25,7 @@ def test_both_plans_match_brute_force(spark):
     texts += [(100, None, "abc"), (101, "ab", None), (102, "xy", "zab")]
     needles = [(j, "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 5))))
                for j in range(40)]
-    needles += [(200, "a"), (201, "yz"), (202, "yza"), (203, "ß&x")]
+    needles += [(200, "a"), (201, "yz"), (202, "yza"), (203, "ß&x"), (204, ""), (205, "ß")]
     t = spark.createDataFrame(texts, "tid int, a string, b string")
     n = spark.createDataFrame(needles, "nid int, needle string")
     expected = brute_force(texts, needles)
