@@ -9,7 +9,7 @@ rejects, exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.numeric import (parse_decimal_text, parse_integer_text,
@@ -67,21 +67,28 @@ def classify_history_lines(raw: DataFrame) -> DataFrame:
 
     The first reason that applies wins: missing_symbol, missing_date,
     missing_close, duplicate_key (an earlier complete line has the key),
-    out_of_range.  The ranking window is keyed by (symbol, trade_date); an
-    incomplete line gets its own line number as an extra key so that lines
-    with NULL keys never pile up in one task.
+    out_of_range.  The first complete line of each (symbol, trade_date) is
+    found with an aggregation, which combines repeated lines in each task
+    before the shuffle, and joined back to the complete lines; adaptive
+    execution can split a key with very many repeats across tasks, which a
+    ranking window could not.  Incomplete lines skip the join, so lines
+    without a key never gather in one task either.
     """
     parsed = parse_history_lines(raw)
     missing = (F.when(F.col("symbol").isNull(), "missing_symbol")
                .when(F.col("trade_date").isNull(), "missing_date")
                .when(F.col("_close_parsed").isNull(), "missing_close"))
     parsed = parsed.withColumn("_missing", missing)
-    spread = F.when(F.col("_missing").isNull(), F.lit(0)).otherwise(F.col("line_no"))
-    w = Window.partitionBy("symbol", "trade_date", spread).orderBy("line_no")
+    complete = parsed.filter(F.col("_missing").isNull())
+    firsts = complete.groupBy("symbol", "trade_date").agg(F.min("line_no").alias("_first"))
+    keyed = complete.join(firsts, ["symbol", "trade_date"]).select(
+        *parsed.columns, (F.col("line_no") != F.col("_first")).alias("_repeat"))
+    incomplete = parsed.filter(F.col("_missing").isNotNull()).withColumn("_repeat", F.lit(False))
     reason = (F.when(F.col("_missing").isNotNull(), F.col("_missing"))
-              .when(F.row_number().over(w) > 1, "duplicate_key")
+              .when(F.col("_repeat"), "duplicate_key")
               .when(~F.col("_fits"), "out_of_range"))
-    return parsed.withColumn("reason", reason).drop("_missing")
+    return (keyed.unionByName(incomplete).withColumn("reason", reason)
+            .drop("_missing", "_repeat"))
 
 
 def history_table_rows(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
