@@ -6,9 +6,15 @@ of what the operator made.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.llm.bpe_trie import encoded
+from candela.llm.mixing import mix_sources, repeating_weights, word_count
+from candela.llm.storage import new_folder, shuffles_removed, stored
+from candela.llm.token_files import read_token_files, starts_overall, write_token_files
 from candela.llm.quality import COUNTS, fit_quality_trees, judge_documents
 
 
@@ -16,9 +22,41 @@ def _read(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFra
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").select(*columns)
 
 
+def _tokenizer(name: str) -> str:
+    """The JSON text of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, fixed rules and the trees' verdict for every document."""
     docs = _read(spark, folder, "documents", "doc_id", "text")
     trees = fit_quality_trees(docs, _read(spark, folder, "labels", "doc_id", "quality"))
     return judge_documents(docs, trees).select(
         "doc_id", *(f"quality_result.{c}" for c in [*COUNTS, "base_failed", "kept", "score"]))
+
+
+def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text they decode to."""
+    docs = _read(spark, folder, "documents", "doc_id", "text")
+    return (docs.select("doc_id", encoded(F.col("text"), _tokenizer("word_bpe_49k.json")).alias("tokens"))
+            .select("doc_id", (F.octet_length("tokens.ids") / 4).cast("bigint").alias("n_tokens"),
+                    F.sha2("tokens.ids", 256).alias("ids_sha256"),
+                    F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256")))
+
+
+def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place, token count and checksum, read back from the token files."""
+    docs, path = _read(spark, folder, "documents", "doc_id", "text"), new_folder(spark, "token-files")
+    with shuffles_removed(spark):
+        write_token_files(docs, path, _tokenizer("byte_bpe_50k.json"))
+    rows = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return starts_overall(stored(rows, "token-rows")).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes."""
+    docs = stored(_read(spark, folder, "documents", "doc_id", "source", "text")
+                  .select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    return (mix_sources(docs, repeating_weights(docs, (5, 2, 1)))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
