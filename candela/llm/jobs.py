@@ -6,15 +6,20 @@ of what the operator made.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.llm.archives import mark_revisits, read_archives, write_archives
 from candela.llm.bpe_trie import encoded
+from candela.llm.chat import format_conversations, parse_marked_turns, unescape
 from candela.llm.mixing import mix_sources, repeating_weights, word_count
 from candela.llm.storage import new_folder, shuffles_removed, stored
 from candela.llm.token_files import read_token_files, starts_overall, write_token_files
+from candela.llm.vector_search import top_k
 from candela.llm.quality import COUNTS, fit_quality_trees, judge_documents
 
 
@@ -60,3 +65,39 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
                   .select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     return (mix_sources(docs, repeating_weights(docs, (5, 2, 1)))
             .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector with all others, in whole 64ths."""
+    whole = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _read(spark, folder, "embeddings", "vec_id", "embedding").where(finite).select("vec_id", whole.alias("vector"))
+    found = top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
+    return found.withColumn("score", F.col("score").cast("bigint"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, then read turns and trained text back from the output."""
+    kind = "struct<n_turns:bigint,turns_sha256:string,loss_chars:bigint,loss_sha256:string,formatted_chars:bigint>"
+
+    @F.arrow_udf(kind)
+    def read_back(formatted: pa.Array, spans: pa.Array) -> pa.Array:
+        rows, digest = [], lambda text: hashlib.sha256(text.encode()).hexdigest()
+        for text, places in zip(formatted.to_pylist(), spans.to_pylist()):
+            found = parse_marked_turns(text)
+            trained = "".join(unescape(text[s["text_start"]:s["text_stop"]]) for s in places if s["role"] == "assistant")
+            rows.append({"n_turns": len(found), "turns_sha256": digest("".join(f"{r}\n{t}\n" for r, t in found)),
+                         "loss_chars": len(trained), "loss_sha256": digest(trained), "formatted_chars": len(text)})
+        return pa.array(rows, pa.struct([("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+                                         ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]))
+
+    return format_conversations(turns).select("conv_id", read_back("formatted", "spans").alias("found")).select("conv_id", "found.*")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives hold for each page: its payload's size and digest, or the page it revisits."""
+    path = new_folder(spark, "archives")
+    with shuffles_removed(spark):
+        write_archives(mark_revisits(_read(spark, folder, "pages", "page_id", "url", "html")), path)
+    return read_archives(spark, path).select(
+        F.col("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")
