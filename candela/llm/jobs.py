@@ -17,6 +17,7 @@ from candela.llm.archives import mark_revisits, read_archives, write_archives
 from candela.llm.bpe_trie import encoded
 from candela.llm.chat import format_conversations, parse_marked_turns, unescape
 from candela.llm.mixing import mix_sources, repeating_weights, word_count
+from candela.llm.repeats import remove_repeats
 from candela.llm.storage import new_folder, shuffles_removed, stored
 from candela.llm.token_files import read_token_files, starts_overall, write_token_files
 from candela.llm.vector_search import top_k
@@ -101,3 +102,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         write_archives(mark_revisits(_read(spark, folder, "pages", "page_id", "url", "html")), path)
     return read_archives(spark, path).select(
         F.col("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the passages that stand earlier in the corpus."""
+    return remove_repeats(_read(spark, folder, "documents", "doc_id", "text")).select(
+        "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))

@@ -90,7 +90,10 @@ def words(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = LOWER_CODES) -> np.ndarray:
-    """A 64-bit hash of each word; by default A-Z and a-z count as the same."""
+    """A 64-bit hash of each stretch of bytes; by default A-Z and a-z count as the same.
+
+    Neither starts nor ends may fall from one stretch to the next.
+    """
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
         at = int(starts[i])
@@ -129,7 +132,7 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> Iterator[np.nd
             yield runs[:0]
 
 
-def windows(text: np.ndarray, size: int) -> np.ndarray:
+def windows(text: np.ndarray, size: int, codes: np.ndarray = CODES) -> np.ndarray:
     """A 64-bit hash of the ``size`` bytes from each position that has as many."""
     n = len(text) - size + 1
     if n <= 0:
@@ -139,6 +142,6 @@ def windows(text: np.ndarray, size: int) -> np.ndarray:
         k = min(PIECE, n - at)
         up, down = powers(k + size)
         total = np.zeros(k + size, np.uint64)
-        np.cumsum(CODES[text[at:at + k + size - 1]] * up[:k + size - 1], out=total[1:])
+        np.cumsum(codes[text[at:at + k + size - 1]] * up[:k + size - 1], out=total[1:])
         out[at:at + k] = (total[size:] - total[:k]) * down[:k]
     return mix(out)
