@@ -17,6 +17,7 @@ from candela.llm.archives import mark_revisits, read_archives, write_archives
 from candela.llm.bpe_trie import encoded
 from candela.llm.chat import format_conversations, parse_marked_turns, unescape
 from candela.llm.mixing import mix_sources, repeating_weights, word_count
+from candela.llm.near_duplicates import near_duplicates
 from candela.llm.repeats import remove_repeats
 from candela.llm.storage import new_folder, shuffles_removed, stored
 from candela.llm.token_files import read_token_files, starts_overall, write_token_files
@@ -108,3 +109,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without the passages that stand earlier in the corpus."""
     return remove_repeats(_read(spark, folder, "documents", "doc_id", "text")).select(
         "doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 90 percent alike."""
+    return near_duplicates(_read(spark, folder, "documents", "doc_id", "text"), 3, 90)
