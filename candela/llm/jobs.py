@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from candela.llm.archives import mark_revisits, read_archives, write_archives
 from candela.llm.bpe_trie import encoded
 from candela.llm.chat import format_conversations, parse_marked_turns, unescape
+from candela.llm.language_model import score_texts
 from candela.llm.mixing import mix_sources, repeating_weights, word_count
 from candela.llm.near_duplicates import near_duplicates
 from candela.llm.repeats import remove_repeats
@@ -114,3 +115,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 90 percent alike."""
     return near_duplicates(_read(spark, folder, "documents", "doc_id", "text"), 3, 90)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of every document under a model that learns from nine tenths of them."""
+    docs = _read(spark, folder, "documents", "doc_id", "text").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False)))
+    return score_texts(docs, ~F.col("held_out")).select("doc_id", "held_out", "model.*")
