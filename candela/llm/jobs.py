@@ -30,7 +30,7 @@ def _read(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFra
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").select(*columns)
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_source(name: str) -> str:
     """The JSON text of a tokenizer file in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
@@ -47,7 +47,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
     docs = _read(spark, folder, "documents", "doc_id", "text")
-    return (docs.select("doc_id", encoded(F.col("text"), _tokenizer("word_bpe_49k.json")).alias("tokens"))
+    return (docs.select("doc_id", encoded(F.col("text"), tokenizer_source("word_bpe_49k.json")).alias("tokens"))
             .select("doc_id", (F.octet_length("tokens.ids") / 4).cast("bigint").alias("n_tokens"),
                     F.sha2("tokens.ids", 256).alias("ids_sha256"),
                     F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256")))
@@ -57,7 +57,7 @@ def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place, token count and checksum, read back from the token files."""
     docs, path = _read(spark, folder, "documents", "doc_id", "text"), new_folder(spark, "token-files")
     with shuffles_removed(spark):
-        write_token_files(docs, path, _tokenizer("byte_bpe_50k.json"))
+        write_token_files(docs, path, tokenizer_source("byte_bpe_50k.json"))
     rows = read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return starts_overall(stored(rows, "token-rows")).select("doc_id", "start", "n_tokens", "ids_crc32")
 

@@ -183,7 +183,7 @@ def _runs_of(size: int, step: int | None = None):
     return records
 
 
-def _cut(size: int) -> Column:
+def _cut(size: int, whole_characters: bool) -> Column:
     @F.arrow_udf("struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>")
     def cut(column: pa.Array, runs: pa.Array) -> pa.Array:
         text, offsets = text_bytes(column)
@@ -195,6 +195,9 @@ def _cut(size: int) -> Column:
                 np.add.at(edge, [r["at"] for r in own], 1)
                 np.add.at(edge, [r["at"] + r["n"] + size - 1 for r in own], -1)
                 gone = np.cumsum(edge[:-1]) > 0
+                if whole_characters:
+                    starts = np.flatnonzero((part & 0xC0) != 0x80)
+                    gone = np.repeat(np.logical_or.reduceat(gone, starts), np.diff(np.append(starts, len(part))))
                 spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
                 out.append((part[~gone].tobytes(), len(part), int(gone.sum()), spans))
             else:
@@ -204,8 +207,13 @@ def _cut(size: int) -> Column:
     return cut
 
 
-def remove_repeats(docs: DataFrame, size: int = 100, doc_id: str = "doc_id", text: str = "text", into: str = "repeats") -> DataFrame:
-    """``docs`` with the struct ``into``: the bytes ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``."""
+def remove_repeats(docs: DataFrame, size: int = 100, doc_id: str = "doc_id", text: str = "text", into: str = "repeats",
+                   whole_characters: bool = False) -> DataFrame:
+    """``docs`` with the struct ``into``: the bytes ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
+
+    With ``whole_characters`` a character goes as soon as one of its bytes does, so
+    that what is kept is text.
+    """
     texts = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(-2 ** 63)).alias("doc"),
                         F.xxhash64(F.col(text)).alias("twin"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     held = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -219,4 +227,4 @@ def remove_repeats(docs: DataFrame, size: int = 100, doc_id: str = "doc_id", tex
         found = found.union(marks.where("repeated"))
     found = grouped(found).withColumnsRenamed({"doc": "_doc", "twin": "_twin", "runs": "_runs"})
     return (docs.join(found, (F.coalesce(docs[doc_id].cast("bigint"), F.lit(-2 ** 63)) == F.col("_doc")) & (F.xxhash64(docs[text]) == F.col("_twin")), "left")
-            .withColumn(into, _cut(size)(F.col(text), F.col("_runs"))).drop("_doc", "_twin", "_runs"))
+            .withColumn(into, _cut(size, whole_characters)(F.col(text), F.col("_runs"))).drop("_doc", "_twin", "_runs"))
