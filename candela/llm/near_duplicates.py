@@ -6,10 +6,11 @@ alike.  Documents that alike share one of their rarest n-grams (their prefix), s
 1. Documents with equal sets become one, and those with equal prefixes and sizes a group.
 2. Groups that share a prefix n-gram meet at one of them, the list's centre.  This
    replaces all pairs of a list by one row for each member.
-3. Around each centre, bounds from small histograms drop members without a partner.
-4. The rest are expanded to their whole sets and linked where these are alike.
+3. Around each centre, members join a family unless small histograms of their sets rule
+   out that they are alike.  Two documents that link are always in one family.
+4. Each family is expanded to its members' whole sets, and those that are alike link.
 
-A star with many members is dealt out as pairs of blocks.  Words are runs of other
+A star or family with many members is dealt out as pairs of blocks.  Words are runs of other
 than ASCII white space, with A-Z lower-cased.  With fewer words than an n-gram has,
 the whole sequence counts as one.  Documents without words, or with a null text,
 link with nothing, and rows without an id belong to no component.  Rows that share
@@ -105,41 +106,49 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _with_partners(sizes: np.ndarray, bins: np.ndarray, percent: int) -> np.ndarray:
-    """Which members have another one that their histograms don't rule out.
+def _joined(count: int, linked) -> np.ndarray:
+    """For each member the index of the first one that it is linked with, directly or not.
+    ``linked`` tells for one member which others it has a link with."""
+    root = np.full(count, -1)
+    for k in range(count):
+        if root[k] < 0:
+            root[k], front = k, [k]
+            while front:
+                new = np.flatnonzero((root < 0) & linked(front.pop()))
+                root[new] = k
+                front += new.tolist()
+    return root
+
+
+def _maybe_linked(sizes: np.ndarray, bins: np.ndarray, percent: int) -> np.ndarray:
+    """Join members whose histograms don't rule out a link.
 
     Histograms differ by no more than the sets do, and sets that are alike differ in
     no more than a share of their sizes.
     """
-    found = np.zeros(len(sizes), bool)
-    for k in range(len(sizes) - 1):
-        gap = np.abs(bins[k + 1:] - bins[k]).sum(axis=1)
-        near = gap * (100 + percent) <= (sizes[k + 1:] + sizes[k]) * (100 - percent)
-        found[k] |= near.any()
-        found[k + 1:] |= near
-    return found
+    return _joined(len(sizes), lambda x: np.abs(bins - bins[x]).sum(axis=1) * (100 + percent) <= (sizes + sizes[x]) * (100 - percent))
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the index of the first one that it is linked with, directly or not."""
+    """Join members whose sets are alike."""
     sizes = np.array([len(s) for s in sets])
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-    root, mark = np.full(len(sets), -1), np.zeros(tokens.max() + 1, np.int64)
-    for k in range(len(sets)):
-        if root[k] >= 0:
-            continue
-        root[k], front = k, [k]
-        while front:
-            x = front.pop()
-            own = tokens[starts[x]:starts[x] + sizes[x]]
-            mark[own] = 1
-            shared = np.add.reduceat(mark[tokens], starts)
-            mark[own] = 0
-            new = np.flatnonzero((root < 0) & (100 * shared >= percent * (sizes + sizes[x] - shared)))
-            root[new] = k
-            front += new.tolist()
-    return root
+    mark = np.zeros(tokens.max() + 1, np.int64)
+
+    def linked(x: int) -> np.ndarray:
+        own = tokens[starts[x]:starts[x] + sizes[x]]
+        mark[own] = 1
+        shared = np.add.reduceat(mark[tokens], starts)
+        mark[own] = 0
+        return 100 * shared >= percent * (sizes + sizes[x] - shared)
+
+    return _joined(len(sets), linked)
+
+
+def _links(ids: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
+    joined = root != np.arange(len(ids))
+    return pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[root[joined]])], ["a", "b"])
 
 
 def _blocks(stars: DataFrame) -> DataFrame:
@@ -169,9 +178,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for star in _stars(batches):
             bins = np.frombuffer(b"".join(star["bins"].to_pylist()), "<u2").reshape(-1, BINS).astype(np.int32)
-            keep = _with_partners(star["n"].to_numpy(), bins, percent)
-            if keep.any():
-                yield from star.select(["centre", "one", "two", "doc"]).filter(pa.array(keep)).combine_chunks().to_batches()
+            yield _links(star["doc"].to_numpy(), _maybe_linked(star["n"].to_numpy(), bins, percent))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,16 +187,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for star in _stars(batches):
-            ids, sets = star["doc"].to_numpy(), [np.frombuffer(s, np.uint64) for s in star["members"].to_pylist()]
-            kept = [k for k, s in enumerate(sets) if len(s)]
-            if len(kept) > 1:
-                root = ids[kept][_linked([sets[k] for k in kept], percent)]
-                joined = root != ids[kept]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[kept][joined]), pa.array(root[joined])], ["a", "b"])
+            sets = [np.frombuffer(m, np.uint64) for m in star["members"].to_pylist()]
+            full = np.flatnonzero([len(m) > 0 for m in sets])
+            if len(full) > 1:
+                yield _links(star["doc"].to_numpy()[full], _linked([sets[k] for k in full], percent))
 
     by_star = lambda df: df.repartition("centre", "one", "two").sortWithinPartitions("centre", "one", "two")
-    near = by_star(_blocks(stars)).mapInArrow(narrow, "centre bigint, one int, two int, doc bigint")
-    near = stored(near.groupBy("doc").agg(F.collect_set(F.struct("centre", "one", "two")).alias("places")), "near-members")
+    families = connected_components(by_star(_blocks(stars)).mapInArrow(narrow, "a bigint, b bigint"))
+    families = families.select(F.col("root").alias("centre"), F.col("id").alias("doc")).union(families.select("root", "root").distinct())
+    near = stored(_blocks(families).groupBy("doc").agg(F.collect_set(F.struct("centre", "one", "two")).alias("places")), "near-members")
     sets = (texts.join(near, "doc").mapInArrow(expand, "doc bigint, places array<struct<centre:bigint,one:int,two:int>>, members binary")
             .select("doc", "members", F.explode("places").alias("place")).select("doc", "members", "place.*"))
     roots = connected_components(by_star(sets).mapInArrow(link, "a bigint, b bigint"))
