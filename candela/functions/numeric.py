@@ -1,9 +1,8 @@
 """Column expressions for parsing and rounding numbers.
 
-Rounding is half away from zero.  A double is first cast to a decimal with four
-more places than wanted, which keeps about fifteen significant digits the way a
-database cast of a float to ``numeric`` does, and is then rounded.  Rounding the
-double directly would let the binary representation of ties (x.xxxx5) decide
+Rounding is half away from zero.  A double is first written with fifteen significant
+digits, the way a database casts a float to ``numeric``, and is then rounded.  Rounding
+the double directly would let the binary representation of ties (x.xxxx5) decide
 the last digit.
 """
 
@@ -19,9 +18,14 @@ PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def fifteen_digits(c: Column) -> Column:
+    """A double as a decimal of fifteen significant digits; NULL for NaN and infinities."""
+    return F.format_string("%.14e", c.cast("double")).try_cast(DecimalType(38, 21))
+
+
 def rounded(c: Column, places: int) -> Column:
     """Round half away from zero to ``places`` and return a double."""
-    return F.round(c.try_cast(DecimalType(38, places + 4)), places).cast("double")
+    return F.round(fifteen_digits(c), places).cast("double")
 
 
 def rounded_decimal(c: Column, precision: int, scale: int, from_double: bool = True) -> Column:
@@ -30,7 +34,7 @@ def rounded_decimal(c: Column, precision: int, scale: int, from_double: bool = T
     NULL when the value does not fit the type.  A decimal input
     (``from_double=False``) is rounded exactly, without the extra cast.
     """
-    exact = c.try_cast(DecimalType(38, scale + 4)) if from_double else c
+    exact = fifteen_digits(c) if from_double else c
     return F.round(exact, scale).try_cast(DecimalType(precision, scale))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,7 +150,7 @@ def watchlist_history(vendor: DataFrame, directory: DataFrame, as_of: str = DATA
     The lowest quote_id wins a key; adj_close equals close.
     """
     end = dt.date.fromisoformat(as_of)
-    start = end.replace(year=end.year - years)
+    start = (pd.Timestamp(end) - pd.DateOffset(years=years)).date()
     tickers = listed_tickers(directory.filter(F.col("on_watchlist"))).select("ticker")
     quotes = (clean_quotes(vendor.filter(F.col("feed") == "watchlist"))
               .join(tickers, "ticker", "left_semi")

@@ -200,7 +200,10 @@ def stream_ingest_news(spark: SparkSession, folder: str) -> DataFrame:
                              f"{run}/checkpoint", trigger={"availableNow": True})
     SB.run_to_end(q)
     table = VersionedTable(spark, f"{run}/news").read()
-    table = archive if table is None else table
+    if table is None:
+        if not read_table(spark, folder, "news_payloads").isEmpty():
+            raise RuntimeError("the news stream read no responses")
+        table = archive
     return table.select(*Qy.NEWS_OUT)
 
 
@@ -224,3 +227,67 @@ def stream_daily_news_mentions(spark: SparkSession, folder: str) -> DataFrame:
     if counts is None:
         counts = SN.daily_mentions_of(archive, symbols, layers.symbol_bound)
     return counts.select(*layers.daily_news.columns)
+
+
+def load_history_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed history lines into a history table; the stored rows."""
+    run = run_folder(spark, "history-load")
+    load_history(spark, read_table(spark, folder, "equity_history"), run)
+    return spark.read.parquet(f"{run}/history").select(*Qy.HISTORY_OUT)
+
+
+def history_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history lines that a load rejects; the stored rejects."""
+    return materialize(Qy.history_rejects(spark, folder), "history-rejects")
+
+
+def backfill_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the history, then append the vendor's rows for the days it lacks; the new rows."""
+    run = run_folder(spark, "backfill-load")
+    load_history(spark, read_table(spark, folder, "equity_history"), run)
+    rows = materialize(Qy.backfill_history_gaps(spark, folder), "backfill-rows")
+    append_absent(rows.withColumn("id", F.xxhash64("symbol", "trade_date")).withColumn(
+        "ingested_at", F.current_timestamp().cast("timestamp_ntz")), f"{run}/history", HISTORY_KEY, prune_on="trade_date")
+    return rows
+
+
+def load_watchlist_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the watchlist's ten-year quotes into their table; the stored rows."""
+    run, rows = run_folder(spark, "watchlist-load"), Qy.load_watchlist_history(spark, folder)
+    append_absent(rows, f"{run}/watchlist", ["ticker", "date"], prune_on="date")
+    return spark.read.schema(rows.schema).parquet(f"{run}/watchlist")
+
+
+def ingest_live_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the polled bars' first versions into the bar table; the stored rows."""
+    run, rows = run_folder(spark, "bar-load"), Qy.ingest_live_bars(spark, folder)
+    append_absent(rows, f"{run}/bars", ["ticker", "bar_time"], prune_on="bar_time")
+    return spark.read.schema(rows.schema).parquet(f"{run}/bars")
+
+
+def ingest_news_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the search responses into the article table; the stored rows."""
+    run = run_folder(spark, "news-load")
+    load_news(spark, read_table(spark, folder, "news_payloads"), read_table(spark, folder, "news_archive"), run)
+    return VersionedTable(spark, f"{run}/news").read().select(*Qy.NEWS_OUT)
+
+
+def merge_price_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the merged daily prices as a table; its rows."""
+    return materialize(Qy.merge_price_sources(spark, folder), "merged-prices")
+
+
+def combined_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the combined signals as a table; its rows."""
+    return materialize(Qy.combined_signals(spark, folder), "combined-signals")
+
+
+def live_prediction_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the live inference snapshot as a table; its rows."""
+    return materialize(Qy.live_prediction_snapshot(spark, folder), "live-snapshot")
+
+
+def training_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the training mart ordered by symbol and date; its rows."""
+    rows = Qy.training_mart(spark, folder).repartitionByRange("symbol", "trade_date").sortWithinPartitions("symbol", "trade_date")
+    return materialize(rows, "training-mart")

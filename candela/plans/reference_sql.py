@@ -2,8 +2,7 @@
 
 The tables are views named after the raw tables.  The statements restate
 each job's rules independently of the DataFrame code, and the tests compare
-the two.  Rounding goes through a decimal with four extra places, as in the
-jobs.  Shared layers are common table expressions, composed below.
+the two.  Doubles are rounded from their fifteen significant digits.  Shared layers are common table expressions, composed below.
 """
 
 from __future__ import annotations
@@ -11,12 +10,12 @@ from __future__ import annotations
 
 def _r(expr: str, n: int) -> str:
     """Round half away from zero to n places, as a double."""
-    return f"round(TRY_CAST(({expr}) AS DECIMAL(38,{n + 4})), {n})::DOUBLE"
+    return f"round(TRY_CAST(format('{{:.14e}}', ({expr})::DOUBLE) AS DECIMAL(38,21)), {n})::DOUBLE"
 
 
 def _d(expr: str, p: int = 12, s: int = 4) -> str:
     """A double rounded half away from zero into decimal(p, s)."""
-    return f"round(TRY_CAST(({expr}) AS DECIMAL(38,{s + 4})), {s})::DECIMAL({p},{s})"
+    return f"round(TRY_CAST(format('{{:.14e}}', ({expr})::DOUBLE) AS DECIMAL(38,21)), {s})::DECIMAL({p},{s})"
 
 
 def _nan(c: str) -> str:

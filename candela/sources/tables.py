@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +25,10 @@ from candela.session import materialize
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The table at ``path``, or None where nothing exists; an unreadable table raises."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+    return spark.read.parquet(path) if exists else None
 
 
 def absent_rows(batch: DataFrame, target: DataFrame | None, keys: list[str]) -> DataFrame:

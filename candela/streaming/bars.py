@@ -35,12 +35,12 @@ POLL_INTERVAL = "300 seconds"
 
 def poll_stream(spark: SparkSession, folder: str, name: str = "bar_polls",
                 max_files: int | None = None) -> DataFrame:
-    """Polled bar files under ``folder`` (named ``name``*) as a stream."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*")
+    """Polled bar files under ``folder`` (files or folders named ``name``*) as a stream."""
+    path = f"{folder.rstrip('/')}/{name}*"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def store_new_bars(batch: DataFrame, bar_table: str) -> DataFrame:

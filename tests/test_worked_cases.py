@@ -288,3 +288,11 @@ def test_history_with_backfill(spark):
     inserted = V.backfill_rows(V.backfill_candidates(vendor, directory, history.select("symbol")),
                                history).collect()
     assert [(r.symbol, r.trade_date) for r in inserted] == [("AAA", d(2021, 6, 2))]
+
+
+def test_doubles_round_once_from_fifteen_digits(spark):
+    from candela.functions.numeric import rounded
+    cases = [(0.12345649996, 0.123456), (0.0000005, 0.000001), (-0.0000005, -0.000001), (1.0000015, 1.000002)]
+    rows = spark.createDataFrame([(k, x) for k, (x, _) in enumerate(cases)], "k int, x double")
+    got = rows.select("k", rounded(F.col("x"), 6).alias("r")).orderBy("k").collect()
+    assert [r.r for r in got] == [want for _, want in cases]
