@@ -32,10 +32,16 @@ from candela.llm.textbytes import mix, shingles, slices, text_bytes, word_hashes
 
 #: Bits of a hash that pick its counter among those that tell common n-grams.
 COUNTERS = 18
-BINS = 128
 BLOCK = 512
 
 
+def histogram_bins(percent: int) -> int:
+    """Bins that tell unrelated sets of up to some 30,000 n-grams apart.  The less alike
+    linked sets must be, the more bins that takes: 128 at 90 percent, 512 at 80."""
+    gap = (100 - percent) / (100 + percent)
+    return 1 << min(12, max(4, round(float(np.log2(46_900 * max(gap, 0.01) ** 2)))))
+
+
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     text, offsets = text_bytes(column)
     for a, z in slices(offsets):
@@ -66,6 +72,7 @@ def common_counters(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
 def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """For each text its set's size, a fingerprint of the set, its prefix and its histogram."""
     counters, excess = common_counters(texts, size)
+    width = histogram_bins(percent)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.zeros(1 << COUNTERS, np.int64)
@@ -77,7 +84,7 @@ def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 kinds = common[(own >> np.uint64(64 - COUNTERS)).astype(np.int64)]
                 rare = own[np.argsort(kinds, kind="stable")] if kinds.any() else own
                 prefix = rare[:n - -(-n * percent // 100) + 1] if n else rare
-                bins = np.minimum(np.bincount((own & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS), 65535)
+                bins = np.minimum(np.bincount((own & np.uint64(width - 1)).astype(np.int64), minlength=width), 65535)
                 rows.append((n, int(own.sum().astype(np.int64)), int(mix(own).sum().astype(np.int64)), prefix.astype(np.int64), bins.astype("<u2").tobytes()))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *(pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds))],
@@ -177,7 +184,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for star in _stars(batches):
-            bins = np.frombuffer(b"".join(star["bins"].to_pylist()), "<u2").reshape(-1, BINS).astype(np.int32)
+            bins = np.frombuffer(b"".join(star["bins"].to_pylist()), "<u2").reshape(star.num_rows, -1).astype(np.int32)
             yield _links(star["doc"].to_numpy(), _maybe_linked(star["n"].to_numpy(), bins, percent))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
