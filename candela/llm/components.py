@@ -12,16 +12,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``root``, the smallest id it is linked with, for every id but the roots.
 
     ``links`` has two number columns, ``a`` and ``b``.  Every round links larger
-    neighbours to the smallest one, until each component is a star.  Only minima are
+    neighbours to the smallest one, until each component is a star: no id but a root has
+    links to larger ones, and none has links to two smaller ones.  Only minima are
     gathered, so a node with very many links needs no task of its own.
     """
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        ends = edges.select(F.explode(F.array(F.struct("a", F.lit(1).alias("above"), F.lit(0).alias("below")),
+                                              F.struct(F.col("b").alias("a"), F.lit(0).alias("above"), F.lit(1).alias("below")))).alias("e"))
+        ends = ends.groupBy("e.a").agg(F.sum("e.above").alias("above"), F.sum("e.below").alias("below"))
+        if not ends.where("above > 1 or above > 0 and below > 0").count():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        before = state
         both = edges.union(edges.select("b", "a").toDF("a", "b"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()

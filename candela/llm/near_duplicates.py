@@ -120,7 +120,7 @@ def _joined(count: int, linked) -> np.ndarray:
     for k in range(count):
         if root[k] < 0:
             root[k], front = k, [k]
-            while front:
+            while front and (root < 0).any():
                 new = np.flatnonzero((root < 0) & linked(front.pop()))
                 root[new] = k
                 front += new.tolist()
