@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Distinct words whose ids a worker remembers; more are encoded again.
-WORDS_KEPT = 1 << 19
+WORDS_KEPT = 1 << 17
 
 
 def byte_letters() -> dict[int, str]:

@@ -31,7 +31,7 @@ from candela.llm.storage import stored
 from candela.llm.textbytes import CODES, PIECE, mix, text_bytes, windows, word_hashes
 
 SAMPLE = 32
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 FIELDS = {"code": "<u8", "rest": "<u8", "doc": "<i8", "twin": "<i8", "at": "<i4", "n": "<i2", "lead": "<i2"}
 MARKS = "doc bigint, twin bigint, at int, n int, lead int, repeated boolean"
 #: Suffixes in a run of each later pass.

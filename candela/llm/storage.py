@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candela.session import checkpoint_root, materialize
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -18,6 +19,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session hand Python workers at most ``rows`` rows at a time.
+
+    Whole texts are large rows: with Spark's default of 10,000 a batch and what is
+    made of it take hundreds of megabytes in each worker.
+    """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Let Spark remove a query's shuffle files as soon as the query has ended."""

@@ -62,7 +62,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return text[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, most: int = 8 * PIECE) -> Iterator[tuple[int, int]]:
+def slices(offsets: np.ndarray, most: int = 2 * PIECE) -> Iterator[tuple[int, int]]:
     """Ranges of rows with at most ``most`` bytes each, one row at least."""
     first = 0
     while first < len(offsets) - 1:

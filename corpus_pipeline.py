@@ -16,17 +16,19 @@ from candela.llm.mixing import mix_sources, repeating_weights, word_count
 from candela.llm.near_duplicates import near_duplicates
 from candela.llm.quality import fit_quality_trees, judge_documents
 from candela.llm.repeats import remove_repeats
-from candela.llm.storage import stored
+from candela.llm.storage import small_batches, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the fixed quality rules or the trees reject."""
+    small_batches(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
     return judge_documents(docs, fit_quality_trees(docs, labels)).where("quality_result.kept").select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and those without an id."""
+    small_batches(spark)
     first = near_duplicates(docs, 5, 80).where("doc_id = component_id").select("doc_id").distinct()
     return (docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
             .union(docs.where("doc_id is null")).select(docs.columns))
@@ -34,6 +36,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stand in an earlier document."""
+    small_batches(spark)
     cut = remove_repeats(docs, whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("repeats.kept").cast("string"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
@@ -48,6 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each text's token ids, as little-endian unsigned 32-bit integers."""
+    small_batches(spark)
     return docs.withColumn("tokens", encoded(F.col("text"), tokenizer_source("word_bpe_49k.json"))).withColumn("tokens", F.col("tokens.ids"))
 
 
