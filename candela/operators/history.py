@@ -9,7 +9,7 @@ rejects, exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.numeric import (parse_decimal_text, parse_integer_text,
@@ -128,6 +128,31 @@ def history_duplicate_keys(raw: DataFrame) -> DataFrame:
             .filter(F.col("line_count") >= 2))
 
 
+def split_candidates(raw: DataFrame) -> DataFrame:
+    """Lines whose prev_close differs from the symbol's previous line by a whole split ratio.
+
+    The previous line is the one with the nearest lower ``line_no``, whatever its
+    date.  ``ratio`` is its close over this line's prev_close.  It, or its inverse
+    if it is below 1, must lie within 1% of a whole number from 2 on; the test is
+    done on decimals, so no line falls on the wrong side by rounding.
+    """
+    earlier = (Window.partitionBy("symbol").orderBy("line_no")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    lines = (parse_history_lines(raw).filter(F.col("symbol").isNotNull())
+             .select("line_no", "symbol", "trade_date", "prev_close",
+                     F.last("close").over(earlier).alias("previous_close"))
+             .filter((F.col("previous_close") > 0) & (F.col("prev_close") > 0)))
+    high, low = F.greatest("previous_close", "prev_close"), F.least("previous_close", "prev_close")
+    whole = F.round(high.cast("double") / low.cast("double")).cast("decimal(13,0)")
+    near = F.abs(high - whole * low) * 100 <= whole * low
+    factor = whole.cast("double")
+    return (lines.filter((whole >= 2) & near)
+            .select("line_no", "symbol", "trade_date", "previous_close", "prev_close",
+                    (F.col("previous_close").cast("double") / F.col("prev_close").cast("double")).alias("ratio"),
+                    F.when(F.col("previous_close") < F.col("prev_close"), 1 / factor)
+                    .otherwise(factor).alias("split_factor")))
+
+
 def history_symbols(history: DataFrame) -> DataFrame:
     """Distinct symbols of the history table, exact text."""
     return history.select("symbol").distinct()

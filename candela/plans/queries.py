@@ -8,6 +8,7 @@ caller acts on it (except where a job must fit a model or write tables).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candela.operators import analytics as A
 from candela.operators import bars as B
@@ -16,6 +17,7 @@ from candela.operators import news as N
 from candela.operators import quality as Q
 from candela.operators import vendor as V
 from candela.plans.layers import MarketLayers
+from candela.sources.raw import read_table
 
 # The published columns of the stored tables; their surrogate id and load
 # time are kept in storage but are not part of the published rows.
@@ -46,6 +48,13 @@ def history_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return H.history_duplicate_keys(layers(spark, folder).history_lines)
 
 
+def history_split_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely splits and consolidations in the history file and in its restated copy."""
+    found = [H.split_candidates(read_table(spark, folder, name)).select(F.lit(name).alias("source_table"), "*")
+             for name in ("equity_history", "history_restated")]
+    return found[0].unionByName(found[1])
+
+
 def backfill_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor backfill rows inserted for history keys the table lacks."""
     return layers(spark, folder).backfill.select(*BACKFILL_OUT)
