@@ -143,19 +143,53 @@ def backfill_load_report(candidates: DataFrame, inserted: DataFrame, history_sym
         .when(F.col("offered") == 0, "empty").otherwise("ok").alias("status"))
 
 
+def load_report(requested: DataFrame, offered: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Rows offered to a table, inserted and skipped, per requested ticker, plus a total row.
+
+    ``offered`` and ``inserted`` hold one row per item with its ``ticker``.  A requested
+    ticker that offered nothing has status 'empty'.  The total row, which has no ticker
+    and no status, is there even when nothing was requested.  Items without a ticker
+    aren't counted.
+    """
+    def counts(df: DataFrame, offers: int, inserts: int) -> DataFrame:
+        return df.filter(F.col("ticker").isNotNull()).select(
+            "ticker", F.lit(offers).cast("bigint").alias("offered"), F.lit(inserts).cast("bigint").alias("inserted"))
+
+    items = counts(offered, 1, 0).unionByName(counts(inserted, 0, 1))
+    known = requested.select("ticker").distinct()
+    items = counts(known, 0, 0).unionByName(items.join(known, "ticker", "left_semi"))
+    total = known.sparkSession.range(1).select(F.lit(None).cast("string").alias("ticker"),
+                                               F.lit(0).cast("bigint").alias("offered"), F.lit(0).cast("bigint").alias("inserted"))
+    per_ticker = items.groupBy("ticker").agg(F.sum("offered").alias("offered"), F.sum("inserted").alias("inserted"))
+    both = per_ticker.withColumn("ticker", F.explode(F.array("ticker", F.lit(None)))).unionByName(total)
+    return (both.groupBy("ticker").agg(F.sum("offered").alias("offered"), F.sum("inserted").alias("inserted"))
+            .select("ticker", "offered", "inserted", (F.col("offered") - F.col("inserted")).alias("skipped"),
+                    F.when(F.col("ticker").isNotNull(), F.when(F.col("offered") == 0, "empty").otherwise("ok")).alias("status")))
+
+
+def watchlist_tickers(directory: DataFrame) -> DataFrame:
+    """The vendor tickers of the symbols on the watchlist."""
+    return listed_tickers(directory.filter(F.col("on_watchlist"))).select("ticker").distinct()
+
+
+def watchlist_quotes(vendor: DataFrame, directory: DataFrame, as_of: str = DATA_END,
+                     years: int = 10) -> DataFrame:
+    """The quotes with a close that the watchlist's tickers have in the years up to ``as_of``."""
+    end = dt.date.fromisoformat(as_of)
+    start = (pd.Timestamp(end) - pd.DateOffset(years=years)).date()
+    return (clean_quotes(vendor.filter(F.col("feed") == "watchlist"))
+            .join(watchlist_tickers(directory), "ticker", "left_semi")
+            .filter(F.col("date").between(F.lit(start), F.lit(end)))
+            .filter(F.col("close").isNotNull()))
+
+
 def watchlist_history(vendor: DataFrame, directory: DataFrame, as_of: str = DATA_END,
                       years: int = 10) -> DataFrame:
     """Ten years of daily bars for watchlist tickers, one row per (ticker, date).
 
     The lowest quote_id wins a key; adj_close equals close.
     """
-    end = dt.date.fromisoformat(as_of)
-    start = (pd.Timestamp(end) - pd.DateOffset(years=years)).date()
-    tickers = listed_tickers(directory.filter(F.col("on_watchlist"))).select("ticker")
-    quotes = (clean_quotes(vendor.filter(F.col("feed") == "watchlist"))
-              .join(tickers, "ticker", "left_semi")
-              .filter(F.col("date").between(F.lit(start), F.lit(end)))
-              .filter(F.col("close").isNotNull()))
+    quotes = watchlist_quotes(vendor, directory, as_of, years)
     first = Window.partitionBy("ticker", "date").orderBy("quote_id")
     kept = quotes.withColumn("_rn", F.row_number().over(first)).filter("_rn = 1")
     return kept.select("ticker", "date",

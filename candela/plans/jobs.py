@@ -24,11 +24,12 @@ from candela.operators import history as H
 from candela.operators import news as N
 from candela.operators import signals as S
 from candela.operators import vendor as V
+from candela.operators.bars import clean_polls, first_bar_versions
 from candela.plans import queries as Qy
 from candela.plans.layers import MarketLayers
 from candela.session import checkpoint_root, materialize
 from candela.sources.raw import read_table
-from candela.sources.tables import VersionedTable, append_absent
+from candela.sources.tables import VersionedTable, append_absent, append_new
 from candela.streaming import bars as SB
 from candela.streaming import news as SN
 
@@ -67,7 +68,6 @@ def load_watchlist(spark: SparkSession, vendor: DataFrame, directory: DataFrame,
 
 
 def load_bars(spark: SparkSession, polls: DataFrame, warehouse: str) -> dict[str, int]:
-    from candela.operators.bars import first_bar_versions
     return {"bars_inserted": append_absent(first_bar_versions(polls), f"{warehouse}/bars",
                                            ["ticker", "bar_time"], prune_on="bar_time")}
 
@@ -258,6 +258,38 @@ def load_watchlist_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{run}/watchlist")
 
 
+def append_watchlist(vendor: DataFrame, directory: DataFrame, warehouse: str) -> DataFrame:
+    """Append watchlist quotes to the stored watchlist table, in that table's own types;
+    per ticker what was offered, inserted and skipped."""
+    spark = vendor.sparkSession
+    table = spark.read.parquet(f"{warehouse}/watchlist").schema
+    rows = (V.watchlist_history(vendor, directory).withColumn("id", F.xxhash64("ticker", "date"))
+            .withColumn("ingested_at", F.current_timestamp()))
+    inserted = append_new(rows.select(*[F.col(f.name).cast(f.dataType) for f in table]),
+                          f"{warehouse}/watchlist", ["ticker", "date"], prune_on="date")
+    return V.load_report(V.watchlist_tickers(directory), V.watchlist_quotes(vendor, directory), inserted)
+
+
+def watchlist_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the watchlist's quotes into a copy of its stored table; the load's report."""
+    run = run_folder(spark, "watchlist-report")
+    read_table(spark, folder, "watchlist_stored").write.parquet(f"{run}/watchlist")
+    return append_watchlist(read_table(spark, folder, "vendor_daily"), read_table(spark, folder, "symbol_directory"), run)
+
+
+def append_bars(polls: DataFrame, requested: DataFrame, warehouse: str) -> DataFrame:
+    """Append polled bars to the bar table; per ticker, requested or polled, what was
+    offered, inserted and skipped.  Exact repeats of a polled row are offered once."""
+    inserted = append_new(first_bar_versions(polls), f"{warehouse}/bars", ["ticker", "bar_time"], prune_on="bar_time")
+    tickers = requested.select("ticker").union(polls.select("ticker"))
+    return V.load_report(tickers, clean_polls(polls.distinct()), inserted)
+
+
+def live_bar_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the polled bars into a bar table; the load's report."""
+    return append_bars(read_table(spark, folder, "bar_polls"), Qy.live_fetch_tickers(spark, folder), run_folder(spark, "bar-report"))
+
+
 def ingest_live_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Load the polled bars' first versions into the bar table; the stored rows."""
     run, rows = run_folder(spark, "bar-load"), Qy.ingest_live_bars(spark, folder)

@@ -40,7 +40,13 @@ def absent_rows(batch: DataFrame, target: DataFrame | None, keys: list[str]) ->
 
 def append_absent(batch: DataFrame, path: str, keys: list[str],
                   prune_on: str | None = None) -> int:
-    """Append the batch rows whose key the table at ``path`` lacks; return how many.
+    """Append the batch rows whose key the table at ``path`` lacks; return how many."""
+    return append_new(batch, path, keys, prune_on).count()
+
+
+def append_new(batch: DataFrame, path: str, keys: list[str],
+               prune_on: str | None = None) -> DataFrame:
+    """Append the batch rows whose key the table at ``path`` lacks; return those rows.
 
     ``prune_on`` names an ordered key column (a bar time, a trade date).  The
     batch is then stored first, its range on that column read back, and the
@@ -57,10 +63,9 @@ def append_absent(batch: DataFrame, path: str, keys: list[str],
         # which never equal a stored key) is compared with no stored rows.
         target = None if lo is None else target.filter(F.col(prune_on).between(lo, hi))
     new = materialize(absent_rows(batch, target, keys), "append")
-    n = new.count()
-    if n:
+    if not new.isEmpty():
         new.write.mode("append").parquet(path)
-    return n
+    return new
 
 
 class VersionedTable:

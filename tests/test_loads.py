@@ -1,5 +1,9 @@
 """Loads into a warehouse folder: every line accounted for, reruns change nothing."""
 
+import datetime as dt
+import math
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from candela.plans import jobs
@@ -29,6 +33,48 @@ def test_backfill_and_watchlist_rerun_as_no_op(spark, sf001, scratch):
     assert jobs.load_watchlist(spark, vendor, directory, scratch) == {"watchlist_inserted": 0}
 
 
+def test_watchlist_load_report_counts_quotes_and_a_rerun_inserts_nothing(spark, sf001, scratch):
+    vendor, directory, held = (read_table(spark, sf001, t) for t in ("vendor_daily", "symbol_directory", "watchlist_stored"))
+    held.write.parquet(f"{scratch}/watchlist")
+    first = {r.ticker: r for r in jobs.append_watchlist(vendor, directory, scratch).collect()}
+    again = {r.ticker: r for r in jobs.append_watchlist(vendor, directory, scratch).collect()}
+    listed = {r.ticker_override or f"{r.symbol}.NS" for r in directory.collect() if r.on_watchlist}
+    keys = {(r.ticker, r.date) for r in held.collect()}
+    offered, inserted = Counter(), Counter()
+    for r in vendor.collect():
+        wanted = r.feed == "watchlist" and r.ticker in listed and dt.date(2014, 1, 31) <= r.date <= dt.date(2024, 1, 31)
+        if wanted and r.close is not None and not math.isnan(r.close):
+            offered[r.ticker] += 1
+            inserted[r.ticker] += (r.ticker, r.date) not in keys
+            keys.add((r.ticker, r.date))
+    assert first.keys() == again.keys() == listed | {None}
+    for t in listed:
+        n, new = offered[t], inserted[t]
+        assert tuple(first[t]) == (t, n, new, n - new, "ok" if n else "empty")
+        assert tuple(again[t]) == (t, n, 0, n, "ok" if n else "empty")
+    total, new = sum(offered.values()), sum(inserted.values())
+    assert new > 0 and tuple(first[None]) == (None, total, new, total - new, None)
+    stored = spark.read.parquet(f"{scratch}/watchlist")
+    assert stored.count() == held.count() + new and held.exceptAll(stored).isEmpty()
+
+
+def test_bar_load_report_counts_repeats_once_and_lists_silent_tickers(spark, scratch):
+    noon, one = dt.datetime(2024, 1, 30, 6, 30), dt.datetime(2024, 1, 30, 6, 35)
+    row = lambda poll, ticker, at, close: (poll, ticker, at, 1.0, 1.0, 1.0, close, 5, one)
+    polls = spark.createDataFrame(
+        [row(1, "A.NS", noon, 1.0), row(1, "A.NS", noon, 1.0), row(2, "A.NS", noon, 2.0), row(2, "A.NS", one, 3.0),
+         row(2, "B.NS", noon, float("nan")), row(2, "B.NS", one, None)],
+        "poll_id bigint, ticker string, bar_time timestamp, open double, high double, low double, close double, volume bigint, polled_at timestamp")
+    requested = spark.createDataFrame([("A.NS",), ("C.NS",)], "ticker string")
+    rest = {("B.NS", 0, 0, 0, "empty"), ("C.NS", 0, 0, 0, "empty")}
+    first = jobs.append_bars(polls, requested, scratch).collect()
+    assert {tuple(r) for r in first} == rest | {("A.NS", 3, 2, 1, "ok"), (None, 3, 2, 1, None)}
+    again = jobs.append_bars(polls, requested, scratch).collect()
+    assert {tuple(r) for r in again} == rest | {("A.NS", 3, 0, 3, "ok"), (None, 3, 0, 3, None)}
+    empty = jobs.append_bars(polls.limit(0), requested.limit(0), scratch).collect()
+    assert [tuple(r) for r in empty] == [(None, 0, 0, 0, None)]
+
+
 def test_news_load_rerun_and_empty_batch_change_nothing(spark, sf001, scratch):
     payloads = read_table(spark, sf001, "news_payloads")
     archive = read_table(spark, sf001, "news_archive")
