@@ -43,8 +43,14 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def is_number(c: Column) -> Column:
+    """True for plain decimal text, however long; false for other text and NULL."""
+    return F.coalesce(c.rlike(PLAIN_DECIMAL), F.lit(False))
+
+
 def parse_decimal_text(c: Column) -> Column:
-    """Parse plain decimal text exactly; any other text (``nan``, ``1,234.5``, ``-``) is NULL."""
+    """Parse plain decimal text exactly; any other text (``nan``, ``1,234.5``, ``-``) is NULL,
+    and so is a number of more than 22 integer digits, which no stored type holds."""
     return F.when(c.rlike(PLAIN_DECIMAL), c.try_cast(DecimalType(38, 16)))
 
 

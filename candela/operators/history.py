@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.numeric import (parse_decimal_text, parse_integer_text,
+from candela.functions.numeric import (is_number, parse_decimal_text, parse_integer_text,
                                        parse_iso_date, rounded_decimal)
 
 PRICE_FIELDS = ("prev_close", "open", "high", "low", "close", "vwap")
@@ -29,8 +29,8 @@ SERIES_MAX_LEN = 10
 def parse_history_lines(raw: DataFrame) -> DataFrame:
     """Parse every field of every line.
 
-    Adds the stored typed values, the exact parsed close (``_close_parsed``)
-    and ``_fits``, false when a value is present but does not fit its stored
+    Adds the stored typed values, the exact parsed close (``_close_parsed``), whether
+    the line has a number as its close (``_has_close``) and ``_fits``, false when a value is present but does not fit its stored
     type (prices decimal(12,4), turnover decimal(20,4), delivery fraction
     decimal(8,4), counts bigint, series and symbol lengths).
     """
@@ -43,7 +43,7 @@ def parse_history_lines(raw: DataFrame) -> DataFrame:
         parsed = parse_decimal_text(F.col(name))
         stored = rounded_decimal(parsed, precision, scale, from_double=False)
         cols.append(stored.alias(out))
-        fits.append(parsed.isNull() | stored.isNotNull())
+        fits.append(~is_number(F.col(name)) | stored.isNotNull())
 
     for p in PRICE_FIELDS:
         typed(p, 12, 4, p)
@@ -53,8 +53,10 @@ def parse_history_lines(raw: DataFrame) -> DataFrame:
         value = parse_integer_text(F.col(src))
         cols.append(value.alias(out))
         whole = parse_decimal_text(F.col(src))
-        fits.append(whole.isNull() | (whole != F.floor(whole)) | value.isNotNull())
+        fraction = F.coalesce(whole != F.floor(whole), F.lit(False))
+        fits.append(~is_number(F.col(src)) | fraction | value.isNotNull())
     cols.append(parse_decimal_text(F.col("close")).alias("_close_parsed"))
+    cols.append(is_number(F.col("close")).alias("_has_close"))
     all_fit = fits[0]
     for f in fits[1:]:
         all_fit = all_fit & f
@@ -77,7 +79,7 @@ def classify_history_lines(raw: DataFrame) -> DataFrame:
     parsed = parse_history_lines(raw)
     missing = (F.when(F.col("symbol").isNull(), "missing_symbol")
                .when(F.col("trade_date").isNull(), "missing_date")
-               .when(F.col("_close_parsed").isNull(), "missing_close"))
+               .when(~F.col("_has_close"), "missing_close"))
     parsed = parsed.withColumn("_missing", missing)
     complete = parsed.filter(F.col("_missing").isNull())
     firsts = complete.groupBy("symbol", "trade_date").agg(F.min("line_no").alias("_first"))
@@ -91,14 +93,24 @@ def classify_history_lines(raw: DataFrame) -> DataFrame:
             .drop("_missing", "_repeat"))
 
 
+def complete_lines(raw: DataFrame) -> DataFrame:
+    """The parsed lines that have a symbol, a date and a close."""
+    return parse_history_lines(raw).filter(
+        F.col("symbol").isNotNull() & F.col("trade_date").isNotNull() & F.col("_has_close"))
+
+
 def history_table_rows(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     """The rows the history table holds after loading ``raw`` into an empty table.
 
-    One row per (symbol, trade_date): the lowest complete line.  ``id`` is a
-    stable hash of the key and ``ingested_at`` the load time.
+    One row per (symbol, trade_date): the lowest complete line, unless a value of it
+    doesn't fit.  ``id`` is a stable hash of the key and ``ingested_at`` the load time.
+    An aggregation picks the lines, so the file is read and shuffled once.
     """
-    stored = classify_history_lines(raw).filter(F.col("reason").isNull())
-    return stored.select(*HISTORY_COLUMNS,
+    values = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY]
+    firsts = (complete_lines(raw).groupBy(*HISTORY_KEY)
+              .agg(F.min_by(F.struct(*values, "_fits"), "line_no").alias("line"))
+              .filter("line._fits").select(*HISTORY_KEY, "line.*"))
+    return firsts.select(*HISTORY_COLUMNS,
                          F.xxhash64("symbol", "trade_date").alias("id"),
                          (loaded_at if loaded_at is not None else F.current_timestamp())
                          .cast("timestamp_ntz").alias("ingested_at"))
@@ -118,13 +130,10 @@ def dropped_line_counts(raw: DataFrame) -> DataFrame:
 
 def history_duplicate_keys(raw: DataFrame) -> DataFrame:
     """(symbol, trade_date) pairs carried by two or more complete lines."""
-    parsed = parse_history_lines(raw).filter(
-        F.col("symbol").isNotNull() & F.col("trade_date").isNotNull()
-        & F.col("_close_parsed").isNotNull())
-    return (parsed.groupBy("symbol", "trade_date")
+    return (complete_lines(raw).groupBy("symbol", "trade_date")
             .agg(F.count("*").alias("line_count"),
                  F.min("line_no").alias("first_line_no"),
-                 F.countDistinct("_close_parsed").alias("distinct_closes"))
+                 F.countDistinct(F.struct("_close_parsed")).alias("distinct_closes"))
             .filter(F.col("line_count") >= 2))
 
 

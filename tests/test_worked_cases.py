@@ -296,3 +296,18 @@ def test_doubles_round_once_from_fifteen_digits(spark):
     rows = spark.createDataFrame([(k, x) for k, (x, _) in enumerate(cases)], "k int, x double")
     got = rows.select("k", rounded(F.col("x"), 6).alias("r")).orderBy("k").collect()
     assert [r.r for r in got] == [want for _, want in cases]
+
+
+def test_numbers_too_long_for_any_type_are_out_of_range(spark):
+    # Lines made up for the test: 25 digits fit no stored type.
+    fields = ("date", "symbol", "series", "prev_close", "open", "high", "low", "close", "vwap", "volume", "turnover",
+              "trades", "deliverable_volume", "pct_deliverable")
+    good = dict.fromkeys(fields, "1") | {"date": "2024-01-30", "series": "EQ"}
+    long = "1" * 25
+    lines = [good | {"symbol": "A", "open": long}, good | {"symbol": "B", "close": long}, good | {"symbol": "C", "volume": long},
+             good | {"symbol": "D", "close": "x" * 25}, good | {"symbol": "E"}, good | {"symbol": "A"}]
+    raw = spark.createDataFrame([(k, *[line[f] for f in fields]) for k, line in enumerate(lines)],
+                                "line_no bigint, " + ", ".join(f"{f} string" for f in fields))
+    assert {r.symbol for r in H.history_table_rows(raw).collect()} == {"E"}
+    reasons = {r.line_no: r.reason for r in H.history_rejects(raw).collect()}
+    assert reasons == {0: "out_of_range", 1: "out_of_range", 2: "out_of_range", 3: "missing_close", 5: "duplicate_key"}
