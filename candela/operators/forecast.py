@@ -19,7 +19,6 @@ of infinite regularisation: every forecast is the window's last close.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,8 +30,9 @@ from pyspark.sql import functions as F
 from candela.operators.dataset import unscale
 
 REG_PARAMS = (100.0, 10.0, 1.0, 0.1, 0.01)
-PATIENCE = 1
-PARALLELISM = len(REG_PARAMS)
+PATIENCE = 2
+#: Fits end when they converge.  One that reaches this many steps is reported as not converged.
+MAX_ITER = 1000
 
 
 def as_vectors(sequences: DataFrame, fitted: dict[str, tuple[float, float]]) -> DataFrame:
@@ -47,9 +47,6 @@ def as_vectors(sequences: DataFrame, fitted: dict[str, tuple[float, float]]) ->
             .withColumn("label", F.col("y_reg").cast("double") - F.col("offset")).drop("x"))
 
 
-MAX_ITER = 20
-
-
 def train_forecaster(train: DataFrame, reg_param: float = REG_PARAMS[0],
                      max_iter: int = MAX_ITER) -> LinearRegressionModel:
     """Fit one regressor on squared error from flattened windows to the scaled target."""
@@ -72,24 +69,17 @@ class Selection:
     history: DataFrame
 
 
-ROUND_SCHEMA = "round int, reg_param double, train_rmse double, val_rmse double, chosen boolean"
+ROUND_SCHEMA = "round int, reg_param double, train_rmse double, val_rmse double, iterations int, converged boolean, chosen boolean"
 
 
 def select_forecaster(vectors: DataFrame, reg_params: tuple[float, ...] = REG_PARAMS,
-                      patience: int = PATIENCE, model_path: str | None = None,
-                      parallelism: int = PARALLELISM) -> Selection:
+                      patience: int = PATIENCE, model_path: str | None = None) -> Selection:
     """Try candidates in order on 'train', score each on 'val', stop after
     ``patience`` rounds without improvement, and keep (and save) the best.
 
-    Up to ``parallelism`` candidates are fitted at once, as Spark ML's tuners
-    do, because a fit on modest data waits on job latency more than on the
-    executors.  The stopping rule is then applied to the ordered results, so
-    the chosen model and the recorded rounds are those of a one-by-one
-    search.  Each concurrent fit caches its own blocked copy of the train
-    windows; lower ``parallelism`` when they approach executor memory.
-
-    ``history`` has one row per round: round, reg_param, train_rmse,
-    val_rmse and whether it is the chosen model.  Test rows are never read.
+    ``history`` has one row per round: round, reg_param, train_rmse, val_rmse, the
+    fit's steps, whether it converged and whether it is the chosen model.  Test rows
+    are never read.
     """
     spark = vectors.sparkSession
     # Every candidate reads the same windows: keep them (memory, then disk)
@@ -98,31 +88,25 @@ def select_forecaster(vectors: DataFrame, reg_params: tuple[float, ...] = REG_PA
     train = vectors.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     val = vectors.filter(F.col("split") == "val").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _search(spark, train, val, reg_params, patience, model_path, parallelism)
+        return _search(spark, train, val, reg_params, patience, model_path)
     finally:
         train.unpersist()
         val.unpersist()
 
 
 def _search(spark, train: DataFrame, val: DataFrame, reg_params: tuple[float, ...],
-            patience: int, model_path: str | None, parallelism: int) -> Selection:
+            patience: int, model_path: str | None) -> Selection:
     if train.isEmpty():
         return Selection(None, spark.createDataFrame([], ROUND_SCHEMA))
     # Without validation windows there is nothing to choose on: the first
     # (most regularised) candidate is kept and its validation loss is NULL.
     candidates = reg_params if not val.isEmpty() else reg_params[:1]
-
-    def evaluate(reg: float):
+    rounds, best, best_loss, since = [], None, float("inf"), 0
+    for i, reg in enumerate(candidates):
         model = train_forecaster(train, reg)
-        train_loss = float(model.summary.rootMeanSquaredError)
+        steps = int(model.summary.totalIterations)
         val_loss = _rmse(model, val) if len(candidates) > 1 else None
-        return model, train_loss, val_loss
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
-        results = list(pool.map(evaluate, candidates))
-    rounds, best, best_loss, since = [], None, float("inf"), 0
-    for i, (reg, (model, train_loss, val_loss)) in enumerate(zip(candidates, results)):
-        rounds.append((i, float(reg), train_loss, val_loss))
+        rounds.append((i, float(reg), float(model.summary.rootMeanSquaredError), val_loss, steps, steps < MAX_ITER))
         if val_loss is None or val_loss < best_loss:
             best, best_loss, since = (i, model), val_loss, 0
         else:
@@ -133,7 +117,7 @@ def _search(spark, train: DataFrame, val: DataFrame, reg_params: tuple[float, ..
     if model_path:
         model.write().overwrite().save(model_path)
     history = spark.createDataFrame(
-        [(r, g, t, v, r == chosen) for r, g, t, v in rounds], ROUND_SCHEMA)
+        [(*r, r[0] == chosen) for r in rounds], ROUND_SCHEMA)
     return Selection(model, history)
 
 
