@@ -124,17 +124,24 @@ def with_indicators(features: DataFrame) -> DataFrame:
     def last(n: int):
         return w.rowsBetween(-(n - 1), Window.currentRow)
 
+    # Closes have four places.  Summed as whole numbers they give exact means, so a mean
+    # that lies between two roundings is rounded up, whatever the order of the sum.
+    units = F.round(F.col("close_price") * 10_000).cast("bigint")
+
+    def mean_close(n: int):
+        return F.try_divide(F.sum(units).over(last(n)), F.count(units).over(last(n)) * 10_000)
+
     prior14 = w.rowsBetween(-14, -1)
     gain = F.avg(F.greatest(F.col("daily_return"), F.lit(0.0))).over(prior14)
     loss = F.avg(F.greatest(-F.col("daily_return"), F.lit(0.0))).over(prior14)
     staged = (features
               .withColumn("_g", gain).withColumn("_l", loss)
-              .withColumn("_m12", F.avg("close_price").over(last(12)))
-              .withColumn("_m26", F.avg("close_price").over(last(26)))
-              .withColumn("_m20", F.avg("close_price").over(last(20)))
+              .withColumn("_m12", mean_close(12))
+              .withColumn("_m26", mean_close(26))
+              .withColumn("_m20", mean_close(20))
               .withColumn("_sd20", F.stddev_samp("close_price").over(last(20)))
-              .withColumn("_m50", F.avg("close_price").over(last(50)))
-              .withColumn("_m200", F.avg("close_price").over(last(200)))
+              .withColumn("_m50", mean_close(50))
+              .withColumn("_m200", mean_close(200))
               .withColumn("_line", F.col("_m12") - F.col("_m26")))
     staged = staged.withColumn("_signal", F.avg("_line").over(last(9)))
     rsi = (F.when(F.col("_g").isNull(), F.lit(None).cast("double"))
