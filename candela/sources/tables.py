@@ -32,10 +32,11 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def absent_rows(batch: DataFrame, target: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` whose key the target lacks (the stored row wins)."""
+    """Rows of ``batch`` whose key the target lacks (the stored row wins),
+    with its columns in their order."""
     if target is None:
         return batch
-    return batch.join(target.select(*keys).distinct(), keys, "left_anti")
+    return batch.join(target.select(*keys).distinct(), keys, "left_anti").select(*batch.columns)
 
 
 def append_absent(batch: DataFrame, path: str, keys: list[str],
