@@ -1,173 +1,232 @@
 """Score texts with a weighted backoff automaton of word n-grams.
 
-Every smoothed n-gram that is frequent enough becomes an arc, and the words before
-it a state.  A word without an arc follows the state's failure arc, at its backoff
-weight, to the state of a shorter history, down to the root, which knows single
-words.  One traversal from left to right scores a text.
+Every n-gram that stands at least twice in the training texts is an arc, and the words
+before it a state.  A word without an arc follows the state's failure arc, at its
+backoff weight, to the state of a shorter history, down to the root, which knows all
+single words.
 
-Counts cover all training texts.  Words above a share of all tokens go to every
-task with the automaton; the shares bound their number whatever the corpus's size.
-A text's other words find their counts in a join, where none of them is a hot key.
+The automaton grows with the corpus, so it is a table.  The weight of a text's path is
+a sum of one value for each n-gram that stands in the text: what the n-gram's arc adds
+to the path that fails there, and the weight of its own failure arc.  So texts look up
+their n-grams in any order: those above a share of all tokens, of which there are only
+so many, in each task, and all others in buckets by hash, where none of them is hot.
+
+Counting and scoring take a share of the buckets at a time, which bounds the disk that
+their shuffles need.  Words and n-grams go by 64-bit hashes.
 
 Tokens are runs of other than ASCII white space, A-Z lower-cased, and one end token
-for each text.  A null text counts as empty.  Every row gives one row.
+for each text, which also stands before its first word.  A null text counts as empty.
+Every row gives one row.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.storage import stored
+from candela.llm.storage import small_batches, stored
+from candela.llm.textbytes import slices, text_bytes, word_hashes, words
 
-#: Shares of all tokens: words that tasks know, words in n-grams, and n-grams.
-KNOWN, HISTORY, ARC = 2.0 ** -19, 2.0 ** -15, 2.0 ** -18
 ADDED, DISCOUNT = 0.1, 0.5
-BITS = 20
-
-
-def tokens(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()
-
-
-@dataclass
-class Automaton:
-    """``arcs`` maps a state and a word to a log10 probability and the next state.
-    Word 0 is the end of a text, and state 0 the root."""
-
-    words: list[bytes]
-    single: list[float]
-    home: list[int]
-    arcs: dict[int, tuple[float, int]]
-    fail: list[int]
-    weight: list[float]
-    start: int
-
-    def score(self, text: list[bytes], index: dict[bytes, int]) -> tuple[float, float, list[bytes]]:
-        """Log10 probability, that of single words alone, and the words that are not known here,
-        whose own probabilities both sums still lack."""
-        arcs, single, home, fail, weight = self.arcs, self.single, self.home, self.fail, self.weight
-        total, alone, state = 0.0, 0.0, self.start
-        for k in [*map(index.get, text), 0]:
-            if k is None:
-                while state:
-                    total += weight[state]
-                    state = fail[state]
-                continue
-            while state:
-                arc = arcs.get(state << BITS | k)
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += weight[state]
-                state = fail[state]
-            else:
-                total += single[k]
-                state = home[k]
-            alone += single[k]
-        return total, alone, [w for w in text if w not in index]
-
-
-def build_automaton(words: list[bytes], counts: list[int], grams: dict[tuple[int, ...], int], total: float) -> Automaton:
-    """``counts`` has the known words' counts and ``grams`` those of longer n-grams;
-    ``total`` is what smoothed counts of single words are divided by."""
-    single = [float(np.log10((c + ADDED) / total)) for c in counts]
-    after: dict[tuple[int, ...], list[int]] = {}
-    for gram in grams:
-        after.setdefault(gram[:-1], []).append(gram[-1])
-    states = {(): 0} | {h: k + 1 for k, h in enumerate(sorted(after, key=lambda h: (len(h), h)))}
-
-    def state_of(history: tuple[int, ...]) -> int:
-        while history not in states:
-            history = history[1:]
-        return states[history]
-
-    fail, weight, arcs = [0] * len(states), [0.0] * len(states), {}
-
-    def log_probability(state: int, word: int) -> float:
-        passed = 0.0
-        while state:
-            if arc := arcs.get(state << BITS | word):
-                return passed + arc[0]
-            passed += weight[state]
-            state = fail[state]
-        return passed + single[word]
-
-    for history, state in list(states.items())[1:]:
-        fail[state] = state_of(history[1:])
-        seen = counts[history[0]] if len(history) == 1 else grams[history]
-        own = {w: (grams[(*history, w)] - DISCOUNT) / seen for w in after[history]}
-        lower = sum(10 ** log_probability(fail[state], w) for w in own)
-        weight[state] = float(np.log10(max(1 - sum(own.values()), 1e-9) / max(1 - lower, 1e-9)))
-        for w, p in own.items():
-            arcs[state << BITS | w] = float(np.log10(p)), state_of((0,) if w == 0 else (*history, w))
-    home = [state_of((k,)) for k in range(len(words))]
-    return Automaton(words, single, home, arcs, fail, weight, home[0] if home else 0)
-
-
-def _counted(texts: DataFrame, keys_of, kind: str, most: int = 1 << 19) -> DataFrame:
-    """Sum what ``keys_of`` counts in each batch; a task holds about ``most`` keys."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string() if kind == "string" else pa.int64()), pa.array(held.values(), pa.int64())], ["key", "n"])
+#: Occurrences that make an n-gram of two or more words an arc.
+LEAST = 2
+#: Share of all tokens from which every task knows an n-gram's value.
+FREQUENT = 2.0 ** -18
+BUCKET_BYTES = 4 << 20
+SCORE_PASSES = 5
+END = np.uint64(0x5851F42D4C957F2D)
+STEP = 0x9E3779B97F4A7C15
+UNSTEP = pow(STEP, -1, 1 << 64)
+
+
+def text_grams(column: pa.Array, sizes: range) -> Iterator[tuple[int, int, list[tuple[np.ndarray, ...]]]]:
+    """For ranges of rows, the n-grams of each size: their row within the range, their
+    hash, and the hashes of their first and last words."""
+    text, offsets = text_bytes(column)
+    for a, z in slices(offsets):
+        own = text[offsets[a]:offsets[z]]
+        starts, ends, first = words(own, offsets[a:z + 1] - offsets[a])
+        row = np.repeat(np.arange(z - a), np.diff(first) + 2)
+        symbols = np.full(len(row), END)
+        symbols[np.arange(len(starts)) + 2 * np.repeat(np.arange(z - a), np.diff(first)) + 1] = word_hashes(own, starts, ends)
+        found, key = [], symbols
+        for size in range(1, sizes.stop):
+            if size > 1:
+                key = key[:-1] * np.uint64(STEP) + symbols[size - 1:]
+            if size in sizes:
+                whole = row[:len(key)] == row[size - 1:] if size > 1 else np.concatenate(([False], row[1:] == row[:-1]))
+                found.append((row[:len(key)][whole], key[whole], symbols[:len(key)][whole], symbols[size - 1:][whole]))
+        yield a, z, found
+
+
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (keys >> np.uint64(20)) % np.uint64(buckets)
+
+
+def _dealt(bucket: np.ndarray, fields: dict[str, np.ndarray]) -> dict[str, list]:
+    """One row for each bucket, with the bytes of its part of each field."""
+    order = np.argsort(bucket.astype(np.uint32), kind="stable")
+    bucket = bucket[order]
+    cuts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True]))).tolist() if len(bucket) else [0]
+    fields = {k: v[order] for k, v in fields.items()}
+    return {"bucket": bucket[cuts[:-1]].astype(np.int64).tolist()} | {k: [v[a:z].tobytes() for a, z in zip(cuts, cuts[1:])] for k, v in fields.items()}
+
+
+def _summed(key: np.ndarray, n: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(key)
+    key = key[order]
+    new = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    return [key[new], np.add.reduceat(n[order], new), *(x[order[new]] for x in others)]
+
+
+def count_grams(texts: DataFrame, size: int, buckets: int, share: int, shares: int, most: int = 1 << 20) -> DataFrame:
+    """``key``, ``head`` (all but the last word), ``tail`` (all but the first) and ``n`` of the
+    n-grams of one size, for every bucket whose number leaves ``share`` over ``shares``."""
+    names = ["key", "n", "first", "last"]
+    unstep, power = np.uint64(UNSTEP), np.uint64(pow(STEP, size - 1, 1 << 64))
+
+    def send(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        key, first, last = (np.concatenate(x) for x in zip(*held))
+        fields = dict(zip(names, _summed(key, np.ones(len(key), np.int64), first, last)))
+        rows = _dealt(_bucket(fields["key"], buckets), fields)
+        return pa.RecordBatch.from_arrays([pa.array(rows["bucket"], pa.int64()), *(pa.array(rows[k], pa.binary()) for k in names)], ["bucket", *names])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            for _, _, [(_, key, first, last)] in text_grams(batch.column(0), range(size, size + 1)):
+                own = _bucket(key, buckets) % np.uint64(shares) == share
+                if own.any():
+                    held.append((key[own], first[own], last[own]))
+                    count += len(held[-1][0])
+                if count >= most:
+                    yield send(held)
+                    held, count = [], 0
+        if count:
+            yield send(held)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[list[np.ndarray]] = [[], [], [], []]
+        for batch in batches:
+            for part, name in zip(parts, names):
+                part += [np.frombuffer(x.as_buffer(), np.int64 if name == "n" else np.uint64) for x in batch.column(name)]
+        key, n, first, last = _summed(*map(np.concatenate, parts))
+        kept = n >= (LEAST if size > 1 else 1)
+        key, n, first, last = key[kept], n[kept], first[kept], last[kept]
+        yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (key, (key - last) * unstep, key - first * power, n)], ["key", "head", "tail", "n"])
+
+    sent = texts.select("text").mapInArrow(scan, "bucket bigint, key binary, n binary, first binary, last binary")
+    return sent.groupBy("bucket").applyInArrow(add, "key bigint, head bigint, tail bigint, n bigint")
+
+
+def train(texts: DataFrame, buckets: int, order: int = 3) -> tuple[list[DataFrame], list[DataFrame], int, float]:
+    """The arcs of each size and the failure weights of each size's histories, the number
+    of tokens, and what smoothed counts of single words are divided by.
+
+    Arcs have their ``key``, ``head``, count ``n``, probability ``p``, and that of the same
+    word after the history without its first word, ``lower``.
+    """
+    single = stored(count_grams(texts, 1, buckets, 0, 1).select("key", "n"), "word-counts")
+    total, distinct = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    scale = float(total + ADDED * (distinct + 1))
+    arcs, weights = [single.withColumn("p", (F.col("n") + ADDED) / scale)], []
+    for size in range(2, order + 1):
+        seen, lower = arcs[-1].select(F.col("key").alias("head"), F.col("n").alias("seen")), arcs[-1].select(F.col("key").alias("tail"), F.col("p").alias("lower"))
+        parts = [stored(count_grams(texts, size, buckets, k, size).join(seen, "head").join(lower, "tail")
+                        .select("key", "head", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("p"), "lower"), "arcs") for k in range(size)]
+        arcs.append(reduce(DataFrame.union, parts))
+        left = lambda name: F.greatest(1 - F.sum(name), F.lit(1e-9))
+        weights.append(stored(arcs[-1].groupBy("head").agg(F.log10(left("p") / left("lower")).alias("weight")), "failure-weights"))
+    return arcs, weights, total, scale
+
+
+def gram_values(arcs: list[DataFrame], weights: list[DataFrame], scale: float, chosen: Column) -> DataFrame:
+    """``key``, the ``value`` that an n-gram adds to a text's score, and what it adds to that of
+    single words alone, ``base``, both beyond what unknown words give."""
+    found = []
+    for k, table in enumerate(arcs):
+        table = table.where(chosen)
+        value = F.log10(F.col("p") / (F.col("lower") if k else ADDED / scale))
+        if k:
+            table = table.join(weights[k - 1].withColumnRenamed("weight", "passed"), "head")
+            value = value - F.col("passed")
+        if k < len(weights):
+            table = table.join(weights[k].select(F.col("head").alias("key"), "weight"), "key", "left")
+            value = value + F.coalesce("weight", F.lit(0.0))
+        found.append(table.select("key", value.alias("value"), (F.lit(0.0) if k else F.log10(F.col("p") * scale / ADDED)).alias("base")))
+    return reduce(DataFrame.union, found)
+
+
+SUMS = ["value", "base", "known"]
+
+
+def _text_sums(texts: DataFrame, values: DataFrame, frequent: tuple[np.ndarray, ...], order: int, buckets: int, share: int) -> DataFrame:
+    """Sums of the values of each text's n-grams, over the buckets of one share."""
+    known_keys, known_values, known_base = frequent
+    fields = ["place", *SUMS, "id", "twin", "n_tokens"]
+    kinds = {"place": np.uint32, "id": np.int64, "twin": np.int64, "n_tokens": np.int64} | dict.fromkeys(SUMS, np.float64)
+    blobs = ", ".join(f"{k} binary" for k in fields)
+
+    def found_in(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
+        return at, table[at] == keys if len(table) else np.zeros(len(keys), bool)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts_ = batch.column(0).to_pylist()
-            for at in range(0, len(texts_), 500):
-                keys_of(held, texts_[at:at + 500])
-                if len(held) > most:
-                    yield rows()
-                    held.clear()
-        yield rows()
-
-    return texts.mapInArrow(count, f"key {kind}, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _count_words(held: Counter, texts: list[str | None]) -> None:
-    for text in texts:
-        held.update(tokens(text))
-
-
-def _count_grams(index: dict[bytes, int], kept: list[np.ndarray]):
-    """Count the n-grams one word longer than those in ``kept``, by the code of what
-    they start with and the number of their last word."""
-    def count(held: Counter, texts: list[str | None]) -> None:
-        ids = np.array([k for t in texts for k in (0, *(index.get(w, -1) for w in tokens(t)), 0, -1)], np.int64)
-        codes = ids
-        for known in kept:
-            codes = np.where((codes[:-1] >= 0) & (ids[len(ids) - len(codes) + 1:] >= 0), codes[:-1] << BITS | ids[len(ids) - len(codes) + 1:], -1)
-            place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-            codes = np.where(known[place] == codes, place, -1) if len(known) else np.full(len(codes), -1)
-        last = ids[len(ids) - len(codes) + 1:]
-        found, n = np.unique((codes[:-1] << BITS | last)[(codes[:-1] >= 0) & (last >= 0)], return_counts=True)
-        held.update(dict(zip(found.tolist(), n.tolist())))
-    return count
-
-
-def train(texts: DataFrame, order: int = 3) -> tuple[Automaton, DataFrame, int, int]:
-    """The automaton of a table's column ``text``, all word counts (``key``, ``n``), and the
-    numbers of tokens and of distinct ones."""
-    counts = stored(_counted(texts.select("text"), _count_words, "string"), "word-counts")
-    ends = texts.count()
-    words, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    total, distinct = (words or 0) + ends, distinct + (ends > 0)
-    top = counts.where(F.col("n") >= max(total * KNOWN, 2)).orderBy(F.desc("n"), "key").collect()
-    names, numbers = [b"", *(r.key.encode() for r in top)], [ends, *(r.n for r in top)]
-    frequent = {w: k for k, w in enumerate(names) if k and numbers[k] >= total * HISTORY}
-    kept, grams, before = [], {}, [(k,) for k in range(len(names))]
-    for _ in range(2, order + 1):
-        rows = _counted(texts.select("text"), _count_grams(frequent, kept), "bigint").where(F.col("n") >= max(total * ARC, 2)).collect()
-        rows = sorted((r.key, r.n) for r in rows)
-        kept.append(np.array([k for k, _ in rows], np.int64))
-        before = [(*before[k >> BITS], k & ((1 << BITS) - 1)) for k, _ in rows]
-        grams |= {g: n for g, (_, n) in zip(before, rows)}
-    return build_automaton(names, numbers, grams, total + ADDED * (distinct + 1)), counts, total, distinct
+            ids, twins = batch.column("id").to_numpy(), batch.column("twin").to_numpy()
+            for a, z, grams in text_grams(batch.column("text"), range(1, order + 1)):
+                row, key = np.concatenate([g[0] for g in grams]), np.concatenate([g[1] for g in grams])
+                bucket = _bucket(key, buckets)
+                own = bucket % np.uint64(SCORE_PASSES) == share
+                row, key, bucket = row[own], key[own], bucket[own]
+                at, there = found_in(key, known_keys)
+                sums = [np.bincount(row[there], x[at[there]], z - a) for x in (known_values, known_base, known_base > 0)] if len(known_keys) else [np.zeros(z - a)] * 3
+                asked = _dealt(bucket[~there], {"keys": key[~there], "place": row[~there].astype(np.uint32)})
+                whole = [np.arange(z - a, dtype=np.uint32), *(s.astype(np.float64) for s in sums), ids[a:z], twins[a:z], np.bincount(grams[0][0], minlength=z - a).astype(np.int64)]
+                n, rest = len(asked["bucket"]), dict(zip(fields, whole))
+                columns = {"bucket": pa.array([*asked["bucket"], chunk % buckets], pa.int64()), "chunk": pa.array([chunk] * (n + 1), pa.int64()),
+                           "keys": pa.array([*asked["keys"], None], pa.binary())}
+                columns |= {k: pa.array([*(asked["place"] if k == "place" else [None] * n), rest[k].tobytes()], pa.binary()) for k in fields}
+                yield pa.RecordBatch.from_pydict(columns)
+                chunk += 1
+
+    def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
+        keys = table["key"].to_numpy().view(np.uint64)
+        by = np.argsort(keys)
+        keys, value, base = keys[by], table["value"].to_numpy()[by], table["base"].to_numpy()[by]
+        rows: dict[str, list] = {k: [] for k in ["chunk", *fields]}
+        for r in asked.drop_columns("bucket").to_pylist():
+            if r["keys"] is not None:
+                at, there = found_in(np.frombuffer(r["keys"], np.uint64), keys)
+                if not there.any():
+                    continue
+                at, place = at[there], np.frombuffer(r["place"], np.uint32)[there]
+                order_ = np.argsort(place, kind="stable")
+                at, place = at[order_], place[order_]
+                new = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+                r |= {"place": place[new].tobytes()} | {k: np.add.reduceat(x[at], new).astype(np.float64).tobytes() for k, x in zip(SUMS, (value, base, (base > 0).astype(np.float64)))}
+            for k, column in rows.items():
+                column.append(r[k])
+        return pa.table({k: pa.array(x, pa.int64() if k == "chunk" else pa.binary()) for k, x in rows.items()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [{k: np.frombuffer(r[k], kind) for k, kind in kinds.items() if r[k] is not None} for batch in batches for r in batch.to_pylist()]
+        texts_ = next(p for p in parts if "id" in p)
+        place = np.concatenate([p["place"] for p in parts])
+        sums = [np.bincount(place, np.concatenate([p[k] for p in parts]), len(texts_["id"])) for k in SUMS]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (texts_["id"], texts_["twin"], texts_["n_tokens"], *sums)], ["id", "twin", "n_tokens", *SUMS])
+
+    asked = texts.mapInArrow(ask, f"bucket bigint, chunk bigint, keys binary, {blobs}")
+    table = values.withColumn("bucket", F.shiftrightunsigned("key", 20) % buckets)
+    answers = asked.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(answer, f"chunk bigint, {blobs}")
+    return answers.groupBy("chunk").applyInArrow(add, "id bigint, twin bigint, n_tokens bigint, value double, base double, known double")
 
 
 def score_texts(docs: DataFrame, training: Column, order: int = 3, text: str = "text", into: str = "model") -> DataFrame:
@@ -176,28 +235,23 @@ def score_texts(docs: DataFrame, training: Column, order: int = 3, text: str = "
 
     The model learns from the rows where ``training`` is true.
     """
-    automaton, counts, total, distinct = train(docs.where(training).select(F.col(text).alias("text")), order)
-
-    @F.arrow_udf("struct<n_tokens:bigint,score:double,base:double,other:array<string>>")
-    def traverse(column: pa.Array) -> pa.Array:
-        index = {w: k for k, w in enumerate(automaton.words) if k}
-        n, scores, bases, others = [], [], [], []
-        for text_ in column.to_pylist():
-            words = tokens(text_)
-            score, base, other = automaton.score(words, index)
-            n.append(len(words) + 1)
-            scores.append(score)
-            bases.append(base)
-            others.append(other)
-        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(scores, pa.float64()), pa.array(bases, pa.float64()),
-                                           pa.array(others, pa.list_(pa.string()))], ["n_tokens", "score", "base", "other"])
-
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", traverse(F.col(text))).drop(text), "text-scores")
-    n, scale = F.coalesce("n", F.lit(0)), float(total + ADDED * (distinct + 1))
-    rest = (rows.select("_row", F.explode("_part.other").alias("key")).join(counts, "key", "left").groupBy("_row")
-            .agg(F.sum(F.log10((n + ADDED) / scale)).alias("_rest"), F.sum((n == 0).cast("bigint")).alias("_unknown")))
-    rest_, unknown = F.coalesce("_rest", F.lit(0.0)), F.coalesce("_unknown", F.lit(0))
-    return (rows.join(rest, "_row", "left").withColumn(into, F.struct(
-        F.col("_part.n_tokens").alias("n_tokens"), (F.col("_part.n_tokens") - unknown - (0 if total else 1)).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), (F.col("_part.base") + rest_).alias("base_score"),
-        (F.col("_part.score") + rest_).alias("score"))).drop("_row", "_part", "_rest", "_unknown"))
+    small_batches(docs.sparkSession, 2000)
+    buckets = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BUCKET_BYTES
+    arcs, weights, total, scale = train(docs.where(training).select(F.col(text).alias("text")), buckets, order)
+    top = gram_values(arcs, weights, scale, F.col("n") >= max(total * FREQUENT, LEAST)).toPandas()
+    keys = top["key"].to_numpy(np.int64).view(np.uint64)
+    by = np.argsort(keys)
+    frequent = keys[by], top["value"].to_numpy(np.float64)[by], top["base"].to_numpy(np.float64)[by]
+    # Rows with equal texts have equal scores, so a text's hashes stand for its rows.
+    marks = [F.xxhash64(F.col(text)).alias("id"), F.xxhash64(F.lit(1), F.col(text)).alias("twin")]
+    texts, rare = docs.select(*marks, F.col(text).alias("text")), F.col("n") < max(total * FREQUENT, LEAST)
+    share = F.shiftrightunsigned("key", 20) % buckets % SCORE_PASSES
+    sums = reduce(DataFrame.union, [stored(_text_sums(texts, gram_values(arcs, weights, scale, rare & (share == k)), frequent, order, buckets, k), "text-sums")
+                                    for k in range(SCORE_PASSES)])
+    # Each copy of a text has a row from every pass.
+    whole = lambda name: F.avg(name) * SCORE_PASSES
+    sums = sums.groupBy("id", "twin").agg(F.max("n_tokens").alias("_n"), *(whole(k).alias(f"_{k}") for k in SUMS)).withColumnsRenamed({"id": "_id", "twin": "_twin"})
+    unknown = F.col("_n") * float(np.log10(ADDED / scale))
+    return (docs.withColumns({"_id": marks[0], "_twin": marks[1]}).drop(text).join(sums, ["_id", "_twin"], "left").withColumn(into, F.struct(
+        F.col("_n").alias("n_tokens"), F.round("_known").cast("bigint").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
+        (unknown + F.col("_base")).alias("base_score"), (unknown + F.col("_value")).alias("score"))).drop("_id", "_twin", *(f"_{k}" for k in ["n", *SUMS])))

@@ -128,7 +128,7 @@ def test_frames_keep_outliers():
 
 
 def test_language_model(docs, none, rows):
-    from candela.llm.language_model import build_automaton, score_texts
+    from candela.llm.language_model import score_texts
     count = Counter(w for i, t, _ in rows if i is not None and i % 2 for w in [*split(t), None])
     total, scale = sum(count.values()), sum(count.values()) + 0.1 * (len(count) + 1)
     got = score_texts(docs, F.coalesce(F.col("doc_id") % 2 == 1, F.lit(False))).select("doc_id", "model.*").collect()
@@ -139,17 +139,45 @@ def test_language_model(docs, none, rows):
         assert math.isclose(r.base_score, sum(math.log10((count[w] + 0.1) / scale) for w in words), rel_tol=1e-9)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(count[w] > 0 for w in words), total)
     assert score_texts(none, F.lit(True)).count() == 0
+
+
+def backoff_model(texts):
+    """Log10 probability of a word after a history, with every n-gram that stands twice or more."""
+    runs = [[None, *split(t), None] for t in texts]
+    count = Counter(tuple(r[k:k + n]) for r in runs for n in (2, 3) for k in range(len(r) - n + 1))
+    single, after = Counter(w for r in runs for w in r[1:]), {}
+    scale = sum(single.values()) + 0.1 * (len(single) + 1)
+    for gram, n in count.items():
+        if n > 1:
+            after.setdefault(gram[:-1], {})[gram[-1]] = (n - 0.5) / (count[gram[:-1]] if len(gram) > 2 else single[gram[0]])
+
+    def chance(history, word):
+        if not history:
+            return (single[word] + 0.1) / scale
+        own = after.get(history, {})
+        if word in own:
+            return own[word]
+        left = max(1 - sum(own.values()), 1e-9) / max(1 - sum(chance(history[1:], w) for w in own), 1e-9) if own else 1
+        return left * chance(history[1:], word)
+    return chance, single, after
+
+
+def test_language_model_keeps_rare_n_grams(spark, monkeypatch):
+    """Each pair of rare words stands twice among very many tokens, and still counts as a pair."""
+    from candela.llm import language_model as module
+    monkeypatch.setattr(module, "BUCKET_BYTES", 1 << 17)
+    rare = [f"left{k} right{k} end{k}" for k in range(50)]
+    texts = [*rare, *rare, *(sentence(k, 6000) for k in range(100)), "left1 right1 end2", "right3 left3", rare[0]]
+    table = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id bigint, text string").repartition(3)
+    chance, single, after = backoff_model(texts[:-3])
+    got = {r.doc_id: r.score for r in module.score_texts(table, F.col("doc_id") < len(texts) - 3).select("doc_id", "model.score").collect()}
+    for k in [0, 7, 60, 100, *range(len(texts) - 3, len(texts))]:
+        run = [None, *split(texts[k]), None]
+        want = sum(math.log10(chance(tuple(run[max(0, i - 2):i]), run[i])) for i in range(1, len(run)))
+        assert math.isclose(got[k], want, rel_tol=1e-9), k
     # Every state's probabilities sum to what the root's single words do.
-    model = build_automaton([b"", b"a", b"b"], [4, 10, 6], {(1, 2): 5, (0, 1): 3, (1, 2, 1): 2}, 20 + 0.1 * 4)
-    for state in range(len(model.fail)):
-        model.start = state
-        chances = []
-        for word in range(3):
-            at, log = state, 0.0
-            while at and not (arc := model.arcs.get(at << 20 | word)):
-                log, at = log + model.weight[at], model.fail[at]
-            chances.append(10 ** (log + (model.arcs[at << 20 | word][0] if at else model.single[word])))
-        assert abs(sum(chances) - 1) < 0.02
+    for history in [(None,), ("left1".encode(),), (b"left1", b"right1"), *list(after)[:20]]:
+        assert abs(sum(chance(history, w) for w in single) - 1) < 0.02
 
 
 def test_mix_meets_targets(spark, docs, none, rows):
