@@ -113,8 +113,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents whose three-word shingles are at least 90 percent alike."""
-    return near_duplicates(_read(spark, folder, "documents", "doc_id", "text"), 3, 90)
+    """Groups of documents whose three-word shingles are at least 90 percent alike, and each one's links."""
+    return near_duplicates(_read(spark, folder, "documents", "doc_id", "text"), 3, 90, count_links=True)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

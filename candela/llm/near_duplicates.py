@@ -9,6 +9,8 @@ alike.  Documents that alike share one of their rarest n-grams (their prefix), s
 3. Around each centre, members join a family unless small histograms of their sets rule
    out that they are alike.  Two documents that link are always in one family.
 4. Each family is expanded to its members' whole sets, and those that are alike link.
+   Components need only as many links as hold them together; to count each document's
+   links, every two members are compared, in one place.
 
 A star or family with many members is dealt out as pairs of blocks.  Words are runs of other
 than ASCII white space, with A-Z lower-cased.  With fewer words than an n-gram has,
@@ -69,6 +71,10 @@ def common_counters(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
     return found.counter.to_numpy(), (found.n - mean).to_numpy().astype(np.int64)
 
 
+def _fingerprint(own: np.ndarray) -> tuple[int, int, int]:
+    return len(own), int(own.sum().astype(np.int64)), int(mix(own).sum().astype(np.int64))
+
+
 def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """For each text its set's size, a fingerprint of the set, its prefix and its histogram."""
     counters, excess = common_counters(texts, size)
@@ -85,7 +91,7 @@ def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 rare = own[np.argsort(kinds, kind="stable")] if kinds.any() else own
                 prefix = rare[:n - -(-n * percent // 100) + 1] if n else rare
                 bins = np.minimum(np.bincount((own & np.uint64(width - 1)).astype(np.int64), minlength=width), 65535)
-                rows.append((n, int(own.sum().astype(np.int64)), int(mix(own).sum().astype(np.int64)), prefix.astype(np.int64), bins.astype("<u2").tobytes()))
+                rows.append((*_fingerprint(own), prefix.astype(np.int64), bins.astype("<u2").tobytes()))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *(pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds))],
                                              ["doc", "n", "print1", "print2", "prefix", "bins"])
@@ -136,8 +142,8 @@ def _maybe_linked(sizes: np.ndarray, bins: np.ndarray, percent: int) -> np.ndarr
     return _joined(len(sizes), lambda x: np.abs(bins - bins[x]).sum(axis=1) * (100 + percent) <= (sizes + sizes[x]) * (100 - percent))
 
 
-def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Join members whose sets are alike."""
+def _alike(sets: list[np.ndarray], percent: int):
+    """A function that tells for one member which sets are like its own."""
     sizes = np.array([len(s) for s in sets])
     _, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
@@ -150,7 +156,14 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         mark[own] = 0
         return 100 * shared >= percent * (sizes + sizes[x] - shared)
 
-    return _joined(len(sets), linked)
+    return linked
+
+
+def _link_counts(linked: np.ndarray, copies: np.ndarray, own: np.ndarray, across: bool) -> np.ndarray:
+    """For each member the number of documents in others that it links with.  Two members
+    of one block meet in several places, and count only in that block's own."""
+    counted = linked & (own[:, None] != own) if across else linked & ~np.eye(len(own), dtype=bool)
+    return counted @ copies
 
 
 def _links(ids: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
@@ -163,15 +176,22 @@ def _blocks(stars: DataFrame) -> DataFrame:
     counts = stars.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc"), "blocks").cast("int")
     return (stars.join(counts, "centre").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("one", F.least("own", "other")).withColumn("two", F.greatest("own", "other")).drop("own", "other", "blocks"))
+            .withColumn("one", F.least("own", "other")).withColumn("two", F.greatest("own", "other")).drop("other", "blocks"))
+
 
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text",
+                    count_links: bool = False) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach, for every row.
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach, for every row."""
+    With ``count_links`` also ``n_links``, the number of other documents that the row's text links
+    with.  An id with several different texts counts once for each.
+    """
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
     profiles = stored(_profiles(texts, size, percent), "set-profiles")
     print_ = ["n", "print1", "print2"]
-    classes = profiles.where("n > 0 and doc is not null").groupBy(*print_).agg(F.min("doc").alias("first"))
+    extra = [*print_, "copies"] if count_links else []
+    classes = profiles.where("n > 0 and doc is not null").groupBy(*print_).agg(
+        F.min("doc").alias("first"), *([F.count_distinct("doc").alias("copies")] if count_links else []))
     members = stored(profiles.join(classes, print_).where("doc = first").dropDuplicates(["doc", *print_])
                      .select("doc", "n", "prefix", "bins", F.xxhash64("prefix").alias("start")), "set-members")
     groups = members.groupBy("n", "start").agg(F.min("doc").alias("group"), F.count("*").alias("size"))
@@ -189,23 +209,53 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("places"), sets], ["doc", "places", "members"])
+            sets = list(shingle_sets(batch.column("text"), size))
+            columns = [batch.column("doc"), batch.column("places"), pa.array([s.tobytes() for s in sets], pa.binary())]
+            if count_links:
+                prints = [_fingerprint(s) for s in sets]
+                # A text that stands for others with its set has their number, and any other none.
+                copies = [next((c["copies"] for c in own if (c["n"], c["print1"], c["print2"]) == p), 0) for p, own in zip(prints, batch.column("stands_for").to_pylist())]
+                columns += [*(pa.array([p[k] for p in prints], pa.int64()) for k in range(3)), pa.array(copies, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "places", "members", *extra])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for star in _stars(batches):
             sets = [np.frombuffer(m, np.uint64) for m in star["members"].to_pylist()]
             full = np.flatnonzero([len(m) > 0 for m in sets])
-            if len(full) > 1:
-                yield _links(star["doc"].to_numpy()[full], _linked([sets[k] for k in full], percent))
+            if len(full) < 2:
+                continue
+            linked = _alike([sets[k] for k in full], percent)
+            if not count_links:
+                yield _links(star["doc"].to_numpy()[full], _joined(len(full), linked))
+                continue
+            table = np.array([linked(k) for k in range(len(full))])
+            pairs = _links(star["doc"].to_numpy()[full], _joined(len(full), table.__getitem__))
+            prints, copies = np.column_stack([star[k].to_numpy()[full] for k in print_]), star["copies"].to_numpy()[full]
+            chosen = np.flatnonzero(copies)
+            chosen = chosen[np.unique(prints[chosen], axis=0, return_index=True)[1]]
+            across = star["one"][0].as_py() != star["two"][0].as_py()
+            n = _link_counts(table[np.ix_(chosen, chosen)], copies[chosen], star["own"].to_numpy()[full][chosen], across)
+            chosen, n = chosen[n > 0], n[n > 0]
+            none = lambda k: pa.nulls(k, pa.int64())
+            yield pa.RecordBatch.from_arrays([*pairs.columns, *[none(len(pairs))] * 4], ["a", "b", *print_, "links"])
+            yield pa.RecordBatch.from_arrays([none(len(n)), none(len(n)), *(pa.array(prints[chosen, k]) for k in range(3)), pa.array(n)], ["a", "b", *print_, "links"])
 
     by_star = lambda df: df.repartition("centre", "one", "two").sortWithinPartitions("centre", "one", "two")
     families = connected_components(by_star(_blocks(stars)).mapInArrow(narrow, "a bigint, b bigint"))
     families = families.select(F.col("root").alias("centre"), F.col("id").alias("doc")).union(families.select("root", "root").distinct())
-    near = stored(_blocks(families).groupBy("doc").agg(F.collect_set(F.struct("centre", "one", "two")).alias("places")), "near-members")
-    sets = (texts.join(near, "doc").mapInArrow(expand, "doc bigint, places array<struct<centre:bigint,one:int,two:int>>, members binary")
-            .select("doc", "members", F.explode("places").alias("place")).select("doc", "members", "place.*"))
-    roots = connected_components(by_star(sets).mapInArrow(link, "a bigint, b bigint"))
+    near = stored(_blocks(families).groupBy("doc").agg(F.collect_set(F.struct("centre", "one", "two", "own")).alias("places")), "near-members")
+    if count_links:
+        near = near.join(classes.groupBy(F.col("first").alias("doc")).agg(F.collect_list(F.struct(*print_, "copies")).alias("stands_for")), "doc")
+    kinds = "".join(f", {k} bigint" for k in extra)
+    sets = (texts.join(near, "doc").mapInArrow(expand, f"doc bigint, places array<struct<centre:bigint,one:int,two:int,own:int>>, members binary{kinds}")
+            .select("doc", "members", *extra, F.explode("places").alias("place")).select("doc", "members", *extra, "place.*"))
+    links = by_star(sets).mapInArrow(link, "a bigint, b bigint" + (", n bigint, print1 bigint, print2 bigint, links bigint" if count_links else ""))
+    if count_links:
+        links = stored(links, "counted-links")
+        counts = links.where("links is not null").groupBy(*print_).agg(F.sum("links").alias("links"))
+        classes = classes.join(counts, print_, "left")
+    roots = connected_components(links.where("a is not null").select("a", "b") if count_links else links)
     rows = profiles.select("doc", *print_).join(classes, print_, "left").join(roots, F.col("first") == F.col("id"), "left")
+    n_links = F.when(F.col("doc").isNotNull(), F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0))).alias("n_links") if count_links else None
     return rows.select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"),
-                       F.when(F.col("doc").isNotNull(), F.coalesce("root", "first", "doc")).alias("component_id"))
+                       F.when(F.col("doc").isNotNull(), F.coalesce("root", "first", "doc")).alias("component_id"), *([n_links] if count_links else []))

@@ -73,6 +73,22 @@ def test_large_families_meet_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_every_link_counts_once(spark, monkeypatch):
+    """Copies, a repeated row and an id with two texts, in families of several blocks."""
+    from candela.llm import near_duplicates as module
+    monkeypatch.setattr(module, "BLOCK", 4)
+    words = sentence(9, 200).split()
+    texts = [" ".join([*words[:5 * k], f"changed{k}", *words[5 * k + 1:]]) for k in range(30)]
+    alike = [sentence(10, 100), sentence(10, 100) + " end", sentence(10, 100) + " stop"]
+    rows = list(enumerate([*texts, *texts[:3], *alike, sentence(11, 50), None, ""]))
+    rows += [rows[4], (5, sentence(12, 80)), (90, sentence(12, 80) + " end"), (None, texts[0])]
+    sets = {r: {tuple(w[k:k + 3]) for k in range(len(w) - 2)} for r in set(rows) if (w := split(r[1])) is not None}
+    linked = lambda a, b: a != b and sets[a] and b[0] is not None and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])
+    want = [(i, len(sets[i, t]), None if i is None else sum(bool(linked((i, t), b)) for b in sets)) for i, t in rows]
+    got = module.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 90, count_links=True).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.n_links) for r in got), key=str) == sorted(want, key=str)
+
+
 def test_repeated_passages(docs, none, rows):
     from candela.llm.repeats import remove_repeats
     seen, want = set(), {}
