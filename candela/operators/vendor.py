@@ -167,6 +167,11 @@ def load_report(requested: DataFrame, offered: DataFrame, inserted: DataFrame) -
                     F.when(F.col("ticker").isNotNull(), F.when(F.col("offered") == 0, "empty").otherwise("ok")).alias("status")))
 
 
+def last_quoted(vendor: DataFrame, feed: str) -> str:
+    """The last day that a feed has quotes for; today if it has none."""
+    return str(vendor.filter(F.col("feed") == feed).agg(F.max(F.col("date").cast("date"))).first()[0] or dt.date.today())
+
+
 def watchlist_tickers(directory: DataFrame) -> DataFrame:
     """The vendor tickers of the symbols on the watchlist."""
     return listed_tickers(directory.filter(F.col("on_watchlist"))).select("ticker").distinct()

@@ -26,7 +26,7 @@ from candela.operators import signals as S
 from candela.operators import vendor as V
 from candela.operators.bars import clean_polls, first_bar_versions
 from candela.plans import queries as Qy
-from candela.plans.layers import MarketLayers
+from candela.plans.layers import DATA_END, MarketLayers
 from candela.session import checkpoint_root, materialize
 from candela.sources.raw import read_table
 from candela.sources.tables import VersionedTable, append_absent, append_new
@@ -49,10 +49,12 @@ def load_history(spark: SparkSession, lines: DataFrame, warehouse: str) -> dict[
 
 
 def backfill_history(spark: SparkSession, vendor: DataFrame, directory: DataFrame,
-                     warehouse: str) -> dict[str, int]:
-    """Insert vendor backfill rows for history keys the stored table lacks."""
+                     warehouse: str, end: str | None = None) -> dict[str, int]:
+    """Insert vendor backfill rows for history keys the stored table lacks, up to
+    ``end`` or else to the last day quoted."""
     history = spark.read.parquet(f"{warehouse}/history")
-    candidates = V.backfill_candidates(vendor, directory, H.history_symbols(history))
+    candidates = V.backfill_candidates(vendor, directory, H.history_symbols(history),
+                                       end=end or V.last_quoted(vendor, "backfill"))
     rows = V.backfill_rows(candidates, history).withColumn(
         "id", F.xxhash64("symbol", "trade_date")).withColumn(
         "ingested_at", F.current_timestamp().cast("timestamp_ntz"))
@@ -61,8 +63,9 @@ def backfill_history(spark: SparkSession, vendor: DataFrame, directory: DataFram
 
 
 def load_watchlist(spark: SparkSession, vendor: DataFrame, directory: DataFrame,
-                   warehouse: str) -> dict[str, int]:
-    rows = V.watchlist_history(vendor, directory)
+                   warehouse: str, as_of: str | None = None) -> dict[str, int]:
+    """Insert the watchlist's bars of the ten years up to ``as_of``, or else to the last day quoted."""
+    rows = V.watchlist_history(vendor, directory, as_of or V.last_quoted(vendor, "watchlist"))
     return {"watchlist_inserted": append_absent(rows, f"{warehouse}/watchlist", ["ticker", "date"],
                                                 prune_on="date")}
 
@@ -137,8 +140,8 @@ def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
             "news_archive")}
     counts: dict[str, int] = {}
     counts.update(load_history(spark, raw["equity_history"], warehouse))
-    counts.update(backfill_history(spark, raw["vendor_daily"], raw["symbol_directory"], warehouse))
-    counts.update(load_watchlist(spark, raw["vendor_daily"], raw["symbol_directory"], warehouse))
+    counts.update(backfill_history(spark, raw["vendor_daily"], raw["symbol_directory"], warehouse, DATA_END))
+    counts.update(load_watchlist(spark, raw["vendor_daily"], raw["symbol_directory"], warehouse, DATA_END))
     counts.update(load_bars(spark, raw["bar_polls"], warehouse))
     counts.update(load_news(spark, raw["news_payloads"], raw["news_archive"], warehouse))
     stored = {"history": spark.read.parquet(f"{warehouse}/history"),
@@ -258,23 +261,24 @@ def load_watchlist_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{run}/watchlist")
 
 
-def append_watchlist(vendor: DataFrame, directory: DataFrame, warehouse: str) -> DataFrame:
+def append_watchlist(vendor: DataFrame, directory: DataFrame, warehouse: str, as_of: str | None = None) -> DataFrame:
     """Append watchlist quotes to the stored watchlist table, in that table's own types;
-    per ticker what was offered, inserted and skipped."""
-    spark = vendor.sparkSession
+    per ticker what was offered, inserted and skipped.  Quotes count for the ten years up
+    to ``as_of``, or else to the last day quoted."""
+    spark, as_of = vendor.sparkSession, as_of or V.last_quoted(vendor, "watchlist")
     table = spark.read.parquet(f"{warehouse}/watchlist").schema
-    rows = (V.watchlist_history(vendor, directory).withColumn("id", F.xxhash64("ticker", "date"))
+    rows = (V.watchlist_history(vendor, directory, as_of).withColumn("id", F.xxhash64("ticker", "date"))
             .withColumn("ingested_at", F.current_timestamp()))
     inserted = append_new(rows.select(*[F.col(f.name).cast(f.dataType) for f in table]),
                           f"{warehouse}/watchlist", ["ticker", "date"], prune_on="date")
-    return V.load_report(V.watchlist_tickers(directory), V.watchlist_quotes(vendor, directory), inserted)
+    return V.load_report(V.watchlist_tickers(directory), V.watchlist_quotes(vendor, directory, as_of), inserted)
 
 
 def watchlist_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load the watchlist's quotes into a copy of its stored table; the load's report."""
     run = run_folder(spark, "watchlist-report")
     read_table(spark, folder, "watchlist_stored").write.parquet(f"{run}/watchlist")
-    return append_watchlist(read_table(spark, folder, "vendor_daily"), read_table(spark, folder, "symbol_directory"), run)
+    return append_watchlist(read_table(spark, folder, "vendor_daily"), read_table(spark, folder, "symbol_directory"), run, DATA_END)
 
 
 def append_bars(polls: DataFrame, requested: DataFrame, warehouse: str) -> DataFrame:

@@ -58,6 +58,19 @@ def test_watchlist_load_report_counts_quotes_and_a_rerun_inserts_nothing(spark,
     assert stored.count() == held.count() + new and held.exceptAll(stored).isEmpty()
 
 
+def test_loads_take_quotes_of_later_days(spark, sf001, scratch):
+    """The vendor's quotes, moved on by 60 days for the test, load up to their last day."""
+    vendor, directory, held = (read_table(spark, sf001, t) for t in ("vendor_daily", "symbol_directory", "watchlist_stored"))
+    later = vendor.withColumn("date", F.date_add("date", 60).cast(vendor.schema["date"].dataType))
+    jobs.load_history(spark, read_table(spark, sf001, "equity_history"), scratch)
+    jobs.backfill_history(spark, later, directory, scratch)
+    jobs.load_watchlist(spark, later, directory, scratch)
+    held.write.parquet(f"{scratch}/report/watchlist")
+    jobs.append_watchlist(later, directory, f"{scratch}/report")
+    for table, day in (("history", "trade_date"), ("watchlist", "date"), ("report/watchlist", "date")):
+        assert spark.read.parquet(f"{scratch}/{table}").where(F.col(day) > "2024-01-31").count() > 0, table
+
+
 def test_bar_load_report_counts_repeats_once_and_lists_silent_tickers(spark, scratch):
     noon, one = dt.datetime(2024, 1, 30, 6, 30), dt.datetime(2024, 1, 30, 6, 35)
     row = lambda poll, ticker, at, close: (poll, ticker, at, 1.0, 1.0, 1.0, close, 5, one)
