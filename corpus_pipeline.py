@@ -27,11 +27,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and those without an id."""
+    """Keep the first document of each group of near duplicates, and those without an id.
+
+    Different texts under one id are different documents; repeats of an id with its text are one.
+    """
     small_batches(spark)
-    first = near_duplicates(docs, 5, 80).where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .union(docs.where("doc_id is null")).select(docs.columns))
+    marked = docs.where("doc_id is not null").withColumn("_mark", F.xxhash64("doc_id", F.col("text").isNull(), "text"))
+    groups = near_duplicates(marked, 5, 80, doc_id="_mark").select(F.col("doc_id").alias("_mark"), "component_id").distinct()
+    first = (marked.select("doc_id", "_mark").distinct().join(groups, "_mark").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "_mark")).alias("first")).select("first._mark"))
+    return (marked.join(first, "_mark", "left_semi").dropDuplicates(["_mark"]).select(docs.columns)
+            .union(docs.where("doc_id is null")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

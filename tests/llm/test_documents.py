@@ -73,6 +73,15 @@ def test_large_families_meet_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    from corpus_pipeline import keep_one_of_similar
+    one, two, three = sentence(20, 80), sentence(21, 80), sentence(22, 80)
+    rows = [(5, one), (5, two), (5, two), (3, one + " end"), (7, two + " end"), (8, three), (5, None), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = [tuple(r) for r in keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(3, one + " end"), (5, two), (8, three), (5, None), (None, three)], key=str)
+
+
 def test_every_link_counts_once(spark, monkeypatch):
     """Copies, a repeated row and an id with two texts, in families of several blocks."""
     from candela.llm import near_duplicates as module
