@@ -17,6 +17,7 @@ from candela.llm.archives import mark_revisits, read_archives, write_archives
 from candela.llm.bpe_trie import encoded
 from candela.llm.chat import format_conversations, parse_marked_turns, unescape
 from candela.llm.language_model import score_texts
+from candela.llm.manifest import field_digest, folded, proof_digests, with_proofs
 from candela.llm.mixing import mix_sources, repeating_weights, word_count
 from candela.llm.near_duplicates import near_duplicates
 from candela.llm.repeats import remove_repeats
@@ -122,3 +123,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents", "doc_id", "text").withColumn(
         "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False)))
     return score_texts(docs, ~F.col("held_out")).select("doc_id", "held_out", "model.*")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in a manifest of all documents, tried on texts that half of them have altered.
+
+    A document whose id has an even checksum shows its text without line feeds.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars")
+    docs = _read(spark, folder, "documents", *fields, "text")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    shown = F.when(altered, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", field_digest(*fields, "text").alias("leaf"), field_digest(*fields, shown).alias("shown"))
+    found = with_proofs(leaves).withColumn("folded_root", folded(F.col("shown"), F.col("merkle.proof")))
+    return found.select("doc_id", "leaf", "merkle.subroot", "merkle.root", F.sha2(proof_digests(F.col("merkle.proof")), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("merkle.root")).alias("verified"))
