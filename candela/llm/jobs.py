@@ -24,6 +24,7 @@ from candela.llm.repeats import remove_repeats
 from candela.llm.storage import new_folder, shuffles_removed, stored
 from candela.llm.token_files import read_token_files, starts_overall, write_token_files
 from candela.llm.vector_search import top_k
+from candela.llm.overlap import find_overlaps
 from candela.llm.quality import COUNTS, fit_quality_trees, judge_documents
 
 
@@ -138,3 +139,11 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     found = with_proofs(leaves).withColumn("folded_root", folded(F.col("shown"), F.col("merkle.proof")))
     return found.select("doc_id", "leaf", "merkle.subroot", "merkle.root", F.sha2(proof_digests(F.col("merkle.proof")), 256).alias("proof_sha256"),
                         "folded_root", (F.col("folded_root") == F.col("merkle.root")).alias("verified"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands word for word in benchmark items, and in which."""
+    found = find_overlaps(_read(spark, folder, "documents", "doc_id", "text"), _read(spark, folder, "benchmark", "item_id", "text"))
+    return found.select("doc_id", "overlap.n_words", "overlap.n_hit", F.size("overlap.items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"), (F.col("overlap.n_hit") > 0).alias("contaminated"),
+                        "overlap.longest")
