@@ -120,11 +120,11 @@ def _proved(layers: list[DataFrame], above: DataFrame) -> DataFrame:
 def with_proofs(rows: DataFrame, leaf: str = "leaf", group: str = "source", order: str = "doc_id", into: str = "merkle") -> DataFrame:
     """``rows`` with the struct ``into``: ``subroot`` (their group's), ``root`` and ``proof``.
 
-    All columns of ``rows`` travel with their leaves, so select only what is needed.  The
-    proof lists, from the leaf to the root, the digests to the ``left`` and ``right``.
+    All columns of ``rows`` travel with their leaves, so select only what is needed; one named
+    ``into`` is replaced.  The proof lists, from the leaf to the root, the digests to the ``left`` and ``right``.
     """
     leaves = rows.select(F.col(group).alias("tree"), F.col(order).alias("rank"), F.coalesce(F.col(leaf), F.lit("")).alias("digest"),
-                         F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("item"))
+                         F.struct(*[F.col(f"`{c}`") for c in rows.columns if c != into]).alias("item"))
     trees, subroots = _layers(_placed(leaves, "manifest-leaves"))
     groups = subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("rank"), "digest", F.struct("tree").alias("item"))
     top, root = _layers(_placed(groups, "manifest-groups"))
