@@ -44,8 +44,10 @@ def _latin(kind: str) -> str:
     return "".join(re.escape(chr(c)) for c in range(0x250) if unicodedata.category(chr(c))[0] == kind)
 
 
-#: Characters whose case, composition and class all Unicode versions share.
-PLAIN = re.compile("[\t-\r -~\x85\xa0-ɏ]*")
+#: Characters whose case, composition and class all Unicode versions share.  Some capitals
+#: among them have a small letter beyond U+024F, which PIECES doesn't know.
+PLAIN = re.compile("[{}]*".format("".join(
+    re.escape(chr(c)) for c in [*range(9, 14), *range(32, 127), 0x85, *range(0xA0, 0x250)] if max(chr(c).lower()) < "\u0250")))
 PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_latin('L')}]+|[{_latin('N')}]|[^\s{_latin('L')}{_latin('N')}]+")
 
 

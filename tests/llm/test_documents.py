@@ -115,6 +115,17 @@ def test_repeated_passages(docs, none, rows):
         bytes(r.kept).decode()
 
 
+def test_word_bpe_knows_every_latin_letter():
+    from tokenizers import Tokenizer
+    from candela.llm.bpe_trie import TrieBpe
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        source = file.read()
+    trie, library = TrieBpe(source), Tokenizer.from_str(source)
+    for c in map(chr, range(0x250)):
+        text = f"{c}no ba{c} {c}{c}"
+        assert np.frombuffer(trie.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, hex(ord(c))
+
+
 def test_word_bpe_equals_the_library(docs, rows):
     from tokenizers import Tokenizer
     from candela.llm.bpe_trie import encoded
