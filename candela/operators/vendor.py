@@ -54,16 +54,20 @@ def backfill_candidates(vendor: DataFrame, directory: DataFrame,
                         start: str = BACKFILL_START, end: str = DATA_END) -> DataFrame:
     """Backfill quotes conformed to history rows, one per (symbol, trade_date).
 
-    prev_close is the previous date's close within the same (ticker, batch):
-    it is taken before any row is dropped, as the batch came back.  Tickers map
+    prev_close is the previous date's close within the same (ticker, batch), or NULL if
+    that date has none; of several, the lowest quote's counts.  It is taken before any row
+    is dropped, as the batch came back.  Tickers map
     to listed symbols that already have history (all listed symbols when
     ``history_symbols`` is None, for callers that apply that rule themselves);
     others are skipped.  Dates are kept in [start, end], NULL closes dropped,
     and the lowest batch wins a key.
     """
     quotes = clean_quotes(vendor.filter(F.col("feed") == "backfill"))
-    batch = Window.partitionBy("ticker", "batch_no").orderBy("date", "quote_id")
-    quotes = quotes.withColumn("prev_close", F.lag("close").over(batch))
+    day = F.unix_date("date")
+    earlier = (Window.partitionBy("ticker", "batch_no").orderBy(day)
+               .rangeBetween(Window.unboundedPreceding, -1))
+    latest = F.max(F.struct(day, F.col("close").isNotNull(), -F.col("quote_id"), "close")).over(earlier)
+    quotes = quotes.withColumn("prev_close", latest["close"])
     mapping = listed_tickers(directory)
     if history_symbols is not None:
         mapping = mapping.join(history_symbols.select("symbol").distinct(), "symbol", "left_semi")

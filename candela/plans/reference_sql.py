@@ -99,9 +99,11 @@ bq AS (
   SELECT quote_id, batch_no, ticker, date, {_nan("open")} AS open, {_nan("high")} AS high,
          {_nan("low")} AS low, {_nan("close")} AS close, volume
   FROM vendor_daily WHERE feed = 'backfill'),
-bq_prev AS (
-  SELECT *, lag(close) OVER (PARTITION BY ticker, batch_no ORDER BY date, quote_id) AS prev_close
-  FROM bq),
+bq_days AS (
+  SELECT ticker, batch_no, date,
+         lag(arg_min(close, quote_id)) OVER (PARTITION BY ticker, batch_no ORDER BY date) AS prev_close
+  FROM bq GROUP BY ticker, batch_no, date),
+bq_prev AS (SELECT * FROM bq JOIN bq_days USING (ticker, batch_no, date)),
 candidates AS (
   SELECT l.symbol, b.* FROM bq_prev b JOIN listed l USING (ticker)
   WHERE l.symbol IN (SELECT symbol FROM history)

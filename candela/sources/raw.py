@@ -24,6 +24,18 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """The files of a landed table as a stream: the table ``name`` alone, or all files and
+    folders of ``folder`` that match ``name`` as a pattern."""
+    # A stream takes a plain path for a folder; a pattern may name a single file too.
+    pattern = name if set(name) & set("*?[{") else f"[{name[0]}]{name[1:]}.parquet"
+    path = f"{folder.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
+
+
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the combined daily history CSV with every field as text.
 

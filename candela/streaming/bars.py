@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators import bars as B
 from candela.operators import signals as S
+from candela.sources.raw import stream_table
 from candela.sources.tables import VersionedTable, append_absent
 
 BAR_KEY = ["ticker", "bar_time"]
@@ -35,12 +36,8 @@ POLL_INTERVAL = "300 seconds"
 
 def poll_stream(spark: SparkSession, folder: str, name: str = "bar_polls",
                 max_files: int | None = None) -> DataFrame:
-    """Polled bar files under ``folder`` (files or folders named ``name``*) as a stream."""
-    path = f"{folder.rstrip('/')}/{name}*"
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    """The polled bars in ``folder`` as a stream (see ``stream_table``)."""
+    return stream_table(spark, folder, name, max_files)
 
 
 def store_new_bars(batch: DataFrame, bar_table: str) -> DataFrame:

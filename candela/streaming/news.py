@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators import news as N
+from candela.sources.raw import stream_table
 from candela.sources.tables import VersionedTable
 
 POLL_INTERVAL = "300 seconds"
@@ -22,12 +23,8 @@ POLL_INTERVAL = "300 seconds"
 
 def payload_stream(spark: SparkSession, folder: str, name: str = "news_payloads",
                    max_files: int | None = None) -> DataFrame:
-    """Search-response files under ``folder`` (files or folders named ``name``*) as a stream."""
-    path = f"{folder.rstrip('/')}/{name}*"
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    """The search responses in ``folder`` as a stream (see ``stream_table``)."""
+    return stream_table(spark, folder, name, max_files)
 
 
 def apply_responses(stored: DataFrame, responses: DataFrame) -> DataFrame:

@@ -44,16 +44,16 @@ def test_bar_stream_survives_restart_and_replay(spark, tiny, scratch):
     parts = split_by(spark, polls, F.struct("polled_at", "poll_id"), 3, staging, "bar_polls")
     table, ck = f"{scratch}/bars", f"{scratch}/ck"
     os.rename(parts[0], f"{landing}/bar_polls_1.parquet")
-    SB.run_to_end(SB.start_bar_ingest(SB.poll_stream(spark, landing, max_files=1), table, ck,
+    SB.run_to_end(SB.start_bar_ingest(SB.poll_stream(spark, landing, "bar_polls_*.parquet", 1), table, ck,
                                       trigger={"availableNow": True}))
     for i, p in enumerate(parts[1:], start=2):
         os.rename(p, f"{landing}/bar_polls_{i}.parquet")
-    SB.run_to_end(SB.start_bar_ingest(SB.poll_stream(spark, landing, max_files=1), table, ck,
+    SB.run_to_end(SB.start_bar_ingest(SB.poll_stream(spark, landing, "bar_polls_*.parquet", 1), table, ck,
                                       trigger={"availableNow": True}))
     expected = B.first_bar_versions(polls)
     assert same(spark.read.parquet(table), expected)
     # A replay of every file from a fresh checkpoint changes nothing.
-    SB.run_to_end(SB.start_bar_ingest(SB.poll_stream(spark, landing), table, f"{scratch}/ck2",
+    SB.run_to_end(SB.start_bar_ingest(SB.poll_stream(spark, landing, "bar_polls_*.parquet"), table, f"{scratch}/ck2",
                                       trigger={"availableNow": True}))
     assert spark.read.parquet(table).count() == expected.count()
 
@@ -65,7 +65,7 @@ def test_session_and_snapshot_streams_match_batch(spark, tiny, scratch):
     layers = MarketLayers(spark, tiny)
     layers.signals.write.parquet(f"{scratch}/signals")
     signals = spark.read.parquet(f"{scratch}/signals")
-    q = SB.start_snapshot_stream(SB.poll_stream(spark, landing, max_files=1), f"{scratch}/bars",
+    q = SB.start_snapshot_stream(SB.poll_stream(spark, landing, "bar_polls_*.parquet", 1), f"{scratch}/bars",
                                  f"{scratch}/sessions", f"{scratch}/snapshot", signals,
                                  f"{scratch}/ck", trigger={"availableNow": True})
     SB.run_to_end(q)
@@ -101,7 +101,7 @@ def test_news_stream_equals_sequential_loads(spark, sf001, scratch):
     archive = spark.read.parquet(f"{sf001}/news_archive.parquet")
     landing = f"{scratch}/landing"
     split_by(spark, payloads, "response_id", 4, landing, "news_payloads")
-    q = SN.start_news_stream(SN.payload_stream(spark, landing, max_files=1), archive,
+    q = SN.start_news_stream(SN.payload_stream(spark, landing, "news_payloads_*.parquet", 1), archive,
                              f"{scratch}/news", f"{scratch}/ck", trigger={"availableNow": True})
     SB.run_to_end(q)
     got = {r.url: r.asDict() for r in VersionedTable(spark, f"{scratch}/news").read().collect()}
@@ -130,7 +130,7 @@ def test_news_mention_stream_equals_batch_after_restart(spark, sf001, scratch):
 
     def run():
         SB.run_to_end(SN.start_news_mentions_stream(
-            SN.payload_stream(spark, landing, max_files=1), archive, symbols, news, counts, ck,
+            SN.payload_stream(spark, landing, "news_payloads_*.parquet", 1), archive, symbols, news, counts, ck,
             trigger={"availableNow": True}))
 
     for i, p in enumerate(parts[:2], start=1):
@@ -152,3 +152,16 @@ def test_registered_snapshot_stream_ends_at_the_batch_snapshot(spark, tiny):
     expected = queries.live_prediction_snapshot(spark, tiny)
     assert expected.count() > 0
     assert same(expected, got)
+
+
+def test_streams_read_their_own_table_alone(spark, tiny, scratch):
+    from candela.plans import jobs
+    for name in ("bar_polls", "news_payloads", "news_archive"):
+        rows = spark.read.parquet(f"{tiny}/{name}.parquet")
+        rows.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+        rows.limit(9).write.parquet(f"{scratch}/{name}_old")
+        rows.limit(9).write.parquet(f"{scratch}/{name}_old.parquet")
+    assert SB.poll_stream(spark, scratch).isStreaming
+    polls = spark.read.parquet(f"{tiny}/bar_polls.parquet")
+    assert jobs.stream_ingest_bars(spark, scratch).count() == B.first_bar_versions(polls).count()
+    assert same(jobs.stream_ingest_news(spark, scratch).drop("id"), jobs.stream_ingest_news(spark, tiny).drop("id"))
