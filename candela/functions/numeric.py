@@ -8,6 +8,8 @@ the last digit.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -38,6 +40,18 @@ def rounded_decimal(c: Column, precision: int, scale: int, from_double: bool = T
     return F.round(exact, scale).try_cast(DecimalType(precision, scale))
 
 
+def price_refusal(prices: tuple[str, ...], close: str = "close") -> Column:
+    """Why a row of double prices can't be stored with four places and eight digits before
+    them: ``missing_close``, ``out_of_range``, or NULL if it can.  NaN counts as missing."""
+    def fits(c: Column) -> Column:
+        # Only values near the limit need the exact rounding.
+        return c.isNull() | F.isnan(c) | (F.abs(c) < 10 ** 8 - 1) | rounded_decimal(c, 12, 4).isNotNull()
+
+    all_fit = reduce(lambda a, b: a & b, [fits(F.col(c)) for c in prices])
+    return (F.when(F.col(close).isNull() | F.isnan(close), "missing_close")
+            .when(~all_fit, "out_of_range"))
+
+
 def nan_to_null(c: Column) -> Column:
     """NaN becomes NULL; other values are unchanged."""
     return F.when(~F.isnan(c), c)

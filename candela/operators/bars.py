@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.numeric import nan_to_null, rounded, rounded_decimal
+from candela.functions.numeric import nan_to_null, price_refusal, rounded, rounded_decimal
 from candela.functions.timefn import (MARKET_ZONE, clock_seconds, in_market_hours,
                                       local_date, local_wall_time, seconds_of_day)
 
@@ -27,14 +27,20 @@ BAR_SECONDS = 300
 
 
 def clean_polls(polls: DataFrame) -> DataFrame:
-    """Polled rows with NaN prices as NULL and without rows lacking a close."""
-    return (polls.select("poll_id", "ticker", "bar_time", "polled_at", "volume",
-                         *[nan_to_null(F.col(c)).alias(c) for c in BAR_PRICES])
-            .filter(F.col("close").isNotNull()))
+    """Polled rows that the bar table can take, with NaN prices as NULL."""
+    return (polls.filter(price_refusal(BAR_PRICES).isNull()).select("poll_id", "ticker", "bar_time", "polled_at", "volume",
+                         *[nan_to_null(F.col(c)).alias(c) for c in BAR_PRICES]))
+
+
+def refused_bars(polls: DataFrame) -> DataFrame:
+    """Polled rows that the bar table can't take, exact repeats once, with the reason."""
+    return (polls.select(F.col("poll_id").alias("source_id"), "bar_time", price_refusal(BAR_PRICES).alias("reason"))
+            .filter(F.col("reason").isNotNull()).distinct())
 
 
 def first_bar_versions(polls: DataFrame) -> DataFrame:
-    """One stored bar per (ticker, bar_time): the first version by (polled_at, poll_id).
+    """One stored bar per (ticker, bar_time): the first version by (polled_at, poll_id)
+    that the table can take.
 
     An aggregation rather than a ranking window, so repeated polls of a bar
     are combined map-side before the shuffle.

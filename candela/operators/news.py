@@ -51,6 +51,13 @@ def has_url(articles: DataFrame) -> Column:
     return F.col("url").isNotNull() & (F.col("url") != "")
 
 
+def refused_articles(payloads: DataFrame) -> DataFrame:
+    """Article elements without a url, which the article table can't take."""
+    elements = flatten_articles(payloads)
+    return elements.filter(~F.coalesce(has_url(elements), F.lit(False))).select(
+        F.col("response_id").alias("source_id"), "position", F.lit("missing_url").alias("reason"))
+
+
 def first_per_url(articles: DataFrame, last: bool = False) -> DataFrame:
     """Keep one element per url: the first by (response_id, position).
 

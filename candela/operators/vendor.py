@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions.numeric import nan_to_null, rounded_decimal
+from candela.functions.numeric import nan_to_null, price_refusal, rounded_decimal
 
 EXCHANGE_SUFFIX = ".NS"
 BACKFILL_START = "2021-05-01"
@@ -59,8 +59,8 @@ def backfill_candidates(vendor: DataFrame, directory: DataFrame,
     is dropped, as the batch came back.  Tickers map
     to listed symbols that already have history (all listed symbols when
     ``history_symbols`` is None, for callers that apply that rule themselves);
-    others are skipped.  Dates are kept in [start, end], NULL closes dropped,
-    and the lowest batch wins a key.
+    others are skipped.  Dates are kept in [start, end], quotes dropped that
+    have no close or a price that the table can't take, and the lowest batch wins a key.
     """
     quotes = clean_quotes(vendor.filter(F.col("feed") == "backfill"))
     day = F.unix_date("date")
@@ -73,7 +73,7 @@ def backfill_candidates(vendor: DataFrame, directory: DataFrame,
         mapping = mapping.join(history_symbols.select("symbol").distinct(), "symbol", "left_semi")
     kept = (quotes.join(mapping, "ticker")
             .filter(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-            .filter(F.col("close").isNotNull()))
+            .filter(price_refusal(QUOTE_PRICES).isNull()))
     first = Window.partitionBy("symbol", "date").orderBy("batch_no", "quote_id")
     return (kept.withColumn("_rn", F.row_number().over(first)).filter("_rn = 1")
             .select("symbol", "ticker", F.col("date").alias("trade_date"), "batch_no",
@@ -181,15 +181,28 @@ def watchlist_tickers(directory: DataFrame) -> DataFrame:
     return listed_tickers(directory.filter(F.col("on_watchlist"))).select("ticker").distinct()
 
 
-def watchlist_quotes(vendor: DataFrame, directory: DataFrame, as_of: str = DATA_END,
-                     years: int = 10) -> DataFrame:
-    """The quotes with a close that the watchlist's tickers have in the years up to ``as_of``."""
+def judged_watchlist_quotes(vendor: DataFrame, directory: DataFrame, as_of: str = DATA_END,
+                            years: int = 10) -> DataFrame:
+    """All quotes that the watchlist's tickers have in the years up to ``as_of``, with the
+    ``reason`` why the watchlist table can't take one."""
     end = dt.date.fromisoformat(as_of)
     start = (pd.Timestamp(end) - pd.DateOffset(years=years)).date()
     return (clean_quotes(vendor.filter(F.col("feed") == "watchlist"))
             .join(watchlist_tickers(directory), "ticker", "left_semi")
             .filter(F.col("date").between(F.lit(start), F.lit(end)))
-            .filter(F.col("close").isNotNull()))
+            .withColumn("reason", price_refusal(QUOTE_PRICES)))
+
+
+def watchlist_quotes(vendor: DataFrame, directory: DataFrame, as_of: str = DATA_END,
+                     years: int = 10) -> DataFrame:
+    """The watchlist's quotes in the years up to ``as_of`` that its table can take."""
+    return judged_watchlist_quotes(vendor, directory, as_of, years).filter(F.col("reason").isNull()).drop("reason")
+
+
+def refused_quotes(vendor: DataFrame, directory: DataFrame, as_of: str = DATA_END) -> DataFrame:
+    """The watchlist's quotes that its table can't take, with the reason."""
+    return (judged_watchlist_quotes(vendor, directory, as_of).filter(F.col("reason").isNotNull())
+            .select(F.col("quote_id").alias("source_id"), "reason"))
 
 
 def watchlist_history(vendor: DataFrame, directory: DataFrame, as_of: str = DATA_END,

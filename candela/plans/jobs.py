@@ -3,7 +3,8 @@
 A warehouse is a folder of stored tables:
 
     history/          the daily history table (keys symbol, trade_date)
-    history_rejects/  quarantined history lines (key line_no)
+    history_rejects/  quarantined history lines (keys source_file, line_no)
+    rejects/<table>/  bars, watchlist quotes and articles that their table can't take
     watchlist/        ten-year watchlist bars (keys ticker, date)
     bars/             the intraday bar table (keys ticker, bar_time)
     news/v=<n>/       the article table, one folder per version (key url)
@@ -24,27 +25,47 @@ from candela.operators import history as H
 from candela.operators import news as N
 from candela.operators import signals as S
 from candela.operators import vendor as V
-from candela.operators.bars import clean_polls, first_bar_versions
+from candela.operators.bars import clean_polls, first_bar_versions, refused_bars
 from candela.plans import queries as Qy
 from candela.plans.layers import DATA_END, MarketLayers
 from candela.session import checkpoint_root, materialize
 from candela.sources.raw import read_table
-from candela.sources.tables import VersionedTable, append_absent, append_new
+from candela.sources.tables import VersionedTable, append_absent, append_new, read_if_exists
 from candela.streaming import bars as SB
 from candela.streaming import news as SN
 
 HISTORY_KEY = ["symbol", "trade_date"]
 
 
-def load_history(spark: SparkSession, lines: DataFrame, warehouse: str) -> dict[str, int]:
-    """Land parsed history lines: new keys go to the history table and every
-    line that is not stored goes to the rejects beside it."""
+#: What names a refused item of each table, and the columns of all refused items together.
+REJECT_KEYS = {"bars": ["source_id", "bar_time"], "watchlist": ["source_id"], "news": ["source_id", "position"]}
+REJECTS = "target string, source_id bigint, bar_time timestamp, position int, reason string"
+
+
+def quarantine(refused: DataFrame, warehouse: str, table: str) -> int:
+    """Store items that ``table`` can't take beside it, each once; how many are new."""
+    return append_absent(refused, f"{warehouse}/rejects/{table}", REJECT_KEYS[table])
+
+
+def stored_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
+    """All items that loads of bars, watchlist quotes and news have refused."""
+    rejects = spark.createDataFrame([], REJECTS)
+    for table in REJECT_KEYS:
+        refused = read_if_exists(spark, f"{warehouse}/rejects/{table}")
+        if refused is not None:
+            rejects = rejects.unionByName(refused.withColumn("target", F.lit(table)), allowMissingColumns=True)
+    return rejects
+
+
+def load_history(spark: SparkSession, lines: DataFrame, warehouse: str, source_file: str = "equity_history") -> dict[str, int]:
+    """Land the parsed lines of a history file: new keys go to the history table and every
+    line that is not stored goes to the rejects beside it, under the file's name."""
     classified = H.classify_history_lines(lines)
     stored = H.history_table_rows(lines)
     rejects = classified.filter(F.col("reason").isNotNull()).select(
-        "line_no", "symbol", "date", "reason")
+        F.lit(source_file).alias("source_file"), "line_no", "symbol", "date", "reason")
     inserted = append_absent(stored, f"{warehouse}/history", HISTORY_KEY, prune_on="trade_date")
-    rejected = append_absent(rejects, f"{warehouse}/history_rejects", ["line_no"])
+    rejected = append_absent(rejects, f"{warehouse}/history_rejects", ["source_file", "line_no"])
     return {"history_inserted": inserted, "history_rejected": rejected}
 
 
@@ -65,14 +86,16 @@ def backfill_history(spark: SparkSession, vendor: DataFrame, directory: DataFram
 def load_watchlist(spark: SparkSession, vendor: DataFrame, directory: DataFrame,
                    warehouse: str, as_of: str | None = None) -> dict[str, int]:
     """Insert the watchlist's bars of the ten years up to ``as_of``, or else to the last day quoted."""
-    rows = V.watchlist_history(vendor, directory, as_of or V.last_quoted(vendor, "watchlist"))
-    return {"watchlist_inserted": append_absent(rows, f"{warehouse}/watchlist", ["ticker", "date"],
-                                                prune_on="date")}
+    as_of = as_of or V.last_quoted(vendor, "watchlist")
+    return {"watchlist_inserted": append_absent(V.watchlist_history(vendor, directory, as_of), f"{warehouse}/watchlist",
+                                                ["ticker", "date"], prune_on="date"),
+            "watchlist_rejected": quarantine(V.refused_quotes(vendor, directory, as_of), warehouse, "watchlist")}
 
 
 def load_bars(spark: SparkSession, polls: DataFrame, warehouse: str) -> dict[str, int]:
     return {"bars_inserted": append_absent(first_bar_versions(polls), f"{warehouse}/bars",
-                                           ["ticker", "bar_time"], prune_on="bar_time")}
+                                           ["ticker", "bar_time"], prune_on="bar_time"),
+            "bars_rejected": quarantine(refused_bars(polls), warehouse, "bars")}
 
 
 def load_news(spark: SparkSession, payloads: DataFrame, archive: DataFrame,
@@ -84,7 +107,7 @@ def load_news(spark: SparkSession, payloads: DataFrame, archive: DataFrame,
         current = archive
     batch = N.first_per_url(N.flatten_articles(payloads))
     version = table.commit(N.upsert_articles(current, batch))
-    return {"news_version": version}
+    return {"news_version": version, "news_rejected": quarantine(N.refused_articles(payloads), warehouse, "news")}
 
 
 STAGING_VIEWS = {"stg_history": "staged_history", "stg_bars": "staged_bars",
@@ -294,6 +317,15 @@ def live_bar_load_report(spark: SparkSession, folder: str) -> DataFrame:
     return append_bars(read_table(spark, folder, "bar_polls"), Qy.live_fetch_tickers(spark, folder), run_folder(spark, "bar-report"))
 
 
+def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Load bars, watchlist quotes and news; the items that their tables refused."""
+    run = run_folder(spark, "load-rejects")
+    load_bars(spark, read_table(spark, folder, "bar_polls"), run)
+    load_watchlist(spark, read_table(spark, folder, "vendor_daily"), read_table(spark, folder, "symbol_directory"), run, DATA_END)
+    load_news(spark, read_table(spark, folder, "news_payloads"), read_table(spark, folder, "news_archive"), run)
+    return stored_rejects(spark, run)
+
+
 def ingest_live_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Load the polled bars' first versions into the bar table; the stored rows."""
     run, rows = run_folder(spark, "bar-load"), Qy.ingest_live_bars(spark, folder)

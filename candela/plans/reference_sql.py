@@ -128,6 +128,29 @@ history_all AS (
 BACKFILL_HISTORY_GAPS = f"""WITH {BACKFILL}
 SELECT symbol, trade_date, series, prev_close, open, high, low, close, volume FROM backfill"""
 
+def _refusal(prices: str = "open high low close") -> str:
+    """Why the stored types can't take a row of double prices."""
+    misfit = " OR ".join(f"isinf({p}) OR (NOT isnan({p}) AND abs({p}) >= 99999999.99995)" for p in prices.split())
+    return f"CASE WHEN close IS NULL OR isnan(close) THEN 'missing_close' WHEN {misfit} THEN 'out_of_range' END"
+
+
+LOAD_REJECTS = f"""
+WITH listed AS (SELECT DISTINCT coalesce(ticker_override, symbol || '.NS') AS ticker
+                FROM symbol_directory WHERE on_watchlist),
+elements AS (
+  SELECT response_id, i - 1 AS position, articles[i].url AS url
+  FROM (SELECT response_id, articles, unnest(range(1, len(articles) + 1)) AS i
+        FROM news_payloads WHERE coalesce(status <> 'error', true)))
+SELECT * FROM (
+  SELECT DISTINCT 'bars' AS target, poll_id AS source_id, bar_time, NULL::INT AS position, {_refusal()} AS reason FROM bar_polls
+  UNION ALL
+  SELECT 'watchlist', quote_id, NULL, NULL, {_refusal()} FROM vendor_daily
+  WHERE feed = 'watchlist' AND ticker IN (SELECT ticker FROM listed) AND date BETWEEN DATE '2014-01-31' AND DATE '2024-01-31'
+  UNION ALL
+  SELECT 'news', response_id, NULL, position, 'missing_url' FROM elements
+  WHERE url IS NULL OR regexp_full_match(url, '\\s*'))
+WHERE reason IS NOT NULL"""
+
 LIVE_FETCH_TICKERS = f"""WITH {PARSED_LINES}
 SELECT h.symbol, coalesce(d.ticker_override, h.symbol || '.NS') AS ticker
 FROM (SELECT DISTINCT symbol FROM history) h
@@ -578,6 +601,7 @@ REFERENCE_SQL = {
     "backfill_history_gaps": BACKFILL_HISTORY_GAPS,
     "live_fetch_tickers": LIVE_FETCH_TICKERS,
     "load_watchlist_history": LOAD_WATCHLIST_HISTORY,
+    "load_rejects": LOAD_REJECTS,
     "stage_history": STAGE_HISTORY,
     "ingest_live_bars": INGEST_LIVE_BARS,
     "stage_intraday_bars": STAGE_INTRADAY_BARS,

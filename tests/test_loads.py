@@ -30,7 +30,7 @@ def test_backfill_and_watchlist_rerun_as_no_op(spark, sf001, scratch):
     assert jobs.backfill_history(spark, vendor, directory, scratch)["backfill_inserted"] > 0
     assert jobs.backfill_history(spark, vendor, directory, scratch) == {"backfill_inserted": 0}
     assert jobs.load_watchlist(spark, vendor, directory, scratch)["watchlist_inserted"] > 0
-    assert jobs.load_watchlist(spark, vendor, directory, scratch) == {"watchlist_inserted": 0}
+    assert jobs.load_watchlist(spark, vendor, directory, scratch) == {"watchlist_inserted": 0, "watchlist_rejected": 0}
 
 
 def test_watchlist_load_report_counts_quotes_and_a_rerun_inserts_nothing(spark, sf001, scratch):
@@ -88,6 +88,40 @@ def test_bar_load_report_counts_repeats_once_and_lists_silent_tickers(spark, scr
     assert [tuple(r) for r in empty] == [(None, 0, 0, 0, None)]
 
 
+def test_misfits_are_quarantined_once_and_never_stored_as_null(spark, scratch):
+    noon, day = dt.datetime(2024, 1, 30, 6, 30), dt.date(2024, 1, 30)
+    bar = lambda poll, high, close: (poll, "A.NS", noon, 1.0, high, 1.0, close, 5, noon + dt.timedelta(minutes=poll))
+    polls = spark.createDataFrame(
+        [bar(1, 1.0, float("nan")), bar(2, 1e8, 2.0), bar(2, 1e8, 2.0), bar(3, 99999999.99995, 2.0), bar(4, float("inf"), 2.0), bar(5, 99999999.9999, 3.0)],
+        "poll_id bigint, ticker string, bar_time timestamp, open double, high double, low double, close double, volume bigint, polled_at timestamp")
+    quote = lambda n, ticker, close, on=day: (n, "watchlist", 1, ticker, on, 1.0, 1.0, 1.0, close, 5, noon)
+    vendor = spark.createDataFrame(
+        [quote(1, "A.NS", None), quote(2, "A.NS", 1e9), quote(3, "A.NS", 2.0), quote(4, "B.NS", None), quote(5, "A.NS", None, dt.date(1999, 1, 1))],
+        "quote_id bigint, feed string, batch_no bigint, ticker string, date date, open double, high double, low double, close double, volume bigint, fetched_at timestamp")
+    directory = spark.createDataFrame([("A", None, True), ("B", None, False)], "symbol string, ticker_override string, on_watchlist boolean")
+    article = "struct<source:struct<id:string,name:string>,author:string,title:string,description:string,url:string,publishedAt:string,content:string>"
+    said = lambda url: (None, None, "t", None, url, None, None)
+    payloads = spark.createDataFrame([(1, "ok", [said(" \t"), None, said("u"), said(None)]), (2, "error", [said(None)]), (3, "ok", None)],
+                                     f"response_id bigint, status string, articles array<{article}>")
+    archive = spark.createDataFrame([], "id bigint, url string, source string, title string, description string, published_at timestamp_ntz, raw_text string, ingested_at timestamp_ntz")
+    want = {("bars", 1, noon, None, "missing_close"), ("watchlist", 1, None, None, "missing_close"), ("watchlist", 2, None, None, "out_of_range"),
+            *(("bars", n, noon, None, "out_of_range") for n in (2, 3, 4)), *(("news", 1, None, n, "missing_url") for n in (0, 1, 3))}
+    for _ in range(2):
+        jobs.load_bars(spark, polls, scratch)
+        jobs.load_watchlist(spark, vendor, directory, scratch, "2024-01-31")
+        jobs.load_news(spark, payloads, archive, scratch)
+        got = [tuple(r) for r in jobs.stored_rejects(spark, scratch).collect()]
+        assert len(got) == len(want) and set(got) == want
+    assert [(float(r.high), float(r.close)) for r in spark.read.parquet(f"{scratch}/bars").collect()] == [(99999999.9999, 3.0)]
+    assert [float(r.close) for r in spark.read.parquet(f"{scratch}/watchlist").collect()] == [2.0]
+
+
+def test_a_second_history_file_keeps_its_rejects(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "equity_history").limit(0).unionByName(read_table(spark, sf001, "equity_history").where("date = 'n/a'"))
+    first = jobs.load_history(spark, lines, scratch, "one.csv")["history_rejected"]
+    assert first > 0 and jobs.load_history(spark, lines, scratch, "two.csv")["history_rejected"] == first
+
+
 def test_news_load_rerun_and_empty_batch_change_nothing(spark, sf001, scratch):
     payloads = read_table(spark, sf001, "news_payloads")
     archive = read_table(spark, sf001, "news_archive")

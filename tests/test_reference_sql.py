@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from candela.plans import forecasting, queries
+from candela.plans import forecasting, jobs, queries
 from candela.plans.reference_sql import REFERENCE_SQL
 from conftest import data_root
 from oracle import compare
 
-JOBS = {name: getattr(queries, name, None) or getattr(forecasting, name) for name in REFERENCE_SQL}
+JOBS = {name: next(getattr(m, name) for m in (queries, forecasting, jobs) if hasattr(m, name)) for name in REFERENCE_SQL}
 FOLDERS = ["sf0.01", "odd"]
 
 
