@@ -118,7 +118,7 @@ def _upsert_join(stored: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
     """The upsert as one full outer join of stored rows and batch rows on url."""
     s = stored.select(*STORED_COLUMNS).alias("s")
     b = batch.select("url", "source", "title", "description", "published_at", "raw_text",
-                     F.lit(True).alias("_in_batch")).alias("b")
+                     now.alias("_loaded_at"), F.lit(True).alias("_in_batch")).alias("b")
     joined = s.join(b, F.col("s.url") == F.col("b.url"), "full_outer")
     in_batch = F.col("b._in_batch").isNotNull()
     in_store = F.col("s.url").isNotNull()
@@ -133,7 +133,47 @@ def _upsert_join(stored: DataFrame, batch: DataFrame, now: Column) -> DataFrame:
         F.when(in_store, F.col("s.published_at")).otherwise(F.col("b.published_at"))
         .alias("published_at"),
         pick("raw_text"),
-        F.when(in_store, F.col("s.ingested_at")).otherwise(now).alias("ingested_at"))
+        F.when(in_store, F.col("s.ingested_at")).otherwise(F.col("b._loaded_at")).alias("ingested_at"))
+
+
+TEXT_FIELDS = ("title", "description", "raw_text", "source")
+
+
+def article_changes(stored: DataFrame, elements: DataFrame, load: Column) -> DataFrame:
+    """What loads of article elements insert into or change in the stored table.
+
+    Loads apply in the order of ``load``; within one, a url's first element counts.  One row
+    per load and url that is new or whose texts differ from those stored until then, with
+    the values stored after it.  A stored publication time stays.  States are compared by
+    digests, so the texts of a url that very many loads bring again never meet in one task.
+    """
+    digests = [F.md5(F.col(c).cast("binary")).alias(c) for c in TEXT_FIELDS]
+    kept = elements.filter(has_url(elements)).withColumn("load", load.cast("bigint"))
+    place = F.struct("response_id", "position")
+    firsts = (kept.select("url", "load", place.alias("place"), F.struct("published_at", F.struct(*digests).alias("texts")).alias("state"))
+              .groupBy("url", "load").agg(F.min("place").alias("place"), F.min_by("state", "place").alias("state")))
+    held = stored.join(firsts.select("url").distinct(), "url", "left_semi").select(
+        "url", F.struct("published_at", F.struct(*digests).alias("texts")).alias("state"))
+    by_load = Window.partitionBy("url").orderBy(F.asc_nulls_first("load"))
+    states = (firsts.unionByName(held, allowMissingColumns=True)
+              .withColumn("before", F.lag("state.texts").over(by_load))
+              .withColumn("published_at", F.first("state.published_at").over(by_load)))
+    differs = [~F.col(f"before.{c}").eqNullSafe(F.col(f"state.texts.{c}")) for c in TEXT_FIELDS]
+    fields = F.array_compact(F.array(*[F.when(d, F.lit(c)) for d, c in zip(differs, TEXT_FIELDS)]))
+    changed = (states.filter(F.col("load").isNotNull())
+               .select("load", "url", "place.*", "published_at", F.when(F.col("before").isNull(), "insert").otherwise("update").alias("change"),
+                       F.when(F.col("before").isNotNull(), fields).alias("changed_fields"))
+               .filter((F.col("change") == "insert") | (F.size("changed_fields") > 0)))
+    return (changed.join(kept.select("response_id", "position", *TEXT_FIELDS), ["response_id", "position"])
+            .select("load", "url", "change", "changed_fields", *TEXT_FIELDS, "published_at"))
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored table after logged changes: per url, the texts of its last one."""
+    order = F.struct("batch", "load")
+    latest = changes.groupBy("url").agg(F.max_by(F.struct(*TEXT_FIELDS), order).alias("texts"), F.min_by("published_at", order).alias("published_at"),
+                                        F.min("logged_at").alias("logged_at"))
+    return upsert_articles(stored, latest.select("url", "texts.*", "published_at", "logged_at"), F.col("logged_at"))
 
 
 def ingest_report(payloads: DataFrame, stored: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ A warehouse is a folder of stored tables:
     rejects/<table>/  bars, watchlist quotes and articles that their table can't take
     watchlist/        ten-year watchlist bars (keys ticker, date)
     bars/             the intraday bar table (keys ticker, bar_time)
-    news/v=<n>/       the article table, one folder per version (key url)
+    news/             the article table: a base and a log of changes (key url)
     layers/<name>/    intermediate and mart tables of the last refresh
 
-Loads append only absent keys and the article table is rewritten as a new
-version, so running any load twice leaves the tables as they were.
+Loads append only absent keys, and a news load logs only the articles it changes,
+so running any load twice leaves the tables as they were.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from candela.operators.bars import clean_polls, first_bar_versions, refused_bars
 from candela.plans import queries as Qy
 from candela.plans.layers import DATA_END, MarketLayers
 from candela.session import checkpoint_root, materialize
+from candela.sources.articles import ArticleTable
 from candela.sources.raw import read_table
 from candela.sources.tables import VersionedTable, append_absent, append_new, read_if_exists
 from candela.streaming import bars as SB
@@ -100,14 +101,10 @@ def load_bars(spark: SparkSession, polls: DataFrame, warehouse: str) -> dict[str
 
 def load_news(spark: SparkSession, payloads: DataFrame, archive: DataFrame,
               warehouse: str) -> dict[str, int]:
-    """Upsert one load of search responses into the versioned article table."""
-    table = VersionedTable(spark, f"{warehouse}/news")
-    current = table.read()
-    if current is None:
-        current = archive
-    batch = N.first_per_url(N.flatten_articles(payloads))
-    version = table.commit(N.upsert_articles(current, batch))
-    return {"news_version": version, "news_rejected": quarantine(N.refused_articles(payloads), warehouse, "news")}
+    """Upsert search responses as one load into the article table, which starts as ``archive``."""
+    table = ArticleTable(spark, f"{warehouse}/news").start(archive)
+    changed = table.apply(payloads, load=F.lit(0))
+    return {"news_changed": changed.count(), "news_rejected": quarantine(N.refused_articles(payloads), warehouse, "news")}
 
 
 STAGING_VIEWS = {"stg_history": "staged_history", "stg_bars": "staged_bars",
@@ -169,7 +166,7 @@ def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     counts.update(load_news(spark, raw["news_payloads"], raw["news_archive"], warehouse))
     stored = {"history": spark.read.parquet(f"{warehouse}/history"),
               "bars": spark.read.parquet(f"{warehouse}/bars"),
-              "news": VersionedTable(spark, f"{warehouse}/news").read()}
+              "news": ArticleTable(spark, f"{warehouse}/news").read()}
     layers = MarketLayers(spark, folder, stored=stored)
     refresh_layers(layers, f"{warehouse}/layers")
     tests = Qy.quality_results(layers)
@@ -225,14 +222,15 @@ def stream_ingest_news(spark: SparkSession, folder: str) -> DataFrame:
     q = SN.start_news_stream(SN.payload_stream(spark, folder), archive, f"{run}/news",
                              f"{run}/checkpoint", trigger={"availableNow": True})
     SB.run_to_end(q)
-    table = VersionedTable(spark, f"{run}/news").read()
-    if table is None:
-        if not read_table(spark, folder, "news_payloads").isEmpty():
-            raise RuntimeError("the news stream read no responses")
-        table = archive
-    return table.select(*Qy.NEWS_OUT)
+    return ArticleTable(spark, f"{run}/news").read().select(*Qy.NEWS_OUT)
 
 
+def news_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the search responses one by one to the stored articles; the log of what changed."""
+    table = ArticleTable(spark, run_folder(spark, "news-changes")).start(read_table(spark, folder, "news_archive"))
+    changes = table.apply(read_table(spark, folder, "news_payloads"))
+    return changes.drop("batch", "logged_at").withColumnRenamed("load", "response_id")
+
 
 def stream_daily_news_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Run the news stream with its daily mention counts to the end; the counts.
@@ -337,7 +335,7 @@ def ingest_news_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the search responses into the article table; the stored rows."""
     run = run_folder(spark, "news-load")
     load_news(spark, read_table(spark, folder, "news_payloads"), read_table(spark, folder, "news_archive"), run)
-    return VersionedTable(spark, f"{run}/news").read().select(*Qy.NEWS_OUT)
+    return ArticleTable(spark, f"{run}/news").read().select(*Qy.NEWS_OUT)
 
 
 def merge_price_sources(spark: SparkSession, folder: str) -> DataFrame:

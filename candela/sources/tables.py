@@ -101,6 +101,11 @@ class VersionedTable:
         v = self.latest_version(before)
         return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}")
 
+    def read_all(self, first: int, before: int) -> DataFrame | None:
+        """The rows of all complete versions from ``first`` up to ``before``, that one excluded."""
+        found = [f"{self.root}/v={v}" for v in self._versions() if first <= v < before]
+        return self.spark.read.parquet(*found) if found else None
+
     def commit(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as the next version (or as ``version``, replacing a
         half-written attempt of that same version) and return its number."""

@@ -1,11 +1,9 @@
 """Structured Streaming upsert of news search responses into the article table.
 
-Each response is one load.  A micro-batch may carry several responses; applied
-one after another they leave, per url, the text fields of the last response
-carrying it and the publication time of the first, which is what one upsert
-of the batch's per-url summary writes.  The article table is rewritten as a
-new version per batch and never overwrites the version it reads, so a replay
-after a crash recomputes the same version from the same inputs.
+Each response is one load.  A micro-batch may carry several responses, which are applied in
+the order of their ids.  A batch logs only the articles it changes (see ``ArticleTable``),
+under the number of its epoch, so a replay after a crash writes the same changes
+again from the same state.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators import news as N
+from candela.sources.articles import ArticleTable
 from candela.sources.raw import stream_table
 from candela.sources.tables import VersionedTable
 
@@ -27,26 +26,13 @@ def payload_stream(spark: SparkSession, folder: str, name: str = "news_payloads"
     return stream_table(spark, folder, name, max_files)
 
 
-def apply_responses(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """The article table after loading ``responses`` one by one in response order."""
-    batch = N.first_per_url(N.flatten_articles(responses), last=True)
-    return N.upsert_articles(stored, batch)
-
-
 def start_news_stream(payloads: DataFrame, archive: DataFrame, table_root: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Continuously upsert streamed responses into the versioned article table,
-    starting from ``archive`` when the table has no version yet."""
+    """Continuously upsert streamed responses into the article table, which starts as ``archive``."""
+    table = ArticleTable(archive.sparkSession, table_root).start(archive)
+
     def apply(batch: DataFrame, epoch: int) -> None:
-        # Version e + 1 is written by epoch e from the latest version up to e,
-        # so a replayed epoch recomputes its own version from the same base.
-        table = VersionedTable(batch.sparkSession, table_root)
-        current = table.read(before=epoch + 1)
-        if current is None:
-            current = archive
-        if batch.isEmpty():
-            return
-        table.commit(apply_responses(current, batch), epoch + 1)
+        table.apply(batch, epoch)
 
     return (payloads.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint)
@@ -68,35 +54,25 @@ def start_news_mentions_stream(payloads: DataFrame, archive: DataFrame, symbols:
     mention counts per symbol current.
 
     An article keeps its publication time when it is updated, so a load can
-    change only the days of the articles it carries.  Each batch recomputes
-    the counts of those days from the new article version and keeps every
+    change only the days of the articles it changes.  Each batch recomputes
+    the counts of those days from the new article table and keeps every
     other day from the previous counts; the first batch starts from the counts
     of ``archive``.  Both tables are versioned by epoch, so a replayed epoch
     rewrites the same versions from the same inputs.
     """
+    spark = archive.sparkSession
+    table, counts = ArticleTable(spark, table_root).start(archive), VersionedTable(spark, mentions_root)
+
     def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        table = VersionedTable(spark, table_root)
-        counts = VersionedTable(spark, mentions_root)
-        current = table.read(before=epoch + 1)
-        if current is None:
-            current = archive
-        if batch.isEmpty():
-            return
-        table.commit(apply_responses(current, batch), epoch + 1)
-        updated = table.read(before=epoch + 2)
-        urls = N.flatten_articles(batch).select("url").distinct()
-        days = (updated.join(urls, "url", "left_semi")
-                .select(F.to_date("published_at").alias("sentiment_date"))
+        days = (table.apply(batch, epoch).select(F.to_date("published_at").alias("sentiment_date"))
                 .filter(F.col("sentiment_date").isNotNull()).distinct())
-        previous = counts.read(before=epoch + 1)
+        previous = counts.read(before=epoch)
         if previous is None:
             previous = daily_mentions_of(archive, symbols, symbol_bound)
-        on_days = updated.join(days.select(F.col("sentiment_date").alias("_day")),
-                               F.to_date("published_at") == F.col("_day"), "left_semi")
+        on_days = table.read(epoch + 1).join(days.select(F.col("sentiment_date").alias("_day")),
+                                             F.to_date("published_at") == F.col("_day"), "left_semi")
         fresh = daily_mentions_of(on_days, symbols, symbol_bound)
-        kept = previous.join(days, "sentiment_date", "left_anti")
-        counts.commit(kept.unionByName(fresh), epoch + 1)
+        counts.commit(previous.join(days, "sentiment_date", "left_anti").unionByName(fresh), epoch)
 
     return (payloads.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint)

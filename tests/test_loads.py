@@ -7,8 +7,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from candela.plans import jobs
+from candela.sources.articles import ArticleTable
 from candela.sources.raw import read_table
-from candela.sources.tables import VersionedTable
 
 
 def test_history_load_accounts_for_every_line_and_reruns_as_no_op(spark, sf001, scratch):
@@ -127,7 +127,7 @@ def test_news_load_rerun_and_empty_batch_change_nothing(spark, sf001, scratch):
     archive = read_table(spark, sf001, "news_archive")
     cols = ["id", "url", "source", "title", "description", "published_at", "raw_text"]
     jobs.load_news(spark, payloads, archive, scratch)
-    table = VersionedTable(spark, f"{scratch}/news")
+    table = ArticleTable(spark, f"{scratch}/news")
     once = sorted(map(tuple, table.read().select(*cols).collect()), key=str)
     jobs.load_news(spark, payloads, archive, scratch)
     jobs.load_news(spark, payloads.limit(0), archive, scratch)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candela.operators import bars as B
 from candela.operators import news as N
 from candela.plans.layers import MarketLayers
+from candela.sources.articles import ArticleTable
 from candela.sources.tables import VersionedTable
 from candela.streaming import bars as SB
 from candela.streaming import news as SN
@@ -104,7 +105,7 @@ def test_news_stream_equals_sequential_loads(spark, sf001, scratch):
     q = SN.start_news_stream(SN.payload_stream(spark, landing, "news_payloads_*.parquet", 1), archive,
                              f"{scratch}/news", f"{scratch}/ck", trigger={"availableNow": True})
     SB.run_to_end(q)
-    got = {r.url: r.asDict() for r in VersionedTable(spark, f"{scratch}/news").read().collect()}
+    got = {r.url: r.asDict() for r in ArticleTable(spark, f"{scratch}/news").read().collect()}
     ok = payloads.filter(F.col("status") != "error")
     expected = brute_force_news([r.asDict(recursive=True) for r in ok.collect()],
                                 [r.asDict() for r in archive.collect()])
@@ -139,7 +140,7 @@ def test_news_mention_stream_equals_batch_after_restart(spark, sf001, scratch):
     for i, p in enumerate(parts[2:], start=3):
         os.rename(p, f"{landing}/news_payloads_{i}.parquet")
     run()
-    final = VersionedTable(spark, news).read()
+    final = ArticleTable(spark, news).read()
     got = VersionedTable(spark, counts).read()
     expected = SN.daily_mentions_of(final, symbols, None)
     assert expected.count() > 0
