@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 
 from candela.functions.text import HAS_ASCII_LETTER, TICKER_LIKE, literal_contains, strip
 from candela.functions.timefn import utc_wall_time
-from candela.operators.matching import BROADCAST_LIMIT, substring_pairs
+from candela.operators.matching import substring_pairs
 
 # ISO-8601 instant with a 'Z' or a numeric offset, optional fraction of a second.
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 ARTICLE_COLUMNS = ("url", "source", "title", "description", "published_at", "raw_text")
 SEARCH_CHUNK = 10
 MIN_TERM_LENGTH = 3
-# Above this many symbols the mention join stops broadcasting the symbol list
-# and equi-joins on a three-character prefix instead.
-MENTION_BROADCAST_LIMIT = BROADCAST_LIMIT
 
 
 def parse_published_at(text: Column) -> Column:
@@ -233,21 +230,13 @@ def stage_news(news: DataFrame) -> DataFrame:
         F.to_date("published_at").alias("article_date"))
 
 
-def symbol_mentions(articles: DataFrame, symbols: DataFrame,
-                    broadcast_limit: int = MENTION_BROADCAST_LIMIT,
-                    symbol_bound: int | None = None) -> DataFrame:
+def symbol_mentions(articles: DataFrame, symbols: DataFrame) -> DataFrame:
     """Every (article, symbol) pair where lower(symbol) occurs in the cleaned title
-    or the matching text.
-
-    The join is a literal substring join (see ``substring_pairs``): the
-    symbol list is broadcast while ``symbol_bound`` (a known upper bound on
-    the symbols, for example the distinct symbols of the raw source; counted
-    when absent) is within ``broadcast_limit``, and trigram-partitioned above.
+    or the matching text (a literal substring join, see ``substring_pairs``).
     """
     needles = symbols.select("symbol", F.lower("symbol").alias("_needle")).distinct()
     arts = articles.select("url", "article_id", "article_date", "title_clean", "sentiment_text")
-    pairs = substring_pairs(arts, ["title_clean", "sentiment_text"], needles, "_needle",
-                            bound=symbol_bound, broadcast_limit=broadcast_limit)
+    pairs = substring_pairs(arts, ["title_clean", "sentiment_text"], needles, "_needle")
     in_title = F.coalesce(literal_contains(F.col("title_clean"), F.col("_needle")), F.lit(False))
     return pairs.select("url", "symbol", "article_id",
                         F.col("article_date").alias("sentiment_date"),
@@ -326,12 +315,11 @@ def search_queries(chunks: DataFrame) -> DataFrame:
 
 
 def recent_articles(chunks: DataFrame, news: DataFrame, as_of: str = "2024-02-01 00:00:00",
-                    hours: int = 72, k: int = 100, term_bound: int | None = None) -> DataFrame:
+                    hours: int = 72, k: int = 100) -> DataFrame:
     """Per search chunk, the newest ``k`` articles of the last ``hours`` matching any term.
 
     A term matches case-insensitively as literal text in the title,
-    description or raw text (a literal substring join, broadcasting the terms
-    while ``term_bound``, or their count, is small).  Ties on time go to the
+    description or raw text (a literal substring join).  Ties on time go to the
     smaller url.  Ranking uses a per-chunk top-k, which Spark pre-limits in
     each task before the shuffle.
     """
@@ -343,7 +331,7 @@ def recent_articles(chunks: DataFrame, news: DataFrame, as_of: str = "2024-02-01
                             F.coalesce("description", F.lit("")),
                             F.coalesce("raw_text", F.lit("")))).alias("_text"))
     terms = chunks.select("chunk_no", F.lower("term").alias("_term"))
-    matched = (substring_pairs(recent, ["_text"], terms, "_term", bound=term_bound)
+    matched = (substring_pairs(recent, ["_text"], terms, "_term")
                .select("chunk_no", "url", "published_at").distinct())
     w = Window.partitionBy("chunk_no").orderBy(F.col("published_at").desc(), F.col("url"))
     return (matched.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

@@ -240,16 +240,15 @@ def stream_daily_news_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = run_folder(spark, "news-mentions-stream")
     layers = MarketLayers(spark, folder)
-    symbols = materialize(layers.mention_symbols, "mention-symbols")
+    symbols = layers.mention_symbols
     archive = read_table(spark, folder, "news_archive")
     q = SN.start_news_mentions_stream(SN.payload_stream(spark, folder), archive, symbols,
                                       f"{run}/news", f"{run}/mentions", f"{run}/checkpoint",
-                                      symbol_bound=layers.symbol_bound,
                                       trigger={"availableNow": True})
     SB.run_to_end(q)
     counts = VersionedTable(spark, f"{run}/mentions").read()
     if counts is None:
-        counts = SN.daily_mentions_of(archive, symbols, layers.symbol_bound)
+        counts = SN.daily_mentions_of(archive, symbols)
     return counts.select(*layers.daily_news.columns)
 
 

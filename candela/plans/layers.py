@@ -172,21 +172,12 @@ class MarketLayers:
 
     @cached_property
     def mention_symbols(self) -> DataFrame:
-        return self.staged_history.select("symbol").distinct()
-
-    @cached_property
-    def symbol_bound(self) -> int:
-        """An upper bound on the mention symbols: staged symbols are a subset of
-        the symbols written in the history source, which are cheap to count."""
-        source = self.stored.get("history")
-        if source is None:
-            source = self.history_lines
-        return source.select("symbol").distinct().count()
+        """The symbols of the staged history, stored since the mention join reads them repeatedly."""
+        return materialize(self.staged_history.select("symbol").distinct(), "mention-symbols")
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return N.symbol_mentions(self.staged_news, self.mention_symbols,
-                                 symbol_bound=self.symbol_bound)
+        return N.symbol_mentions(self.staged_news, self.mention_symbols)
 
     @cached_property
     def daily_news(self) -> DataFrame:

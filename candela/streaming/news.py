@@ -40,15 +40,13 @@ def start_news_stream(payloads: DataFrame, archive: DataFrame, table_root: str,
             .start())
 
 
-def daily_mentions_of(articles: DataFrame, symbols: DataFrame, symbol_bound: int | None) -> DataFrame:
+def daily_mentions_of(articles: DataFrame, symbols: DataFrame) -> DataFrame:
     """Daily mention counts of stored articles (staged, then matched to symbols)."""
-    return N.daily_mentions(N.symbol_mentions(N.stage_news(articles), symbols,
-                                              symbol_bound=symbol_bound))
+    return N.daily_mentions(N.symbol_mentions(N.stage_news(articles), symbols))
 
 
 def start_news_mentions_stream(payloads: DataFrame, archive: DataFrame, symbols: DataFrame,
                                table_root: str, mentions_root: str, checkpoint: str,
-                               symbol_bound: int | None = None,
                                trigger: dict | None = None) -> StreamingQuery:
     """Upsert streamed responses into the article table and keep the daily
     mention counts per symbol current.
@@ -68,10 +66,10 @@ def start_news_mentions_stream(payloads: DataFrame, archive: DataFrame, symbols:
                 .filter(F.col("sentiment_date").isNotNull()).distinct())
         previous = counts.read(before=epoch)
         if previous is None:
-            previous = daily_mentions_of(archive, symbols, symbol_bound)
+            previous = daily_mentions_of(archive, symbols)
         on_days = table.read(epoch + 1).join(days.select(F.col("sentiment_date").alias("_day")),
                                              F.to_date("published_at") == F.col("_day"), "left_semi")
-        fresh = daily_mentions_of(on_days, symbols, symbol_bound)
+        fresh = daily_mentions_of(on_days, symbols)
         counts.commit(previous.join(days, "sentiment_date", "left_anti").unionByName(fresh), epoch)
 
     return (payloads.writeStream.foreachBatch(apply)

@@ -1,6 +1,5 @@
-"""The literal substring join gives the same pairs on both of its plans as a
-brute-force check in Python, including NULL texts, short and empty needles and
-needles that span two text columns (which must not match)."""
+"""The literal substring join gives the same pairs as a brute-force check in
+Python, including NULL texts, short and empty needles and needles that span two text columns (which must not match)."""
 
 import random
 
@@ -16,7 +15,7 @@ def brute_force(texts, needles):
     return out
 
 
-def test_both_plans_match_brute_force(spark):
+def test_indexed_join_matches_brute_force(spark):
     rng = random.Random(7)
     alphabet = "abcxyz &-"
     texts = [(i, "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))),
@@ -29,7 +28,6 @@ def test_both_plans_match_brute_force(spark):
     t = spark.createDataFrame(texts, "tid int, a string, b string")
     n = spark.createDataFrame(needles, "nid int, needle string")
     expected = brute_force(texts, needles)
-    for limit in (10_000, 0):
-        got = {(r.tid, r.nid) for r in
-               substring_pairs(t, ["a", "b"], n, "needle", broadcast_limit=limit).collect()}
-        assert got == expected
+    rows = substring_pairs(t, ["a", "b"], n, "needle").collect()
+    assert {(r.tid, r.nid) for r in rows} == expected and len(rows) == len(expected)
+    assert substring_pairs(t, ["a"], n.limit(0), "needle").count() == 0

@@ -142,7 +142,7 @@ def test_news_mention_stream_equals_batch_after_restart(spark, sf001, scratch):
     run()
     final = ArticleTable(spark, news).read()
     got = VersionedTable(spark, counts).read()
-    expected = SN.daily_mentions_of(final, symbols, None)
+    expected = SN.daily_mentions_of(final, symbols)
     assert expected.count() > 0
     assert same(got, expected)
 

@@ -119,9 +119,8 @@ def test_mention_has_no_word_boundary(spark):
         [(1, "u1", dt.date(2024, 1, 2), "quarterly results", "quarterly results")],
         "article_id bigint, url string, article_date date, title_clean string, sentiment_text string")
     syms = spark.createDataFrame([("LT",), ("ZZZZ",)], "symbol string")
-    for limit in (N.MENTION_BROADCAST_LIMIT, 0):
-        rows = N.symbol_mentions(arts, syms, broadcast_limit=limit).collect()
-        assert [(r.symbol, r.matched_in) for r in rows] == [("LT", "title")]
+    rows = N.symbol_mentions(arts, syms).collect()
+    assert [(r.symbol, r.matched_in) for r in rows] == [("LT", "title")]
 
 
 def test_search_terms_and_chunks(spark):
