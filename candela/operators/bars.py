@@ -136,7 +136,11 @@ def session_bars(bars: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
 def daily_sessions(staged: DataFrame) -> DataFrame:
     """One daily row per (symbol, trade_date) with VWAP and the return against the
     previous live session."""
-    sessions = roll_up_sessions(staged)
+    return with_previous_close(roll_up_sessions(staged))
+
+
+def with_previous_close(sessions: DataFrame) -> DataFrame:
+    """Sessions with the close of the symbol's previous one and the return against it."""
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
     prev = F.lag("close_price").over(by_date)
     return (sessions.withColumn("prev_close", prev)

@@ -191,8 +191,7 @@ def stream_ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
 def stream_live_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Run the session stream to the end; the live session table."""
     run = run_folder(spark, "session-stream")
-    q = SB.start_session_stream(SB.poll_stream(spark, folder), f"{run}/bars", f"{run}/sessions",
-                                f"{run}/checkpoint", trigger={"availableNow": True})
+    q = SB.start_session_stream(SB.poll_stream(spark, folder), f"{run}/sessions", f"{run}/checkpoint", trigger={"availableNow": True})
     SB.run_to_end(q)
     return SB.session_columns(VersionedTable(spark, f"{run}/sessions").read())
 
@@ -208,7 +207,7 @@ def stream_live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     layers = MarketLayers(spark, folder)
     S.latest_per_symbol(layers.signals).write.parquet(f"{run}/signals")
     signals = spark.read.parquet(f"{run}/signals")
-    q = SB.start_snapshot_stream(SB.poll_stream(spark, folder), f"{run}/bars", f"{run}/sessions",
+    q = SB.start_snapshot_stream(SB.poll_stream(spark, folder), f"{run}/sessions",
                                  f"{run}/snapshot", signals, f"{run}/checkpoint",
                                  as_of=layers.as_of, trigger={"availableNow": True})
     SB.run_to_end(q)

@@ -1,37 +1,45 @@
 """Structured Streaming jobs for polled intraday bars.
 
-Polls arrive as files.  Each micro-batch is applied with ``foreachBatch``:
+Polls arrive as files:
 
-* the bar table gets the first version of each new bar (append of absent
-  keys, so a replayed batch changes nothing);
-* the live session table is upserted for every session the batch touched,
-  recomputed from the stored bars, as a new table version;
+* the bar ingest appends the first version of each new bar to the bar table (an
+  append of absent keys, so a replayed batch changes nothing);
+* the session stream keeps each open session's bars as keyed state, so a micro-batch reads
+  its own polls and never the stored bars.  It upserts the sessions that
+  changed as a new version of the session table;
 * optionally the inference snapshot is rewritten from the stored signals and
   the current sessions.
 
-Progress is checkpointed; a restart resumes from the last committed batch and
-replays at most the batch in flight, which the key-based writes absorb.  No
-bar is ever dropped for lateness: a session is recomputed from all its stored
-bars whenever one of them arrives.
+Progress and state are checkpointed; a restart resumes from the last committed batch and
+replays at most the batch in flight, under the same version number.  A session's state
+goes once no bar of it can count any more: bars count until bars have been seen
+that are ``LATE`` younger.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
+import json
+import math
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from candela.functions.numeric import rounded, rounded_decimal
+from candela.functions.timefn import local_date
 from candela.operators import bars as B
 from candela.operators import signals as S
+from candela.session import materialize
 from candela.sources.raw import stream_table
 from candela.sources.tables import VersionedTable, append_absent
 
 BAR_KEY = ["ticker", "bar_time"]
 SESSION_KEY = ["symbol", "trade_date"]
 POLL_INTERVAL = "300 seconds"
+LATE = "8 days"
 
 
 def poll_stream(spark: SparkSession, folder: str, name: str = "bar_polls",
@@ -40,95 +48,96 @@ def poll_stream(spark: SparkSession, folder: str, name: str = "bar_polls",
     return stream_table(spark, folder, name, max_files)
 
 
-def store_new_bars(batch: DataFrame, bar_table: str) -> DataFrame:
-    """Append the first versions of this batch's bars that the table lacks.
+def start_bar_ingest(polls: DataFrame, bar_table: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Continuously append the first versions of new bars to the bar table."""
+    def apply(batch: DataFrame, epoch: int) -> None:
+        append_absent(B.first_bar_versions(batch), bar_table, BAR_KEY, prune_on="bar_time")
 
-    Returns the first versions seen in the batch (stored now or before), so
-    callers can find the sessions the batch touched.
-    """
-    first = B.first_bar_versions(batch)
-    append_absent(first, bar_table, BAR_KEY, prune_on="bar_time")
-    return first
+    return _start(polls, apply, checkpoint, trigger)
 
 
-def touched_sessions(first: DataFrame) -> DataFrame:
-    return B.session_bars(first).select(*SESSION_KEY).distinct()
+def _rolled_up(bars: dict[str, list]) -> dict | None:
+    """One session's row from its stored bars, by ``"bar_time ticker"``."""
+    kept = [bars[k] for k in sorted(bars, key=lambda k: (int(k.split(" ", 1)[0]), k)) if bars[k][3] > 0 and (bars[k][4] or 0) > 0]
+    if not kept:
+        return None
+    opens, highs, lows, closes, volumes, polled = zip(*kept)
+    return {"open_price": opens[0], "high_price": max((h for h in highs if h is not None), default=None),
+            "low_price": min((low for low in lows if low is not None), default=None), "close_price": closes[-1],
+            "volume": sum(volumes), "bar_count": len(kept), "turnover": math.fsum(c * v for c, v in zip(closes, volumes)), "polled": max(polled)}
 
 
-def bars_around(spark: SparkSession, bar_table: str, touched: DataFrame) -> DataFrame:
-    """Stored bars whose instant lies within a day of the touched trade dates.
+def session_updates(polls: DataFrame) -> DataFrame:
+    """Rows of the sessions that each micro-batch of polls changes, with all their bars so far.
 
-    Trade dates are IST dates derived from the bar time, so a filter on them
-    cannot reach the scan; this range on the stored ``bar_time`` can, and
-    keeps a micro-batch from reading the whole bar table.  A day of slack on
-    each side covers the zone offset; the session join keeps the result exact.
+    The state of a session is its bars as first seen, at most one day's.
     """
-    lo, hi = touched.agg(F.min("trade_date"), F.max("trade_date")).first()
-    start = dt.datetime.combine(lo - dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
-    end = dt.datetime.combine(hi + dt.timedelta(days=2), dt.time(0), tzinfo=dt.timezone.utc)
-    return spark.read.parquet(bar_table).filter(
-        (F.col("bar_time") >= F.lit(start)) & (F.col("bar_time") < F.lit(end)))
-
-
-def upsert_sessions(spark: SparkSession, touched: DataFrame, bar_table: str,
-                    sessions: VersionedTable, epoch: int) -> DataFrame:
-    """Recompute the touched sessions from their stored bars and write the session
-    table as version ``epoch`` (a replay of the epoch rewrites the same version)."""
-    stored = B.session_bars(bars_around(spark, bar_table, touched))
-    fresh = B.roll_up_sessions(stored.join(touched, SESSION_KEY, "left_semi"))
-    previous = sessions.read(before=epoch)
-    table = fresh if previous is None else previous.join(touched, SESSION_KEY, "left_anti") \
-        .unionByName(fresh)
-    sessions.commit(table, epoch)
-    return table
-
-
-def start_bar_ingest(polls: DataFrame, bar_table: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Continuously append new bars to the bar table."""
-    def apply(batch: DataFrame, epoch: int) -> None:
-        store_new_bars(batch, bar_table)
-
-    return _start(polls, apply, checkpoint, trigger)
-
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        bars = json.loads(state.get[0]) if state.exists else {}
+        known = len(bars)
+        polled = pd.concat(frames).sort_values(["polled", "poll_id"]).drop_duplicates(["ticker", "at"])
+        polled = polled.astype(object).where(polled.notna(), None)
+        for row in polled.itertuples(index=False):
+            bars.setdefault(f"{row.at} {row.ticker}", [row.open, row.high, row.low, row.close, row.volume, row.polled])
+        state.update((json.dumps(bars),))
+        state.setTimeoutTimestamp(int(polled["session_end"].iloc[0]))
+        found = _rolled_up(bars) if len(bars) > known else None
+        if found:
+            yield pd.DataFrame([{"symbol": key[0], "trade_date": key[1]} | found])
+
+    stored = B.clean_polls(polls).withWatermark("bar_time", LATE)
+    day = local_date(F.col("bar_time"))
+    rows = stored.select(
+        F.replace("ticker", F.lit(".NS"), F.lit("")).alias("symbol"), day.alias("trade_date"), "bar_time", "ticker", "poll_id",
+        F.unix_micros("bar_time").alias("at"), F.unix_micros("polled_at").alias("polled"), F.col("volume").cast("bigint").alias("volume"),
+        # A day after the UTC midnight that ends the session's date, no zone has a bar of it left.
+        (F.unix_date(F.date_add(day, 2)).cast("bigint") * 86_400_000).alias("session_end"),
+        *[rounded_decimal(F.col(c), 12, 4).cast("double").alias(c) for c in B.BAR_PRICES])
+    found = rows.groupBy(*SESSION_KEY).applyInPandasWithState(
+        update, "symbol string, trade_date date, open_price double, high_price double, low_price double, close_price double, "
+        "volume bigint, bar_count bigint, turnover double, polled bigint", "bars string", "update", GroupStateTimeout.EventTimeTimeout)
+    return found.select(*SESSION_KEY, "open_price", "high_price", "low_price", "close_price", "volume", "bar_count",
+                        rounded(F.try_divide("turnover", "volume"), 4).alias("vwap"), F.timestamp_micros("polled").alias("ingested_at"))
+
+
+def start_session_stream(polls: DataFrame, session_root: str, checkpoint: str, trigger: dict | None = None,
+                         on_sessions: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Keep the live session table current; ``on_sessions`` gets each new version of it."""
+    sessions = VersionedTable(polls.sparkSession, session_root)
 
-def start_session_stream(polls: DataFrame, bar_table: str, session_root: str, checkpoint: str,
-                         trigger: dict | None = None,
-                         on_sessions: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Store new bars and keep the live session table current."""
     def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        first = store_new_bars(batch, bar_table)
-        touched = touched_sessions(first)
-        if touched.isEmpty():
+        changed = materialize(batch, "changed-sessions")
+        previous = sessions.read(before=epoch)
+        if changed.isEmpty() and previous is not None:
             return
-        upsert_sessions(spark, touched, bar_table, VersionedTable(spark, session_root), epoch)
+        table = changed if previous is None else previous.join(changed, SESSION_KEY, "left_anti").unionByName(changed)
+        sessions.commit(table, epoch)
         if on_sessions:
-            on_sessions(epoch)
+            on_sessions(sessions.read(before=epoch + 1), epoch)
 
-    return _start(polls, apply, checkpoint, trigger)
+    return _start(session_updates(polls), apply, checkpoint, trigger, mode="update")
 
 
-def start_snapshot_stream(polls: DataFrame, bar_table: str, session_root: str,
-                          snapshot_root: str, signals: DataFrame, checkpoint: str,
+def start_snapshot_stream(polls: DataFrame, session_root: str, snapshot_root: str, signals: DataFrame, checkpoint: str,
                           as_of: str = "2024-01-31", trigger: dict | None = None) -> StreamingQuery:
-    """Keep sessions current and rewrite the inference snapshot each trigger.
+    """Keep sessions current and rewrite the inference snapshot whenever they change.
 
-    The snapshot joins the stored signals with the sessions of the look-back
-    window computed from the stored bars, which reads only the recent bars.
+    The snapshot joins the stored signals with the sessions of the look-back window.
     """
-    def refresh(epoch: int) -> None:
-        spark = signals.sparkSession
-        bars = spark.read.parquet(bar_table)
-        sessions = B.daily_sessions(B.stage_bars(bars, as_of=as_of))
-        VersionedTable(spark, snapshot_root).commit(
-            S.live_snapshot(signals, sessions, as_of=as_of), epoch)
+    def refresh(sessions: DataFrame, epoch: int) -> None:
+        recent = sessions.filter(F.col("trade_date") >= F.date_sub(F.lit(as_of).cast("date"), B.LOOKBACK_DAYS))
+        VersionedTable(signals.sparkSession, snapshot_root).commit(
+            S.live_snapshot(signals, B.with_previous_close(recent), as_of=as_of), epoch)
 
-    return start_session_stream(polls, bar_table, session_root, checkpoint, trigger, refresh)
+    return start_session_stream(polls, session_root, checkpoint, trigger, refresh)
 
 
-def _start(stream: DataFrame, apply, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    return (stream.writeStream.foreachBatch(apply)
+def _start(stream: DataFrame, apply, checkpoint: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
+    return (stream.writeStream.foreachBatch(apply).outputMode(mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": POLL_INTERVAL}))
             .start())

@@ -59,24 +59,48 @@ def test_bar_stream_survives_restart_and_replay(spark, tiny, scratch):
     assert spark.read.parquet(table).count() == expected.count()
 
 
-def test_session_and_snapshot_streams_match_batch(spark, tiny, scratch):
+def test_session_and_snapshot_streams_match_batch_after_a_restart(spark, tiny, scratch):
     polls = spark.read.parquet(f"{tiny}/bar_polls.parquet")
     landing = f"{scratch}/landing"
-    split_by(spark, polls, F.struct("polled_at", "poll_id"), 3, landing, "bar_polls")
+    os.makedirs(landing)
+    parts = split_by(spark, polls, F.struct("polled_at", "poll_id"), 4, f"{scratch}/staging", "bar_polls")
     layers = MarketLayers(spark, tiny)
     layers.signals.write.parquet(f"{scratch}/signals")
     signals = spark.read.parquet(f"{scratch}/signals")
-    q = SB.start_snapshot_stream(SB.poll_stream(spark, landing, "bar_polls_*.parquet", 1), f"{scratch}/bars",
-                                 f"{scratch}/sessions", f"{scratch}/snapshot", signals,
-                                 f"{scratch}/ck", trigger={"availableNow": True})
-    SB.run_to_end(q)
+    for arrived in (parts[:2], parts[2:]):
+        for p in arrived:
+            os.rename(p, f"{landing}/{os.path.basename(p)}")
+        SB.run_to_end(SB.start_snapshot_stream(
+            SB.poll_stream(spark, landing, "bar_polls_*.parquet", 1), f"{scratch}/sessions", f"{scratch}/snapshot", signals,
+            f"{scratch}/ck", trigger={"availableNow": True}))
     sessions = SB.session_columns(VersionedTable(spark, f"{scratch}/sessions").read())
     expected = SB.session_columns(B.roll_up_sessions(B.session_bars(B.first_bar_versions(polls))))
-    assert same(sessions, expected)
+    assert expected.count() > 0 and same(sessions, expected)
     snapshot = VersionedTable(spark, f"{scratch}/snapshot").read()
     assert same(snapshot, layers.live_snapshot)
 
 
+def test_late_bars_count_for_a_week_and_state_ends_later(spark, scratch):
+    """Made-up polls: a first version wins over later ones, and old sessions are left alone at last."""
+    import datetime as dt
+    start = dt.datetime(2024, 1, 1, 4, 0, tzinfo=dt.timezone.utc)
+    schema = "poll_id bigint, ticker string, bar_time timestamp, open double, high double, low double, close double, volume bigint, polled_at timestamp"
+
+    def land(n, *bars):
+        rows = [(n, "A.NS", start + dt.timedelta(minutes=5 * bar, days=day), 1.0, None, 1.0, close, volume, start + dt.timedelta(days=20, minutes=n))
+                for day, bar, close, volume in bars]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/polls_{n}.parquet")
+        SB.run_to_end(SB.start_session_stream(SB.poll_stream(spark, scratch, "polls_*.parquet", 1), f"{scratch}/sessions", f"{scratch}/ck", trigger={"availableNow": True}))
+        table = VersionedTable(spark, f"{scratch}/sessions").read()
+        return {(r.trade_date - start.date()).days: (r.close_price, r.volume, r.bar_count) for r in table.collect()}
+
+    assert land(1, (0, 0, 2.0, 5), (0, 2, 3.0, 0)) == {0: (2.0, 5, 1)}
+    assert land(2, (0, 0, 9.0, 9), (0, 2, 9.0, 9), (7, 0, 4.0, 1)) == {0: (2.0, 5, 1), 7: (4.0, 1, 1)}
+    assert land(3, (0, 1, 5.0, 2)) == {0: (5.0, 7, 2), 7: (4.0, 1, 1)}
+    assert land(4, (30, 0, 6.0, 1)) == {0: (5.0, 7, 2), 7: (4.0, 1, 1), 30: (6.0, 1, 1)}
+    assert land(5, (0, 3, 8.0, 1), (30, 1, 7.0, 1)) == {0: (5.0, 7, 2), 7: (4.0, 1, 1), 30: (7.0, 2, 2)}
+
+
 def brute_force_news(payload_rows, archive_rows):
     """Apply responses one at a time with plain Python dictionaries."""
     table = {r["url"]: dict(r) for r in archive_rows}
