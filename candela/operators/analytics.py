@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candela.session import materialize
 
 
 def signal_screen(signals: DataFrame) -> DataFrame:
@@ -139,3 +140,38 @@ def return_quantiles(features: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return agg.select("year", "n", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
                       F.col("_q")[2].alias("p95"))
 
+
+
+def exact_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """The exact median of ``value`` per ``group``; the mean of the middle two of an even number.
+
+    Equal values are counted together, then sorted by ranges, so a group may spread over
+    many tasks.  The counts of earlier ranges tell which of a range's values
+    stand in the middle.  NULLs don't count.
+    """
+    counts = rows.filter(F.col(value).isNotNull()).groupBy(F.col(group).alias("_group"), F.col(value).alias("_value")).agg(F.count("*").alias("_n"))
+    placed = materialize(counts.repartitionByRange("_group", "_value").withColumn("_range", F.spark_partition_id()), "value-counts")
+    by_range = Window.partitionBy("_group").orderBy("_range")
+    ranges = placed.groupBy("_group", "_range").agg(F.sum("_n").alias("_held")).select(
+        "_group", "_range", (F.sum("_held").over(by_range) - F.col("_held")).alias("_earlier"),
+        F.sum("_held").over(Window.partitionBy("_group")).alias("_all"))
+    upto = F.col("_earlier") + F.sum("_n").over(Window.partitionBy("_group", "_range").orderBy("_value"))
+    middle = (placed.join(ranges, ["_group", "_range"]).withColumn("_upto", upto)
+              .filter((F.col("_upto") >= F.floor((F.col("_all") + 1) / 2)) & (F.col("_upto") - F.col("_n") < F.floor(F.col("_all") / 2) + 1)))
+    return middle.groupBy(F.col("_group").alias(group)).agg(((F.min("_value") + F.max("_value")) / 2).alias("median"))
+
+
+SCREENS = {"overbought": "rsi_14 > 70", "oversold": "rsi_14 < 30", "above_band": "close_price > bb_upper", "below_band": "close_price < bb_lower"}
+TREND_FLAGS = ("price_above_ema20", "price_above_ema50", "price_above_ema200", "golden_cross_20_50")
+
+
+def signal_forward_returns(signals: DataFrame) -> DataFrame:
+    """For each trading signal, the returns of the sessions that follow the rows where it holds."""
+    tests = {f: f"{f} = 1" for f in TREND_FLAGS} | SCREENS | {"all": "true"}
+    holding = F.array_compact(F.array(*[F.when(F.expr(test), F.lit(name)) for name, test in tests.items()]))
+    held = signals.filter(F.col("next_daily_return").isNotNull()).select(F.explode(holding).alias("signal"), "next_daily_return")
+    found = held.groupBy("signal").agg(F.count("*").alias("n_rows"), F.avg("next_daily_return").alias("mean_return"),
+                                       F.avg((F.col("next_daily_return") > 0).cast("double")).alias("up_share"))
+    names = signals.sparkSession.createDataFrame([(name,) for name in tests], "signal string")
+    return (names.join(found, "signal", "left").join(exact_medians(held, "signal", "next_daily_return"), "signal", "left")
+            .select("signal", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "mean_return", F.col("median").alias("median_return"), "up_share"))

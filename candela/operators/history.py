@@ -99,6 +99,15 @@ def complete_lines(raw: DataFrame) -> DataFrame:
         F.col("symbol").isNotNull() & F.col("trade_date").isNotNull() & F.col("_has_close"))
 
 
+def kept_lines(raw: DataFrame) -> DataFrame:
+    """Per (symbol, trade_date) its lowest complete line with its ``line_no``, unless a value
+    of it doesn't fit."""
+    values = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY]
+    return (complete_lines(raw).groupBy(*HISTORY_KEY)
+            .agg(F.min_by(F.struct(*values, "line_no", "_fits"), "line_no").alias("line"))
+            .filter("line._fits").select(*HISTORY_KEY, "line.*").drop("_fits"))
+
+
 def history_table_rows(raw: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     """The rows the history table holds after loading ``raw`` into an empty table.
 
@@ -106,11 +115,7 @@ def history_table_rows(raw: DataFrame, loaded_at: Column | None = None) -> DataF
     doesn't fit.  ``id`` is a stable hash of the key and ``ingested_at`` the load time.
     An aggregation picks the lines, so the file is read and shuffled once.
     """
-    values = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY]
-    firsts = (complete_lines(raw).groupBy(*HISTORY_KEY)
-              .agg(F.min_by(F.struct(*values, "_fits"), "line_no").alias("line"))
-              .filter("line._fits").select(*HISTORY_KEY, "line.*"))
-    return firsts.select(*HISTORY_COLUMNS,
+    return kept_lines(raw).select(*HISTORY_COLUMNS,
                          F.xxhash64("symbol", "trade_date").alias("id"),
                          (loaded_at if loaded_at is not None else F.current_timestamp())
                          .cast("timestamp_ntz").alias("ingested_at"))
@@ -162,6 +167,48 @@ def split_candidates(raw: DataFrame) -> DataFrame:
                     .otherwise(factor).alias("split_factor")))
 
 
+def split_adjusted(raw: DataFrame) -> DataFrame:
+    """The history rows of ``raw`` on each symbol's latest share basis.
+
+    ``adjustment`` is the product of the factors of all split candidates on later lines of
+    the symbol: one running product from its last line back.  Prices are divided by it
+    and volumes multiplied.
+    """
+    later = (Window.partitionBy("symbol").orderBy(F.desc("line_no"))
+             .rangeBetween(Window.unboundedPreceding, -1))
+    prices = ("open", "high", "low", "close")
+    rows = kept_lines(raw).select("symbol", "line_no", F.struct("trade_date", *prices, "volume").alias("row"))
+    splits = split_candidates(raw).select("symbol", "line_no", "split_factor")
+    adjusted = (rows.unionByName(splits, allowMissingColumns=True)
+                .withColumn("adjustment", F.coalesce(F.product("split_factor").over(later), F.lit(1.0)))
+                .filter(F.col("row").isNotNull()).select("symbol", "row.*", "adjustment"))
+    return adjusted.select("symbol", "trade_date", "close", "adjustment",
+                           *[(F.col(p).cast("double") / F.col("adjustment")).alias(f"adj_{p}") for p in prices],
+                           (F.col("volume") * F.col("adjustment")).alias("adj_volume"))
+
+
+def missing_sessions(history: DataFrame) -> DataFrame:
+    """Per symbol the runs of market sessions that it lacks after its first row.
+
+    Sessions are the dates on which any symbol has a row.  Every row knows the session that
+    follows its own, so a run is the space between two neighbouring rows of a symbol,
+    or behind its last one.  The calendar holds one row per date.
+    """
+    held = history.select("symbol", "trade_date").distinct()
+    order = Window.orderBy("trade_date")
+    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    calendar = held.select("trade_date").distinct().select(
+        "trade_date", F.row_number().over(order).alias("number"), F.lag("trade_date").over(order).alias("session_before"),
+        F.lead("trade_date").over(order).alias("session_after"), F.count("*").over(every).alias("sessions"), F.max("trade_date").over(every).alias("last_session"))
+    by_date = Window.partitionBy("symbol").orderBy("trade_date")
+    next_number = F.coalesce(F.lead("number").over(by_date), F.col("sessions") + 1)
+    return (held.join(calendar, "trade_date")
+            .select("symbol", F.col("session_after").alias("from_date"),
+                    F.coalesce(F.lead("session_before").over(by_date), "last_session").alias("to_date"),
+                    (next_number - F.col("number") - 1).cast("bigint").alias("n_sessions"))
+            .filter(F.col("n_sessions") > 0))
+
+
 def history_symbols(history: DataFrame) -> DataFrame:
     """Distinct symbols of the history table, exact text."""
     return history.select("symbol").distinct()

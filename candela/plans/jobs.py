@@ -341,6 +341,11 @@ def merge_price_sources(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(Qy.merge_price_sources(spark, folder), "merged-prices")
 
 
+def split_adjusted_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the split-adjusted history as a table; its rows."""
+    return materialize(Qy.split_adjusted_history(spark, folder), "adjusted-history")
+
+
 def combined_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Write the combined signals as a table; its rows."""
     return materialize(Qy.combined_signals(spark, folder), "combined-signals")

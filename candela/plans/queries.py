@@ -71,6 +71,19 @@ def load_watchlist_history(spark: SparkSession, folder: str) -> DataFrame:
     return layers(spark, folder).watchlist
 
 
+def split_adjusted_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The restated history on each symbol's latest share basis."""
+    return H.split_adjusted(read_table(spark, folder, "history_restated"))
+
+
+def missing_session_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of market sessions that a stored symbol lacks, with the ticker to request them by."""
+    L = layers(spark, folder)
+    missing = H.missing_sessions(L.history_filled)
+    return missing.join(V.tickers_for_symbols(L.history_symbols, L.directory), "symbol").select(
+        "symbol", "ticker", "from_date", "to_date", "n_sessions")
+
+
 def live_fetch_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """The vendor ticker requested for each symbol of the history table."""
     L = layers(spark, folder)
@@ -285,6 +298,11 @@ def signal_screen(spark: SparkSession, folder: str) -> DataFrame:
     return A.signal_screen(layers(spark, folder).signals)
 
 
+def signal_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The return of the session after each trading signal, beside that of all sessions."""
+    return A.signal_forward_returns(layers(spark, folder).signals)
+
+
 def golden_cross_events(spark: SparkSession, folder: str) -> DataFrame:
     """Dates where the 20-row average crosses the 50-row average."""
     return A.golden_cross_events(layers(spark, folder).signals)

@@ -594,7 +594,49 @@ SELECT chunk_no, count(*)::INT AS n_terms,
        string_agg('"' || term || '"', ' OR ' ORDER BY pos) AS query
 FROM chunks GROUP BY chunk_no"""
 
+SPLIT_ADJUSTED_HISTORY = f"""WITH {PARSED_LINES.replace("FROM equity_history", "FROM history_restated")},
+neighbours AS (
+  SELECT line_no, symbol, prev_close, lag(close) OVER (PARTITION BY symbol ORDER BY line_no) AS before
+  FROM parsed WHERE symbol IS NOT NULL),
+ratios AS (
+  SELECT *, greatest(before, prev_close) AS high, least(before, prev_close) AS low,
+         round(greatest(before, prev_close)::DOUBLE / least(before, prev_close)::DOUBLE) AS whole
+  FROM neighbours WHERE before > 0 AND prev_close > 0),
+splits AS (
+  SELECT symbol, line_no, CASE WHEN before < prev_close THEN 1 / whole ELSE whole END AS factor
+  FROM ratios WHERE whole >= 2 AND abs(high - whole::BIGINT * low) * 100 <= whole::BIGINT * low),
+adjusted AS (
+  SELECT c.*, coalesce((SELECT product(factor) FROM splits s WHERE s.symbol = c.symbol AND s.line_no > c.line_no), 1) AS adjustment
+  FROM classified c WHERE reason IS NULL)
+SELECT symbol, trade_date, close, adjustment, open::DOUBLE / adjustment AS adj_open, high::DOUBLE / adjustment AS adj_high,
+       low::DOUBLE / adjustment AS adj_low, close::DOUBLE / adjustment AS adj_close, volume * adjustment AS adj_volume
+FROM adjusted"""
+
+MISSING_SESSION_RANGES = f"""WITH {BACKFILL},
+sessions AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS number FROM (SELECT DISTINCT trade_date FROM history_all)),
+firsts AS (SELECT symbol, min(trade_date) AS first_date FROM history_all GROUP BY symbol),
+lacking AS (
+  SELECT f.symbol, s.trade_date, s.number - row_number() OVER (PARTITION BY f.symbol ORDER BY s.trade_date) AS island
+  FROM firsts f JOIN sessions s ON s.trade_date > f.first_date
+  WHERE NOT EXISTS (SELECT 1 FROM history_all h WHERE h.symbol = f.symbol AND h.trade_date = s.trade_date))
+SELECT l.symbol, coalesce(any_value(d.ticker_override), l.symbol || '.NS') AS ticker, min(trade_date) AS from_date,
+       max(trade_date) AS to_date, count(DISTINCT trade_date)::BIGINT AS n_sessions
+FROM lacking l LEFT JOIN symbol_directory d USING (symbol) GROUP BY l.symbol, island"""
+
+_SIGNAL_TESTS = {
+    "price_above_ema20": "price_above_ema20 = 1", "price_above_ema50": "price_above_ema50 = 1",
+    "price_above_ema200": "price_above_ema200 = 1", "golden_cross_20_50": "golden_cross_20_50 = 1", "overbought": "rsi_14 > 70",
+    "oversold": "rsi_14 < 30", "above_band": "close_price > bb_upper", "below_band": "close_price < bb_lower", "all": "true"}
+
+SIGNAL_FORWARD_RETURNS = f"WITH {SIGNALS}\n" + "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS signal, count(*)::BIGINT AS n_rows, avg(next_daily_return) AS mean_return,
+       median(next_daily_return) AS median_return, avg((next_daily_return > 0)::INT) AS up_share
+FROM signals WHERE next_daily_return IS NOT NULL AND {test}""" for name, test in _SIGNAL_TESTS.items())
+
 REFERENCE_SQL = {
+    "split_adjusted_history": SPLIT_ADJUSTED_HISTORY,
+    "missing_session_ranges": MISSING_SESSION_RANGES,
+    "signal_forward_returns": SIGNAL_FORWARD_RETURNS,
     "load_history_csv": LOAD_HISTORY_CSV,
     "history_rejects": HISTORY_REJECTS,
     "history_duplicate_keys": HISTORY_DUPLICATE_KEYS,

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 RAW_TABLES = ("symbol_directory", "equity_history", "vendor_daily", "bar_polls",
-              "news_payloads", "news_archive")
+              "news_payloads", "news_archive", "history_restated")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -25,3 +25,14 @@ def test_split_candidates(spark):
     assert {k: (r.ratio, r.split_factor) for k, r in found.items()} == {3: (5.0, 5.0), 4: (10 / 20.2, 0.5)}
     assert found[4].trade_date is None and float(found[3].previous_close) == 510
     assert split_candidates(raw.limit(0)).count() == 0
+
+
+def test_prices_before_a_split_are_restated(spark):
+    from candela.operators.history import split_adjusted
+    fields = ("date", "symbol", "series", "prev_close", "open", "high", "low", "close", "vwap", "volume", "turnover", "trades",
+              "deliverable_volume", "pct_deliverable")
+    line = lambda n, symbol, close, before: (n, f"2024-01-0{n % 10}", symbol, "EQ", before, close, None, close, close, None, "10", None, None, None, None)
+    lines = [line(1, "A", "100", None), line(2, "A", "102", "100"), line(3, "A", "51", "51"), line(11, "B", "7", "70")]
+    table = spark.createDataFrame(lines, "line_no bigint, " + ", ".join(f"{f} string" for f in fields))
+    got = sorted((r.symbol, r.trade_date.day, r.adj_close, r.adj_high, r.adj_volume) for r in split_adjusted(table).collect())
+    assert got == [("A", 1, 50.0, None, 20.0), ("A", 2, 51.0, None, 20.0), ("A", 3, 51.0, None, 10.0), ("B", 1, 7.0, None, 10.0)]
