@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.operators import dataset as D
+from candela.operators import direction
 from candela.operators import forecast as M
 from candela.operators import quality as Q
 from candela.operators.signals import FEATURES
@@ -167,6 +168,19 @@ def forecast_error_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return M.error_metrics(forecast_test_predictions(spark, folder))
 
 
+def direction_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the direction model; its stored probabilities for every test window."""
+    run = ForecastRun(spark, folder)
+    if run.sequences.filter(F.col("split") == "train").isEmpty():
+        samples, model, shares = run.sequences, *direction.fit_direction_model(run.sequences.limit(0))
+    else:
+        samples = materialize(run.sequences.withColumn("features", direction.window_traits(run.fitted)).drop("x"), "direction-samples")
+        model, shares = direction.fit_direction_model(samples)
+    if model is not None:
+        model.write().save(f"{checkpoint_root(spark)}/direction-model-{uuid.uuid4().hex}")
+    return materialize(direction.predicted_directions(samples.filter(F.col("split") == "test"), model, shares), "direction-predictions")
+
+
 def live_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast past each symbol's latest row from its last 60 feature rows."""
     run = ForecastRun(spark, folder)
