@@ -26,6 +26,7 @@ from candela.operators import news as N
 from candela.operators import signals as S
 from candela.operators import vendor as V
 from candela.operators.bars import clean_polls, first_bar_versions, refused_bars
+from candela.operators.sentiment import daily_sentiment, sentiment_scores
 from candela.plans import queries as Qy
 from candela.plans.layers import DATA_END, MarketLayers
 from candela.session import checkpoint_root, materialize
@@ -336,6 +337,22 @@ def ingest_news_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return ArticleTable(spark, f"{run}/news").read().select(*Qy.NEWS_OUT)
 
 
+def score_news(layers: MarketLayers, warehouse: str) -> DataFrame:
+    """Store the articles of ``layers`` with their sentiment, and each symbol's daily
+    sentiment, under ``warehouse``; the scores by url."""
+    spark, columns = layers.spark, ["url", "sentiment_score", "sentiment_label"]
+    layers.keep("news")
+    scores = materialize(sentiment_scores(layers.staged_news).select(*columns), "news-scores")
+    layers.news.join(scores, "url", "left").write.parquet(f"{warehouse}/scored_news")
+    daily_sentiment(layers.mentions, scores).write.parquet(f"{warehouse}/daily_sentiment")
+    return spark.read.parquet(f"{warehouse}/scored_news").filter(F.col("sentiment_score").isNotNull()).select(*columns)
+
+
+def score_news_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the stored news and the symbols' days; the scores by url."""
+    return score_news(MarketLayers(spark, folder), run_folder(spark, "sentiment"))
+
+
 def merge_price_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Write the merged daily prices as a table; its rows."""
     return materialize(Qy.merge_price_sources(spark, folder), "merged-prices")
