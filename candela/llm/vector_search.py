@@ -58,15 +58,17 @@ def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's k best.
 
-    Both inputs have ``vec_id`` and ``vector``, an array of finite numbers.
+    Both inputs have ``vec_id`` and ``vector``, an array of finite numbers.  Vectors of
+    different lengths have no score together.
     """
     queries = queries.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     candidates = candidates.where("vec_id is not null and vector is not null")
     blocks, slices = -(-queries.count() // QUERY_ROWS), -(-candidates.count() // CANDIDATE_ROWS)
     part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(max(n, 1))).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
-    asked = queries.select("vec_id", "vector", part(blocks).alias("block"), every(slices).alias("slice"))
-    offered = candidates.select("vec_id", "vector", part(slices).alias("slice"), every(blocks).alias("block"))
+    length = F.size("vector").alias("length")
+    asked = queries.select("vec_id", "vector", length, part(blocks).alias("block"), every(slices).alias("slice"))
+    offered = candidates.select("vec_id", "vector", length, part(slices).alias("slice"), every(blocks).alias("block"))
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         matrix = lambda t: np.array(t["vector"].combine_chunks().flatten(), np.float64).reshape(t.num_rows, -1)
@@ -75,7 +77,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         found = best_in_block(asked["vec_id"].to_numpy(), matrix(asked), offered["vec_id"].to_numpy(), matrix(offered), k)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
-    found = (asked.groupBy("block", "slice").cogroup(offered.groupBy("block", "slice"))
+    found = (asked.groupBy("block", "slice", "length").cogroup(offered.groupBy("block", "slice", "length"))
              .applyInArrow(search, "query_id bigint, vec_id bigint, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -7,6 +7,9 @@ the last return the columns of the documents they get.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,21 @@ from candela.llm.repeats import remove_repeats
 from candela.llm.storage import small_batches, stored
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+NEEDED = {"doc_id", "text", "source", "n_chars"}
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Give a document's other columns names of their own while ``stage`` runs, so that none
+    of the columns it works with replaces them."""
+    @wraps(stage)
+    def renamed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = {c: c if c in NEEDED else f"own_{k}" for k, c in enumerate(docs.columns)}
+        return stage(spark, docs.toDF(*names.values()), folder).toDF(*names)
+    return renamed
+
+
+@keeps_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the fixed quality rules or the trees reject."""
     small_batches(spark)
@@ -26,6 +44,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return judge_documents(docs, fit_quality_trees(docs, labels)).where("quality_result.kept").select(docs.columns)
 
 
+@keeps_columns
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, and those without an id.
 
@@ -40,6 +59,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
             .union(docs.where("doc_id is null")))
 
 
+@keeps_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stand in an earlier document."""
     small_batches(spark)
@@ -48,6 +68,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
+@keeps_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources' words meet their weights."""
     sized = docs.withColumn("words_of_text", word_count(F.col("text")))
@@ -56,7 +77,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add each text's token ids, as little-endian unsigned 32-bit integers."""
+    """Add each text's token ids, as little-endian unsigned 32-bit integers, in ``tokens``."""
     small_batches(spark)
     return docs.withColumn("tokens", encoded(F.col("text"), tokenizer_source("word_bpe_49k.json"))).withColumn("tokens", F.col("tokens.ids"))
 
