@@ -1,28 +1,30 @@
 """Score texts with a weighted backoff automaton of word n-grams.
 
-Every n-gram that stands at least twice in the training texts is an arc, and the words
-before it a state.  A word without an arc follows the state's failure arc, at its
-backoff weight, to the state of a shorter history, down to the root, which knows all
-single words.
-
-The automaton grows with the corpus, so it is a table.  The weight of a text's path is
-a sum of one value for each n-gram that stands in the text: what the n-gram's arc adds
-to the path that fails there, and the weight of its own failure arc.  So texts look up
-their n-grams in any order: those above a share of all tokens, of which there are only
-so many, in each task, and all others in buckets by hash, where none of them is hot.
-
-Counting and scoring take a share of the buckets at a time, which bounds the disk that
-their shuffles need.  Words and n-grams go by 64-bit hashes.
+States are histories of up to two words.  Every n-gram of the training texts is an arc from
+the state of its history, with its smoothed log-probability.  A word without an arc
+takes the state's failure arc, at its weight, to the state of a history one word
+shorter, down to the root, which knows every word.  One walk from left to right carries
+the state from word to word and adds up what it passes.
+
+A word's probability after a history is what the history's counts give, as if PRIOR more
+words had followed it as they follow the shorter history.  So the probabilities after
+each history sum to one, and a failure arc's weight follows from the history's count alone.
+
+The automaton grows with the corpus, so no task holds all of it.  Texts are dealt to
+chunks.  A chunk tells the buckets of its n-grams, by hash, how often it holds each one, and
+gets back how often all training texts do.  From these it builds the states and arcs
+that its own texts can reach, and walks them.  An n-gram that is everywhere is asked for once by
+each chunk.  A very long text is walked in pieces: two words before a piece lead to its state.
 
 Tokens are runs of other than ASCII white space, A-Z lower-cased, and one end token
 for each text, which also stands before its first word.  A null text counts as empty.
-Every row gives one row.
+Every row gives one row.  Words and n-grams go by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,225 +35,230 @@ from pyspark.sql import functions as F
 from candela.llm.storage import small_batches, stored
 from candela.llm.textbytes import slices, text_bytes, word_hashes, words
 
-ADDED, DISCOUNT = 0.1, 0.5
-#: Occurrences that make an n-gram of two or more words an arc.
-LEAST = 2
-#: Share of all tokens from which every task knows an n-gram's value.
-FREQUENT = 2.0 ** -18
-BUCKET_BYTES = 4 << 20
-SCORE_PASSES = 5
+ADDED = 0.1
+#: Words that the shorter history lends to one of one word and of two.
+PRIOR = (100.0, 10.0)
+CHUNK_BYTES = 4 << 20
+PIECE_TOKENS = 1 << 20
+#: Tokens of all texts for each bucket of n-grams.
+BUCKET_TOKENS = 2 << 20
 END = np.uint64(0x5851F42D4C957F2D)
-STEP = 0x9E3779B97F4A7C15
-UNSTEP = pow(STEP, -1, 1 << 64)
-
-
-def text_grams(column: pa.Array, sizes: range) -> Iterator[tuple[int, int, list[tuple[np.ndarray, ...]]]]:
-    """For ranges of rows, the n-grams of each size: their row within the range, their
-    hash, and the hashes of their first and last words."""
-    text, offsets = text_bytes(column)
-    for a, z in slices(offsets):
-        own = text[offsets[a]:offsets[z]]
-        starts, ends, first = words(own, offsets[a:z + 1] - offsets[a])
-        row = np.repeat(np.arange(z - a), np.diff(first) + 2)
-        symbols = np.full(len(row), END)
-        symbols[np.arange(len(starts)) + 2 * np.repeat(np.arange(z - a), np.diff(first)) + 1] = word_hashes(own, starts, ends)
-        found, key = [], symbols
-        for size in range(1, sizes.stop):
-            if size > 1:
-                key = key[:-1] * np.uint64(STEP) + symbols[size - 1:]
-            if size in sizes:
-                whole = row[:len(key)] == row[size - 1:] if size > 1 else np.concatenate(([False], row[1:] == row[:-1]))
-                found.append((row[:len(key)][whole], key[whole], symbols[:len(key)][whole], symbols[size - 1:][whole]))
-        yield a, z, found
-
-
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (keys >> np.uint64(20)) % np.uint64(buckets)
-
-
-def _dealt(bucket: np.ndarray, fields: dict[str, np.ndarray]) -> dict[str, list]:
-    """One row for each bucket, with the bytes of its part of each field."""
-    order = np.argsort(bucket.astype(np.uint32), kind="stable")
-    bucket = bucket[order]
-    cuts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1], [True]))).tolist() if len(bucket) else [0]
-    fields = {k: v[order] for k, v in fields.items()}
-    return {"bucket": bucket[cuts[:-1]].astype(np.int64).tolist()} | {k: [v[a:z].tobytes() for a, z in zip(cuts, cuts[1:])] for k, v in fields.items()}
-
-
-def _summed(key: np.ndarray, n: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(key)
-    key = key[order]
-    new = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-    return [key[new], np.add.reduceat(n[order], new), *(x[order[new]] for x in others)]
-
-
-def count_grams(texts: DataFrame, size: int, buckets: int, share: int, shares: int, most: int = 1 << 20) -> DataFrame:
-    """``key``, ``head`` (all but the last word), ``tail`` (all but the first) and ``n`` of the
-    n-grams of one size, for every bucket whose number leaves ``share`` over ``shares``."""
-    names = ["key", "n", "first", "last"]
-    unstep, power = np.uint64(UNSTEP), np.uint64(pow(STEP, size - 1, 1 << 64))
-
-    def send(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        key, first, last = (np.concatenate(x) for x in zip(*held))
-        fields = dict(zip(names, _summed(key, np.ones(len(key), np.int64), first, last)))
-        rows = _dealt(_bucket(fields["key"], buckets), fields)
-        return pa.RecordBatch.from_arrays([pa.array(rows["bucket"], pa.int64()), *(pa.array(rows[k], pa.binary()) for k in names)], ["bucket", *names])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in batches:
-            for _, _, [(_, key, first, last)] in text_grams(batch.column(0), range(size, size + 1)):
-                own = _bucket(key, buckets) % np.uint64(shares) == share
-                if own.any():
-                    held.append((key[own], first[own], last[own]))
-                    count += len(held[-1][0])
-                if count >= most:
-                    yield send(held)
-                    held, count = [], 0
-        if count:
-            yield send(held)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[list[np.ndarray]] = [[], [], [], []]
-        for batch in batches:
-            for part, name in zip(parts, names):
-                part += [np.frombuffer(x.as_buffer(), np.int64 if name == "n" else np.uint64) for x in batch.column(name)]
-        key, n, first, last = _summed(*map(np.concatenate, parts))
-        kept = n >= (LEAST if size > 1 else 1)
-        key, n, first, last = key[kept], n[kept], first[kept], last[kept]
-        yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (key, (key - last) * unstep, key - first * power, n)], ["key", "head", "tail", "n"])
+STEP = np.uint64(0x9E3779B97F4A7C15)
+CHUNKS = ("chunk bigint, piece bigint, id binary, twin binary, trained binary, size binary, word binary, token binary, "
+          "n_tokens bigint, n_trained bigint")
+RESULTS = "id bigint, twin bigint, piece bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+
+
+class Texts(NamedTuple):
+    """Texts as numbers of their different words, each text between two end tokens."""
+    size: np.ndarray   # tokens of each text, with those before it
+    word: np.ndarray   # hashes of the different words
+    token: np.ndarray
+    before: int = 1    # tokens of each text that only lead to its first state
+
+    def within(self) -> np.ndarray:
+        """Each token's place in its text."""
+        return np.arange(len(self.token)) - np.repeat(np.cumsum(self.size) - self.size, self.size)
+
+
+class Grams(NamedTuple):
+    """The different n-grams of texts, and at each token the number of the one, two and three
+    words that end there (-1: the text starts later)."""
+    key: np.ndarray    # ascending hashes, odd for single words
+    ending: list[np.ndarray]
+
+
+def numbered(text: np.ndarray, offsets: np.ndarray) -> Texts:
+    starts, ends, first = words(text, offsets)
+    size = np.diff(first) + 2
+    hashes = np.full(int(size.sum()), END)
+    hashes[np.arange(len(starts)) + 2 * np.repeat(np.arange(len(size)), np.diff(first)) + 1] = word_hashes(text, starts, ends)
+    word, token = np.unique(hashes, return_inverse=True)
+    return Texts(size, word, token.astype(np.uint32))
+
+
+def pieces(texts: Texts, most: int) -> Iterator[Texts]:
+    """Cut one text into pieces of at most ``most`` tokens, beside the two before each."""
+    yield texts if len(texts.token) <= most + 1 else _piece(texts, 0, most + 1, 1)
+    for at in range(most + 1, len(texts.token), most):
+        yield _piece(texts, at - 2, at + most, 2)
 
-    sent = texts.select("text").mapInArrow(scan, "bucket bigint, key binary, n binary, first binary, last binary")
-    return sent.groupBy("bucket").applyInArrow(add, "key bigint, head bigint, tail bigint, n bigint")
 
+def _piece(texts: Texts, start: int, stop: int, before: int) -> Texts:
+    used, token = np.unique(texts.token[start:stop], return_inverse=True)
+    return Texts(np.array([len(token)]), texts.word[used], token.astype(np.uint32), before)
 
-def train(texts: DataFrame, buckets: int, order: int = 3) -> tuple[list[DataFrame], list[DataFrame], int, float]:
-    """The arcs of each size and the failure weights of each size's histories, the number
-    of tokens, and what smoothed counts of single words are divided by.
 
-    Arcs have their ``key``, ``head``, count ``n``, probability ``p``, and that of the same
-    word after the history without its first word, ``lower``.
+def grams(texts: Texts) -> Grams:
+    hashes, within = texts.word[texts.token], texts.within()
+    keys, key = [hashes | np.uint64(1)], hashes
+    for length in (2, 3):
+        key = np.append(key[:1], key[:-1]) * STEP + hashes
+        keys.append((key & ~np.uint64(1))[within >= length - 1])
+    distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
+    ending, at = [], 0
+    for k, part in enumerate(keys):
+        ending.append(np.full(len(hashes), -1))
+        ending[-1][within >= k] = number[at:at + len(part)]
+        at += len(part)
+    return Grams(distinct, ending)
+
+
+def trained_counts(texts: Texts, found: Grams, trained: np.ndarray) -> np.ndarray:
+    """How often each n-gram stands in the texts that are ``trained``."""
+    learned = np.repeat(trained, texts.size) & (texts.within() >= texts.before)
+    return sum(np.bincount(ending[learned & (ending >= 0)], minlength=len(found.key)) for ending in found.ending)
+
+
+class Automaton:
+    """States and arcs for the n-grams of some texts; ``n``: their counts in the training texts.
+
+    State 0 is the root, and n-gram ``g`` of one or two words is state ``g + 1``.
     """
-    single = stored(count_grams(texts, 1, buckets, 0, 1).select("key", "n"), "word-counts")
-    total, distinct = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scale = float(total + ADDED * (distinct + 1))
-    arcs, weights = [single.withColumn("p", (F.col("n") + ADDED) / scale)], []
-    for size in range(2, order + 1):
-        seen, lower = arcs[-1].select(F.col("key").alias("head"), F.col("n").alias("seen")), arcs[-1].select(F.col("key").alias("tail"), F.col("p").alias("lower"))
-        parts = [stored(count_grams(texts, size, buckets, k, size).join(seen, "head").join(lower, "tail")
-                        .select("key", "head", "n", ((F.col("n") - DISCOUNT) / F.col("seen")).alias("p"), "lower"), "arcs") for k in range(size)]
-        arcs.append(reduce(DataFrame.union, parts))
-        left = lambda name: F.greatest(1 - F.sum(name), F.lit(1e-9))
-        weights.append(stored(arcs[-1].groupBy("head").agg(F.log10(left("p") / left("lower")).alias("weight")), "failure-weights"))
-    return arcs, weights, total, scale
-
-
-def gram_values(arcs: list[DataFrame], weights: list[DataFrame], scale: float, chosen: Column) -> DataFrame:
-    """``key``, the ``value`` that an n-gram adds to a text's score, and what it adds to that of
-    single words alone, ``base``, both beyond what unknown words give."""
-    found = []
-    for k, table in enumerate(arcs):
-        table = table.where(chosen)
-        value = F.log10(F.col("p") / (F.col("lower") if k else ADDED / scale))
-        if k:
-            table = table.join(weights[k - 1].withColumnRenamed("weight", "passed"), "head")
-            value = value - F.col("passed")
-        if k < len(weights):
-            table = table.join(weights[k].select(F.col("head").alias("key"), "weight"), "key", "left")
-            value = value + F.coalesce("weight", F.lit(0.0))
-        found.append(table.select("key", value.alias("value"), (F.lit(0.0) if k else F.log10(F.col("p") * scale / ADDED)).alias("base")))
-    return reduce(DataFrame.union, found)
-
-
-SUMS = ["value", "base", "known"]
-
-
-def _text_sums(texts: DataFrame, values: DataFrame, frequent: tuple[np.ndarray, ...], order: int, buckets: int, share: int) -> DataFrame:
-    """Sums of the values of each text's n-grams, over the buckets of one share."""
-    known_keys, known_values, known_base = frequent
-    fields = ["place", *SUMS, "id", "twin", "n_tokens"]
-    kinds = {"place": np.uint32, "id": np.int64, "twin": np.int64, "n_tokens": np.int64} | dict.fromkeys(SUMS, np.float64)
-    blobs = ", ".join(f"{k} binary" for k in fields)
-
-    def found_in(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-        return at, table[at] == keys if len(table) else np.zeros(len(keys), bool)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, found: Grams, n: np.ndarray, scale: float) -> None:
+        one, two, three = found.ending
+        size = len(found.key)
+        chance, into = np.zeros(size), np.zeros(size, np.int64)
+        fail, leave = np.zeros(size + 1, np.int64), np.zeros(size + 1)
+        chance[one] = (n[one] + ADDED) / scale
+        arcs = [(np.unique(one), np.unique(one))]
+        into[one] = np.where(n[one] > 0, one + 1, 0)
+        for k, (shorter, longer) in enumerate(((one, two), (two, three))):
+            _, at = np.unique(longer, return_index=True)
+            at = at[longer[at] >= 0]
+            at = at[n[longer[at]] > 0]
+            gram, history = longer[at], shorter[at - 1]
+            chance[gram] = (n[gram] + PRIOR[k] * chance[shorter[at]]) / (n[history] + PRIOR[k])
+            into[gram] = two[at] + 1
+            arcs.append(((history + 1) * size + one[at], gram))
+            seen = shorter[shorter >= 0]
+            leave[seen + 1] = np.log10(PRIOR[k] / (n[seen] + PRIOR[k]))
+        fail[two[two >= 0] + 1] = one[two >= 0] + 1
+        self.size = size
+        self.arcs = {key: gram for part in arcs for key, gram in zip(*map(np.ndarray.tolist, part))}
+        with np.errstate(divide="ignore"):
+            self.weight = np.log10(chance).tolist()
+        self.into, self.fail, self.leave = into.tolist(), fail.tolist(), leave.tolist()
+
+    def walk(self, tokens: list[int], state: int = 0) -> tuple[int, float]:
+        """The state after the tokens, given as numbers of single words, and their log10 probability."""
+        arcs, size, weight, into, fail, leave = self.arcs, self.size, self.weight, self.into, self.fail, self.leave
+        total = 0.0
+        for token in tokens:
+            arc = arcs.get(state * size + token)
+            while arc is None:
+                total += leave[state]
+                state = fail[state]
+                arc = arcs.get(state * size + token)
+            total += weight[arc]
+            state = into[arc]
+        return state, total
+
+
+def _bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Where the keys of each bucket start: buckets are equal ranges of hashes."""
+    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+
+
+def _blob(values: np.ndarray) -> bytes:
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def _counts(blob: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(blob, f"u{len(blob) // size}").astype(np.int64)
+
+
+def _chunks(texts: DataFrame) -> DataFrame:
+    """Texts (``id``, ``twin``, ``trained``, ``text``) as one row for some megabytes of them."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, twins = batch.column("id").to_numpy(), batch.column("twin").to_numpy()
-            for a, z, grams in text_grams(batch.column("text"), range(1, order + 1)):
-                row, key = np.concatenate([g[0] for g in grams]), np.concatenate([g[1] for g in grams])
-                bucket = _bucket(key, buckets)
-                own = bucket % np.uint64(SCORE_PASSES) == share
-                row, key, bucket = row[own], key[own], bucket[own]
-                at, there = found_in(key, known_keys)
-                sums = [np.bincount(row[there], x[at[there]], z - a) for x in (known_values, known_base, known_base > 0)] if len(known_keys) else [np.zeros(z - a)] * 3
-                asked = _dealt(bucket[~there], {"keys": key[~there], "place": row[~there].astype(np.uint32)})
-                whole = [np.arange(z - a, dtype=np.uint32), *(s.astype(np.float64) for s in sums), ids[a:z], twins[a:z], np.bincount(grams[0][0], minlength=z - a).astype(np.int64)]
-                n, rest = len(asked["bucket"]), dict(zip(fields, whole))
-                columns = {"bucket": pa.array([*asked["bucket"], chunk % buckets], pa.int64()), "chunk": pa.array([chunk] * (n + 1), pa.int64()),
-                           "keys": pa.array([*asked["keys"], None], pa.binary())}
-                columns |= {k: pa.array([*(asked["place"] if k == "place" else [None] * n), rest[k].tobytes()], pa.binary()) for k in fields}
-                yield pa.RecordBatch.from_pydict(columns)
-                chunk += 1
-
-    def answer(asked: pa.Table, table: pa.Table) -> pa.Table:
-        keys = table["key"].to_numpy().view(np.uint64)
-        by = np.argsort(keys)
-        keys, value, base = keys[by], table["value"].to_numpy()[by], table["base"].to_numpy()[by]
-        rows: dict[str, list] = {k: [] for k in ["chunk", *fields]}
-        for r in asked.drop_columns("bucket").to_pylist():
-            if r["keys"] is not None:
-                at, there = found_in(np.frombuffer(r["keys"], np.uint64), keys)
-                if not there.any():
-                    continue
-                at, place = at[there], np.frombuffer(r["place"], np.uint32)[there]
-                order_ = np.argsort(place, kind="stable")
-                at, place = at[order_], place[order_]
-                new = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-                r |= {"place": place[new].tobytes()} | {k: np.add.reduceat(x[at], new).astype(np.float64).tobytes() for k, x in zip(SUMS, (value, base, (base > 0).astype(np.float64)))}
-            for k, column in rows.items():
-                column.append(r[k])
-        return pa.table({k: pa.array(x, pa.int64() if k == "chunk" else pa.binary()) for k, x in rows.items()})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [{k: np.frombuffer(r[k], kind) for k, kind in kinds.items() if r[k] is not None} for batch in batches for r in batch.to_pylist()]
-        texts_ = next(p for p in parts if "id" in p)
-        place = np.concatenate([p["place"] for p in parts])
-        sums = [np.bincount(place, np.concatenate([p[k] for p in parts]), len(texts_["id"])) for k in SUMS]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (texts_["id"], texts_["twin"], texts_["n_tokens"], *sums)], ["id", "twin", "n_tokens", *SUMS])
-
-    asked = texts.mapInArrow(ask, f"bucket bigint, chunk bigint, keys binary, {blobs}")
-    table = values.withColumn("bucket", F.shiftrightunsigned("key", 20) % buckets)
-    answers = asked.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(answer, f"chunk bigint, {blobs}")
-    return answers.groupBy("chunk").applyInArrow(add, "id bigint, twin bigint, n_tokens bigint, value double, base double, known double")
-
-
-def score_texts(docs: DataFrame, training: Column, order: int = 3, text: str = "text", into: str = "model") -> DataFrame:
+            text, offsets = text_bytes(batch.column("text"))
+            marks = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "twin", "trained")]
+            for a, z in slices(offsets, CHUNK_BYTES):
+                whole, own = numbered(text[offsets[a]:offsets[z]], offsets[a:z + 1] - offsets[a]), [m[a:z] for m in marks]
+                for piece, found in enumerate(pieces(whole, PIECE_TOKENS) if z - a == 1 else [whole]):
+                    size = found.size - found.before
+                    blobs = zip(("id", "twin", "trained", "size", "word", "token"), (*own, *found[:3]))
+                    yield pa.RecordBatch.from_pydict({"chunk": [chunk], "piece": [piece]} | {k: [v.tobytes()] for k, v in blobs}
+                                                     | {"n_tokens": [int(size.sum())], "n_trained": [int(size[own[2]].sum())]})
+                    chunk += 1
+
+    return texts.mapInArrow(deal, CHUNKS)
+
+
+def _texts(row: dict) -> tuple[Texts, np.ndarray]:
+    kinds = {"size": np.int64, "word": np.uint64, "token": np.uint32}
+    return Texts(*[np.frombuffer(row[k], kind) for k, kind in kinds.items()], 2 if row["piece"] else 1), np.frombuffer(row["trained"], bool)
+
+
+def _corpus_counts(chunks: DataFrame, buckets: int) -> DataFrame:
+    """For each chunk and bucket, the counts ``n`` of the chunk's n-grams in all training texts,
+    and once for each bucket its different training words, ``n_words``."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                texts, trained = _texts(row)
+                found = grams(texts)
+                n, at = trained_counts(texts, found, trained), _bounds(found.key, buckets).tolist()
+                parts = [(b, a, z) for b, (a, z) in enumerate(zip(at, at[1:])) if a < z]
+                yield pa.RecordBatch.from_pydict({"chunk": [row["chunk"]] * len(parts), "bucket": [b for b, _, _ in parts],
+                                                  "key": [found.key[a:z].tobytes() for _, a, z in parts], "n": [_blob(n[a:z]) for _, a, z in parts]})
+
+    def add(asked: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, np.uint64) for k in asked["key"].to_pylist()]
+        distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.bincount(number, np.concatenate([_counts(b, len(k)) for b, k in zip(asked["n"].to_pylist(), keys)])).astype(np.int64)
+        parts = np.split(n[number], np.cumsum([len(k) for k in keys])[:-1])
+        known = int(np.count_nonzero(n[(distinct & np.uint64(1)) > 0]))
+        return pa.table({"chunk": asked["chunk"], "bucket": asked["bucket"], "n": pa.array([_blob(p) for p in parts], pa.binary()),
+                         "size": pa.array([len(p) for p in parts], pa.int64()), "n_words": pa.array([known] + [0] * (len(parts) - 1), pa.int64())})
+
+    asked = chunks.mapInArrow(ask, "chunk bigint, bucket bigint, key binary, n binary")
+    return asked.groupBy("bucket").applyInArrow(add, "chunk bigint, bucket bigint, n binary, size bigint, n_words bigint")
+
+
+def _walked(chunks: DataFrame, counts: DataFrame, scale: float) -> DataFrame:
+    """Scores of each chunk's texts, by the automaton of its own n-grams."""
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        texts, _ = _texts(row)
+        found = grams(texts)
+        n = np.concatenate([_counts(r["n"], r["size"]) for r in answers.sort_by("bucket").to_pylist()])
+        automaton, tokens = Automaton(found, n, scale), found.ending[0]
+        stop, counted = np.cumsum(texts.size), texts.within() >= texts.before
+        first = stop - texts.size
+        known, base = (np.add.reduceat(values * counted, first) for values in (n[tokens] > 0, np.log10((n[tokens] + ADDED) / scale)))
+        scores = []
+        for a, z in zip(first.tolist(), stop.tolist()):
+            state, _ = automaton.walk(tokens[a:a + texts.before].tolist())
+            scores.append(automaton.walk(tokens[a + texts.before:z].tolist(), state)[1])
+        marks = [np.frombuffer(row[k], np.int64) for k in ("id", "twin")]
+        return pa.table({"id": marks[0], "twin": marks[1], "piece": np.full(len(first), row["piece"]), "n_tokens": texts.size - texts.before,
+                         "n_known": known.astype(np.int64), "base_score": base, "score": pa.array(scores, pa.float64())})
+
+    return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, RESULTS)
+
+
+def score_texts(docs: DataFrame, training: Column, text: str = "text", into: str = "model") -> DataFrame:
     """``docs`` without the text and with the struct ``into``: ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (single words alone) and ``score``.
 
     The model learns from the rows where ``training`` is true.
     """
     small_batches(docs.sparkSession, 2000)
-    buckets = 1 + (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BUCKET_BYTES
-    arcs, weights, total, scale = train(docs.where(training).select(F.col(text).alias("text")), buckets, order)
-    top = gram_values(arcs, weights, scale, F.col("n") >= max(total * FREQUENT, LEAST)).toPandas()
-    keys = top["key"].to_numpy(np.int64).view(np.uint64)
-    by = np.argsort(keys)
-    frequent = keys[by], top["value"].to_numpy(np.float64)[by], top["base"].to_numpy(np.float64)[by]
     # Rows with equal texts have equal scores, so a text's hashes stand for its rows.
     marks = [F.xxhash64(F.col(text)).alias("id"), F.xxhash64(F.lit(1), F.col(text)).alias("twin")]
-    texts, rare = docs.select(*marks, F.col(text).alias("text")), F.col("n") < max(total * FREQUENT, LEAST)
-    share = F.shiftrightunsigned("key", 20) % buckets % SCORE_PASSES
-    sums = reduce(DataFrame.union, [stored(_text_sums(texts, gram_values(arcs, weights, scale, rare & (share == k)), frequent, order, buckets, k), "text-sums")
-                                    for k in range(SCORE_PASSES)])
-    # Each copy of a text has a row from every pass.
-    whole = lambda name: F.avg(name) * SCORE_PASSES
-    sums = sums.groupBy("id", "twin").agg(F.max("n_tokens").alias("_n"), *(whole(k).alias(f"_{k}") for k in SUMS)).withColumnsRenamed({"id": "_id", "twin": "_twin"})
-    unknown = F.col("_n") * float(np.log10(ADDED / scale))
-    return (docs.withColumns({"_id": marks[0], "_twin": marks[1]}).drop(text).join(sums, ["_id", "_twin"], "left").withColumn(into, F.struct(
-        F.col("_n").alias("n_tokens"), F.round("_known").cast("bigint").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (unknown + F.col("_base")).alias("base_score"), (unknown + F.col("_value")).alias("score"))).drop("_id", "_twin", *(f"_{k}" for k in ["n", *SUMS])))
+    chunks = stored(_chunks(docs.select(*marks, F.coalesce(training, F.lit(False)).alias("trained"), F.col(text).alias("text"))), "text-chunks")
+    tokens, total = chunks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_trained"), F.lit(0))).first()
+    counts = stored(_corpus_counts(chunks, 1 + tokens // BUCKET_TOKENS), "n-gram-counts")
+    distinct = counts.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+    found = stored(_walked(chunks, counts.drop("n_words"), float(total + ADDED * (distinct + 1))), "text-scores")
+    names = ["n_tokens", "n_known", "base_score", "score"]
+    found = (found.groupBy("id", "twin", "piece").agg(*[F.first(c).alias(c) for c in names])
+             .groupBy(F.col("id").alias("_id"), F.col("twin").alias("_twin")).agg(*[F.sum(c).alias(f"_{c}") for c in names]))
+    model = F.struct("_n_tokens", "_n_known", F.lit(total).cast("bigint").alias("_train_tokens"), "_base_score", "_score").cast(
+        "struct<n_tokens:bigint,n_known:bigint,train_tokens:bigint,base_score:double,score:double>")
+    return (docs.withColumns({"_id": marks[0], "_twin": marks[1]}).drop(text).join(found, ["_id", "_twin"], "left")
+            .withColumn(into, model).drop("_id", "_twin", *(f"_{c}" for c in names)))

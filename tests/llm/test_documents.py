@@ -178,42 +178,57 @@ def test_language_model(docs, none, rows):
 
 
 def backoff_model(texts):
-    """Log10 probability of a word after a history, with every n-gram that stands twice or more."""
+    """Log10 probability of a word after a history, from the counts of every n-gram."""
     runs = [[None, *split(t), None] for t in texts]
     count = Counter(tuple(r[k:k + n]) for r in runs for n in (2, 3) for k in range(len(r) - n + 1))
-    single, after = Counter(w for r in runs for w in r[1:]), {}
+    single = Counter(w for r in runs for w in r[1:])
+    count.update({(w,): n for w, n in single.items()})
     scale = sum(single.values()) + 0.1 * (len(single) + 1)
-    for gram, n in count.items():
-        if n > 1:
-            after.setdefault(gram[:-1], {})[gram[-1]] = (n - 0.5) / (count[gram[:-1]] if len(gram) > 2 else single[gram[0]])
 
     def chance(history, word):
         if not history:
             return (single[word] + 0.1) / scale
-        own = after.get(history, {})
-        if word in own:
-            return own[word]
-        left = max(1 - sum(own.values()), 1e-9) / max(1 - sum(chance(history[1:], w) for w in own), 1e-9) if own else 1
-        return left * chance(history[1:], word)
-    return chance, single, after
+        lent = 100 if len(history) == 1 else 10
+        return (count[*history, word] + lent * chance(history[1:], word)) / (count[history] + lent)
+    return chance, single, count
 
 
-def test_language_model_keeps_rare_n_grams(spark, monkeypatch):
-    """Each pair of rare words stands twice among very many tokens, and still counts as a pair."""
+def test_language_model_knows_every_n_gram(spark, monkeypatch):
+    """Pairs of rare words that stand once or twice among very many tokens still count as pairs,
+    also where a long text is walked in pieces."""
     from candela.llm import language_model as module
-    monkeypatch.setattr(module, "BUCKET_BYTES", 1 << 17)
+    monkeypatch.setattr(module, "BUCKET_TOKENS", 1 << 15)
     rare = [f"left{k} right{k} end{k}" for k in range(50)]
-    texts = [*rare, *rare, *(sentence(k, 6000) for k in range(100)), "left1 right1 end2", "right3 left3", rare[0]]
+    texts = [*rare, *rare[:30], *(sentence(k, 6000) for k in range(100)), "left1 right1 end2", "right3 left3", rare[0]]
     table = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id bigint, text string").repartition(3)
-    chance, single, after = backoff_model(texts[:-3])
+    chance, single, count = backoff_model(texts[:-3])
     got = {r.doc_id: r.score for r in module.score_texts(table, F.col("doc_id") < len(texts) - 3).select("doc_id", "model.score").collect()}
-    for k in [0, 7, 60, 100, *range(len(texts) - 3, len(texts))]:
+    for k in [0, 7, 40, 60, 100, *range(len(texts) - 3, len(texts))]:
         run = [None, *split(texts[k]), None]
         want = sum(math.log10(chance(tuple(run[max(0, i - 2):i]), run[i])) for i in range(1, len(run)))
         assert math.isclose(got[k], want, rel_tol=1e-9), k
-    # Every state's probabilities sum to what the root's single words do.
-    for history in [(None,), ("left1".encode(),), (b"left1", b"right1"), *list(after)[:20]]:
-        assert abs(sum(chance(history, w) for w in single) - 1) < 0.02
+    # After every history the probabilities of all words, and of one unknown word, sum to one.
+    for history in [(None,), (b"left1",), (b"left1", b"right1"), (None, b"left40"), (b"not", b"there")]:
+        assert abs(sum(chance(history, w) for w in [*single, b"unknown"]) - 1) < 1e-9
+
+
+def test_pieces_of_a_text_score_as_the_whole():
+    from candela.llm.language_model import Automaton, grams, numbered, pieces, trained_counts
+    data = sentence(8, 3000).encode()
+    whole = numbered(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    found = grams(whole)
+    n, scale, walked = trained_counts(whole, found, np.array([True])), 4000.0, []
+    known = dict(zip(found.key.tolist(), n.tolist()))
+    parts = list(pieces(whole, 700))
+    total = Counter()
+    for part in parts:
+        own = grams(part)
+        total.update(dict(zip(own.key.tolist(), trained_counts(part, own, np.array([True])).tolist())))
+        automaton, tokens = Automaton(own, np.array([known[k] for k in own.key.tolist()]), scale), own.ending[0].tolist()
+        walked.append(automaton.walk(tokens[part.before:], automaton.walk(tokens[:part.before])[0])[1])
+    automaton, tokens = Automaton(found, n, scale), found.ending[0].tolist()
+    assert len(parts) == 5 and total == Counter(known)
+    assert math.isclose(sum(walked), automaton.walk(tokens[1:], automaton.walk(tokens[:1])[0])[1], rel_tol=1e-9)
 
 
 def test_mix_meets_targets(spark, docs, none, rows):

@@ -36,7 +36,7 @@ def texts():
 def folder(spark, texts, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("tables"))
     write = lambda rows, schema, name: spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{path}/{name}.parquet")
-    write([(k, t, "en", "abc"[k % 3] if k % 7 else None, t and len(t), k, k, k, k) for k, t in texts.items()],
+    write([(k, t, "en", "abc"[k % 3] if k % 7 else None, None if t is None else len(t), k, k, k, k) for k, t in texts.items()],
           "doc_id bigint, text string, lang string, source string, n_chars bigint, copies bigint, target bigint, words_of_text bigint, repeats bigint", "documents")
     write([(k, int(k != 32)) for k in texts if k % 2 == 0], "doc_id bigint, quality int", "labels")
     write([(1, "u", PAGE), (2, "u", PAGE), (3, "u", "short"), (4, "u", "short"), (5, "u", None)], "page_id bigint, url string, html string", "pages")
