@@ -14,7 +14,8 @@ The automaton grows with the corpus, so no task holds all of it.  Texts are deal
 chunks.  A chunk tells the buckets of its n-grams, by hash, how often it holds each one, and
 gets back how often all training texts do.  From these it builds the states and arcs
 that its own texts can reach, and walks them.  An n-gram that is everywhere is asked for once by
-each chunk.  A very long text is walked in pieces: two words before a piece lead to its state.
+each chunk.  One range of hashes is asked for after the other, which bounds the disk that the
+questions need.  A very long text is walked in pieces: two words before a piece lead to its state.
 
 Tokens are runs of other than ASCII white space, A-Z lower-cased, and one end token
 for each text, which also stands before its first word.  A null text counts as empty.
@@ -24,6 +25,7 @@ Every row gives one row.  Words and n-grams go by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +42,11 @@ ADDED = 0.1
 PRIOR = (100.0, 10.0)
 CHUNK_BYTES = 4 << 20
 PIECE_TOKENS = 1 << 20
-#: Tokens of all texts for each bucket of n-grams.
+#: Tokens of all texts for each bucket of n-grams, and the ranges of buckets.
 BUCKET_TOKENS = 2 << 20
+RANGES = 4
+#: Stands for the log-probability of an n-gram that has no arc.
+MISSING = 1.0
 END = np.uint64(0x5851F42D4C957F2D)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 CHUNKS = ("chunk bigint, piece bigint, id binary, twin binary, trained binary, size binary, word binary, token binary, "
@@ -61,13 +66,6 @@ class Texts(NamedTuple):
         return np.arange(len(self.token)) - np.repeat(np.cumsum(self.size) - self.size, self.size)
 
 
-class Grams(NamedTuple):
-    """The different n-grams of texts, and at each token the number of the one, two and three
-    words that end there (-1: the text starts later)."""
-    key: np.ndarray    # ascending hashes, odd for single words
-    ending: list[np.ndarray]
-
-
 def numbered(text: np.ndarray, offsets: np.ndarray) -> Texts:
     starts, ends, first = words(text, offsets)
     size = np.diff(first) + 2
@@ -89,78 +87,72 @@ def _piece(texts: Texts, start: int, stop: int, before: int) -> Texts:
     return Texts(np.array([len(token)]), texts.word[used], token.astype(np.uint32), before)
 
 
-def grams(texts: Texts) -> Grams:
+def gram_keys(texts: Texts) -> list[np.ndarray]:
+    """Hashes of the one, two and three words that end at each token; odd for single words,
+    and 0 where the text has fewer words so far."""
     hashes, within = texts.word[texts.token], texts.within()
     keys, key = [hashes | np.uint64(1)], hashes
     for length in (2, 3):
         key = np.append(key[:1], key[:-1]) * STEP + hashes
-        keys.append((key & ~np.uint64(1))[within >= length - 1])
-    distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
-    ending, at = [], 0
-    for k, part in enumerate(keys):
-        ending.append(np.full(len(hashes), -1))
-        ending[-1][within >= k] = number[at:at + len(part)]
-        at += len(part)
-    return Grams(distinct, ending)
+        keys.append(np.where(within >= length - 1, key & ~np.uint64(1), np.uint64(0)))
+    return keys
+
 
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are equal ranges of hashes, so keys in order are in the order of their buckets."""
+    return (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
 
-def trained_counts(texts: Texts, found: Grams, trained: np.ndarray) -> np.ndarray:
-    """How often each n-gram stands in the texts that are ``trained``."""
-    learned = np.repeat(trained, texts.size) & (texts.within() >= texts.before)
-    return sum(np.bincount(ending[learned & (ending >= 0)], minlength=len(found.key)) for ending in found.ending)
+
+def counted_grams(texts: Texts, trained: np.ndarray, first: int, last: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams in some buckets, and how often they stand in texts that are ``trained``."""
+    learned, keys, counted = np.repeat(trained, texts.size) & (texts.within() >= texts.before), [], []
+    for key in gram_keys(texts):
+        bucket = bucket_of(key, buckets)
+        own = (key > 0) & (bucket >= first) & (bucket < last)
+        keys.append(key[own])
+        counted.append(learned[own])
+    distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(number, np.concatenate(counted), len(distinct)).astype(np.int64)
 
 
 class Automaton:
-    """States and arcs for the n-grams of some texts; ``n``: their counts in the training texts.
+    """The states that texts run through, and the arcs between them.
 
-    State 0 is the root, and n-gram ``g`` of one or two words is state ``g + 1``.
+    ``n`` has the training counts of the texts' different n-grams, by ascending hash.  An
+    n-gram's arc leads from the state of its history to that of its last two words.  So at each token
+    there is one arc at most from a state of no, one or two words.
     """
 
-    def __init__(self, found: Grams, n: np.ndarray, scale: float) -> None:
-        one, two, three = found.ending
-        size = len(found.key)
-        chance, into = np.zeros(size), np.zeros(size, np.int64)
-        fail, leave = np.zeros(size + 1, np.int64), np.zeros(size + 1)
-        chance[one] = (n[one] + ADDED) / scale
-        arcs = [(np.unique(one), np.unique(one))]
-        into[one] = np.where(n[one] > 0, one + 1, 0)
-        for k, (shorter, longer) in enumerate(((one, two), (two, three))):
-            _, at = np.unique(longer, return_index=True)
-            at = at[longer[at] >= 0]
-            at = at[n[longer[at]] > 0]
-            gram, history = longer[at], shorter[at - 1]
-            chance[gram] = (n[gram] + PRIOR[k] * chance[shorter[at]]) / (n[history] + PRIOR[k])
-            into[gram] = two[at] + 1
-            arcs.append(((history + 1) * size + one[at], gram))
-            seen = shorter[shorter >= 0]
-            leave[seen + 1] = np.log10(PRIOR[k] / (n[seen] + PRIOR[k]))
-        fail[two[two >= 0] + 1] = one[two >= 0] + 1
-        self.size = size
-        self.arcs = {key: gram for part in arcs for key, gram in zip(*map(np.ndarray.tolist, part))}
-        with np.errstate(divide="ignore"):
-            self.weight = np.log10(chance).tolist()
-        self.into, self.fail, self.leave = into.tolist(), fail.tolist(), leave.tolist()
-
-    def walk(self, tokens: list[int], state: int = 0) -> tuple[int, float]:
-        """The state after the tokens, given as numbers of single words, and their log10 probability."""
-        arcs, size, weight, into, fail, leave = self.arcs, self.size, self.weight, self.into, self.fail, self.leave
-        total = 0.0
-        for token in tokens:
-            arc = arcs.get(state * size + token)
-            while arc is None:
-                total += leave[state]
-                state = fail[state]
-                arc = arcs.get(state * size + token)
-            total += weight[arc]
-            state = into[arc]
+    def __init__(self, texts: Texts, n: np.ndarray, scale: float) -> None:
+        keys = gram_keys(texts)
+        _, number = np.unique(np.concatenate(keys), return_inverse=True)
+        # Number 0 is that of the missing n-grams; there is at least one.
+        self.counts = [np.append(0, n)[part] for part in np.split(number, 3)]
+        one = self.counts[0]
+        chance = (one + ADDED) / scale
+        self.base = np.log10(chance)
+        arcs, leave = [self.base], [np.zeros(len(one))]
+        for prior, history, count in zip(PRIOR, self.counts, self.counts[1:]):
+            seen = np.append(0, history[:-1])
+            chance = (count + prior * chance) / (seen + prior)
+            arcs.append(np.where(count > 0, np.log10(chance), MISSING))
+            leave.append(np.log10(prior / (seen + prior)))
+        self.arcs, self.leave, self.known = [a.tolist() for a in arcs], [w.tolist() for w in leave], (one > 0).tolist()
+
+    def walk(self, start: int, stop: int, state: int = 0) -> tuple[int, float]:
+        """Read tokens from left to right: the words of the last state, and the log10 probability."""
+        arcs, leave, known, total = self.arcs, self.leave, self.known, 0.0
+        for at in range(start, stop):
+            arc = arcs[state][at]
+            while arc == MISSING:
+                total += leave[state][at]
+                state -= 1
+                arc = arcs[state][at]
+            total += arc
+            state = (state + 1 if state < 2 else 2) if known[at] else 0
         return state, total
 
 
-def _bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where the keys of each bucket start: buckets are equal ranges of hashes."""
-    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
-
-
 def _blob(values: np.ndarray) -> bytes:
     return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
 
@@ -193,18 +185,19 @@ def _texts(row: dict) -> tuple[Texts, np.ndarray]:
     return Texts(*[np.frombuffer(row[k], kind) for k, kind in kinds.items()], 2 if row["piece"] else 1), np.frombuffer(row["trained"], bool)
 
 
-def _corpus_counts(chunks: DataFrame, buckets: int) -> DataFrame:
+def _corpus_counts(chunks: DataFrame, first: int, last: int, buckets: int) -> DataFrame:
     """For each chunk and bucket, the counts ``n`` of the chunk's n-grams in all training texts,
     and once for each bucket its different training words, ``n_words``."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                texts, trained = _texts(row)
-                found = grams(texts)
-                n, at = trained_counts(texts, found, trained), _bounds(found.key, buckets).tolist()
-                parts = [(b, a, z) for b, (a, z) in enumerate(zip(at, at[1:])) if a < z]
-                yield pa.RecordBatch.from_pydict({"chunk": [row["chunk"]] * len(parts), "bucket": [b for b, _, _ in parts],
-                                                  "key": [found.key[a:z].tobytes() for _, a, z in parts], "n": [_blob(n[a:z]) for _, a, z in parts]})
+            for k in range(len(batch)):
+                row = batch.slice(k, 1).to_pylist()[0]
+                keys, n = counted_grams(*_texts(row), first, last, buckets)
+                at = np.searchsorted(bucket_of(keys, buckets), np.arange(first, last + 1)).tolist()
+                parts = [(b, a, z) for b, a, z in zip(range(first, last), at, at[1:]) if a < z]
+                yield pa.RecordBatch.from_pydict({"chunk": pa.array([row["chunk"]] * len(parts), pa.int64()), "bucket": pa.array([b for b, _, _ in parts], pa.int64()),
+                                                  "key": pa.array([keys[a:z].tobytes() for _, a, z in parts], pa.binary()),
+                                                  "n": pa.array([_blob(n[a:z]) for _, a, z in parts], pa.binary())})
 
     def add(asked: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k, np.uint64) for k in asked["key"].to_pylist()]
@@ -224,16 +217,15 @@ def _walked(chunks: DataFrame, counts: DataFrame, scale: float) -> DataFrame:
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         row = chunk.to_pylist()[0]
         texts, _ = _texts(row)
-        found = grams(texts)
         n = np.concatenate([_counts(r["n"], r["size"]) for r in answers.sort_by("bucket").to_pylist()])
-        automaton, tokens = Automaton(found, n, scale), found.ending[0]
+        automaton = Automaton(texts, n, scale)
         stop, counted = np.cumsum(texts.size), texts.within() >= texts.before
         first = stop - texts.size
-        known, base = (np.add.reduceat(values * counted, first) for values in (n[tokens] > 0, np.log10((n[tokens] + ADDED) / scale)))
+        known, base = (np.add.reduceat(values * counted, first) for values in (automaton.counts[0] > 0, automaton.base))
         scores = []
         for a, z in zip(first.tolist(), stop.tolist()):
-            state, _ = automaton.walk(tokens[a:a + texts.before].tolist())
-            scores.append(automaton.walk(tokens[a + texts.before:z].tolist(), state)[1])
+            state, _ = automaton.walk(a, a + texts.before)
+            scores.append(automaton.walk(a + texts.before, z, state)[1])
         marks = [np.frombuffer(row[k], np.int64) for k in ("id", "twin")]
         return pa.table({"id": marks[0], "twin": marks[1], "piece": np.full(len(first), row["piece"]), "n_tokens": texts.size - texts.before,
                          "n_known": known.astype(np.int64), "base_score": base, "score": pa.array(scores, pa.float64())})
@@ -252,7 +244,8 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", into: str
     marks = [F.xxhash64(F.col(text)).alias("id"), F.xxhash64(F.lit(1), F.col(text)).alias("twin")]
     chunks = stored(_chunks(docs.select(*marks, F.coalesce(training, F.lit(False)).alias("trained"), F.col(text).alias("text"))), "text-chunks")
     tokens, total = chunks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_trained"), F.lit(0))).first()
-    counts = stored(_corpus_counts(chunks, 1 + tokens // BUCKET_TOKENS), "n-gram-counts")
+    each = 1 + tokens // BUCKET_TOKENS // RANGES
+    counts = reduce(DataFrame.union, [stored(_corpus_counts(chunks, k * each, (k + 1) * each, RANGES * each), "n-gram-counts") for k in range(RANGES)])
     distinct = counts.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
     found = stored(_walked(chunks, counts.drop("n_words"), float(total + ADDED * (distinct + 1))), "text-scores")
     names = ["n_tokens", "n_known", "base_score", "score"]

@@ -213,22 +213,19 @@ def test_language_model_knows_every_n_gram(spark, monkeypatch):
 
 
 def test_pieces_of_a_text_score_as_the_whole():
-    from candela.llm.language_model import Automaton, grams, numbered, pieces, trained_counts
-    data = sentence(8, 3000).encode()
+    from candela.llm.language_model import Automaton, counted_grams, numbered, pieces
+    data, trained, scale = sentence(8, 3000).encode(), np.array([True]), 4000.0
     whole = numbered(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
-    found = grams(whole)
-    n, scale, walked = trained_counts(whole, found, np.array([True])), 4000.0, []
-    known = dict(zip(found.key.tolist(), n.tolist()))
-    parts = list(pieces(whole, 700))
-    total = Counter()
+    parts, counts = list(pieces(whole, 700)), lambda t: dict(zip(*map(np.ndarray.tolist, counted_grams(t, trained, 0, 1, 1))))
+    known, total = counts(whole), Counter()
+
+    def score(texts):
+        automaton = Automaton(texts, np.array([known[k] for k in sorted(counts(texts))]), scale)
+        return automaton.walk(texts.before, len(texts.token), automaton.walk(0, texts.before)[0])[1]
     for part in parts:
-        own = grams(part)
-        total.update(dict(zip(own.key.tolist(), trained_counts(part, own, np.array([True])).tolist())))
-        automaton, tokens = Automaton(own, np.array([known[k] for k in own.key.tolist()]), scale), own.ending[0].tolist()
-        walked.append(automaton.walk(tokens[part.before:], automaton.walk(tokens[:part.before])[0])[1])
-    automaton, tokens = Automaton(found, n, scale), found.ending[0].tolist()
+        total.update(counts(part))
     assert len(parts) == 5 and total == Counter(known)
-    assert math.isclose(sum(walked), automaton.walk(tokens[1:], automaton.walk(tokens[:1])[0])[1], rel_tol=1e-9)
+    assert math.isclose(sum(map(score, parts)), score(whole), rel_tol=1e-9)
 
 
 def test_mix_meets_targets(spark, docs, none, rows):
