@@ -43,7 +43,7 @@ PRIOR = (100.0, 10.0)
 CHUNK_BYTES = 4 << 20
 PIECE_TOKENS = 1 << 20
 #: Tokens of all texts for each bucket of n-grams, and the ranges of buckets.
-BUCKET_TOKENS = 2 << 20
+BUCKET_TOKENS = 1 << 19
 RANGES = 4
 #: Stands for the log-probability of an n-gram that has no arc.
 MISSING = 1.0
