@@ -14,8 +14,8 @@ The automaton grows with the corpus, so no task holds all of it.  Texts are deal
 chunks.  A chunk tells the buckets of its n-grams, by hash, how often it holds each one, and
 gets back how often all training texts do.  From these it builds the states and arcs
 that its own texts can reach, and walks them.  An n-gram that is everywhere is asked for once by
-each chunk.  One range of hashes is asked for after the other, which bounds the disk that the
-questions need.  A very long text is walked in pieces: two words before a piece lead to its state.
+each chunk.  One range of hashes is asked for after the other, and one part of the chunks is
+walked after the other, which bounds the disk that this needs.  A very long text is walked in pieces: two words before a piece lead to its state.
 
 Tokens are runs of other than ASCII white space, A-Z lower-cased, and one end token
 for each text, which also stands before its first word.  A null text counts as empty.
@@ -40,9 +40,9 @@ from candela.llm.textbytes import slices, text_bytes, word_hashes, words
 ADDED = 0.1
 #: Words that the shorter history lends to one of one word and of two.
 PRIOR = (100.0, 10.0)
-CHUNK_BYTES = 4 << 20
-PIECE_TOKENS = 1 << 20
-#: Tokens of all texts for each bucket of n-grams, and the ranges of buckets.
+CHUNK_BYTES = 2 << 20
+PIECE_TOKENS = 1 << 18
+#: Tokens of all texts for each bucket of n-grams, and the ranges of buckets and of chunks.
 BUCKET_TOKENS = 1 << 19
 RANGES = 4
 #: Stands for the log-probability of an n-gram that has no arc.
@@ -137,12 +137,13 @@ class Automaton:
             chance = (count + prior * chance) / (seen + prior)
             arcs.append(np.where(count > 0, np.log10(chance), MISSING))
             leave.append(np.log10(prior / (seen + prior)))
-        self.arcs, self.leave, self.known = [a.tolist() for a in arcs], [w.tolist() for w in leave], (one > 0).tolist()
+        self.arcs, self.leave, self.known = arcs, leave, one > 0
 
     def walk(self, start: int, stop: int, state: int = 0) -> tuple[int, float]:
         """Read tokens from left to right: the words of the last state, and the log10 probability."""
-        arcs, leave, known, total = self.arcs, self.leave, self.known, 0.0
-        for at in range(start, stop):
+        arcs, leave, (known,) = ([values[start:stop].tolist() for values in part] for part in (self.arcs, self.leave, [self.known]))
+        total = 0.0
+        for at in range(stop - start):
             arc = arcs[state][at]
             while arc == MISSING:
                 total += leave[state][at]
@@ -247,7 +248,9 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", into: str
     each = 1 + tokens // BUCKET_TOKENS // RANGES
     counts = reduce(DataFrame.union, [stored(_corpus_counts(chunks, k * each, (k + 1) * each, RANGES * each), "n-gram-counts") for k in range(RANGES)])
     distinct = counts.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
-    found = stored(_walked(chunks, counts.drop("n_words"), float(total + ADDED * (distinct + 1))), "text-scores")
+    own = F.pmod(F.xxhash64("chunk"), F.lit(RANGES))
+    found = reduce(DataFrame.union, [stored(_walked(chunks.where(own == k), counts.where(own == k).drop("n_words"), float(total + ADDED * (distinct + 1))), "text-scores")
+                                     for k in range(RANGES)])
     names = ["n_tokens", "n_known", "base_score", "score"]
     found = (found.groupBy("id", "twin", "piece").agg(*[F.first(c).alias(c) for c in names])
              .groupBy(F.col("id").alias("_id"), F.col("twin").alias("_twin")).agg(*[F.sum(c).alias(f"_{c}") for c in names]))
