@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.storage import small_batches, stored
+from candela.llm.storage import batches_of_bytes, stored
 from candela.llm.textbytes import slices, text_bytes, word_hashes, words
 
 ADDED = 0.1
@@ -234,23 +234,28 @@ def _walked(chunks: DataFrame, counts: DataFrame, scale: float) -> DataFrame:
     return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(score, RESULTS)
 
 
+def _scores(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Scores of all texts, piece by piece, and the number of training tokens."""
+    chunks = stored(_chunks(texts), "text-chunks")
+    tokens, total = chunks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_trained"), F.lit(0))).first()
+    each = 1 + tokens // BUCKET_TOKENS // RANGES
+    counts = reduce(DataFrame.union, [stored(_corpus_counts(chunks, k * each, (k + 1) * each, RANGES * each), "n-gram-counts") for k in range(RANGES)])
+    distinct = counts.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+    scale, own = float(total + ADDED * (distinct + 1)), F.pmod(F.xxhash64("chunk"), F.lit(RANGES))
+    parts = [_walked(chunks.where(own == k), counts.where(own == k).drop("n_words"), scale) for k in range(RANGES)]
+    return reduce(DataFrame.union, [stored(part, "text-scores") for part in parts]), total
+
+
 def score_texts(docs: DataFrame, training: Column, text: str = "text", into: str = "model") -> DataFrame:
     """``docs`` without the text and with the struct ``into``: ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (single words alone) and ``score``.
 
     The model learns from the rows where ``training`` is true.
     """
-    small_batches(docs.sparkSession, 2000)
     # Rows with equal texts have equal scores, so a text's hashes stand for its rows.
     marks = [F.xxhash64(F.col(text)).alias("id"), F.xxhash64(F.lit(1), F.col(text)).alias("twin")]
-    chunks = stored(_chunks(docs.select(*marks, F.coalesce(training, F.lit(False)).alias("trained"), F.col(text).alias("text"))), "text-chunks")
-    tokens, total = chunks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_trained"), F.lit(0))).first()
-    each = 1 + tokens // BUCKET_TOKENS // RANGES
-    counts = reduce(DataFrame.union, [stored(_corpus_counts(chunks, k * each, (k + 1) * each, RANGES * each), "n-gram-counts") for k in range(RANGES)])
-    distinct = counts.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
-    own = F.pmod(F.xxhash64("chunk"), F.lit(RANGES))
-    found = reduce(DataFrame.union, [stored(_walked(chunks.where(own == k), counts.where(own == k).drop("n_words"), float(total + ADDED * (distinct + 1))), "text-scores")
-                                     for k in range(RANGES)])
+    with batches_of_bytes(docs.sparkSession):
+        found, total = _scores(docs.select(*marks, F.coalesce(training, F.lit(False)).alias("trained"), F.col(text).alias("text")))
     names = ["n_tokens", "n_known", "base_score", "score"]
     found = (found.groupBy("id", "twin", "piece").agg(*[F.first(c).alias(c) for c in names])
              .groupBy(F.col("id").alias("_id"), F.col("twin").alias("_twin")).agg(*[F.sum(c).alias(f"_{c}") for c in names]))

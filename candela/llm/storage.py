@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candela.session import checkpoint_root, materialize
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,6 +30,17 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(BATCH_ROWS, str(rows))
 
 
+@contextmanager
+def batches_of_bytes(spark: SparkSession, size: int = 4 << 20) -> Iterator[None]:
+    """Hand Python workers about ``size`` bytes of rows at a time in all jobs that run meanwhile."""
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
+
+
 @contextmanager
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Let Spark remove a query's shuffle files as soon as the query has ended."""
