@@ -29,6 +29,8 @@ from tokenizers import Tokenizer
 
 #: Distinct words whose ids a worker remembers; more are encoded again.
 WORDS_KEPT = 1 << 17
+#: The same for pairs of neighbouring tokens, of which new words hold mostly known ones.
+PAIRS_KEPT = 1 << 19
 
 
 def byte_letters() -> dict[int, str]:
@@ -96,15 +98,21 @@ class TrieBpe:
             if stem != token:
                 letters[-1] += self.end
             found = self.merged(letters) == ([before, token] if before else [token])
-            if len(self.fitting) > WORDS_KEPT:
+            if len(self.fitting) > PAIRS_KEPT:
                 self.fitting.clear()
             self.fitting[before, token] = found
         return found
 
     def last_token(self, prefix: str, end: int, last: list[str], mark: str = "") -> str:
-        """The last token of the first ``end`` letters, from those of the shorter prefixes."""
-        fitting, ids = self.fitting, self.ids
-        for start in range(end - self.longest if end > self.longest else 0, end):
+        """The last token of the first ``end`` letters, from those of the shorter prefixes.
+
+        Only one token fits, so the likely ones are tried first: the last one grown by a letter, then short ones.
+        """
+        fitting, ids, before = self.fitting, self.ids, last[end - 1]
+        token = before + prefix[end - 1] + mark
+        if token in ids and fitting.get((last[end - 1 - len(before)], token)):
+            return token
+        for start in range(end - 1, max(end - self.longest, 0) - 1, -1):
             token = prefix[start:end] + mark
             if token in ids:
                 found = fitting.get((last[start], token))
