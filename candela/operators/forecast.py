@@ -2,8 +2,9 @@
 
 A sample is a 60 x 25 window of scaled features; the target is the scaled
 close two sessions ahead.  The model is a Spark ML linear regression on the
-flattened window, fitted on squared error with L-BFGS, whose passes cost
-O(rows x features) where normal equations would cost O(rows x features^2).
+flattened window, fitted on squared error with L-BFGS.  Squared error depends on the
+windows only through their number, means and cross-products.  These are summed once, and
+every fit reads a few thousand weighted samples that have the same ones (``condense``).
 It is fitted around the window's last close: the regression learns the move
 from the last input close (in target units) to the target, and the forecast
 adds that move back.  With strong regularisation the move shrinks to zero and
@@ -19,38 +20,99 @@ of infinite regularisation: every forecast is the window's last close.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.operators.dataset import unscale
+from candela.session import materialize
 
 REG_PARAMS = (100.0, 10.0, 1.0, 0.1, 0.01)
 PATIENCE = 2
 #: Fits end when they converge.  One that reaches this many steps is reported as not converged.
 MAX_ITER = 1000
+#: Windows multiplied at once, which bounds a task's memory.
+BLOCK = 1024
+#: A value that varies by less than this share of its mean counts as constant: float windows hold no finer steps.
+FLOAT_STEP = 1e-7
 
 
 def as_vectors(sequences: DataFrame, fitted: dict[str, tuple[float, float]]) -> DataFrame:
-    """Flatten each window into one Spark ML vector.
+    """Flatten each window into the array ``window`` and the Spark ML vector ``features``.
 
     ``offset`` is the window's last close in target units; ``label`` the
     scaled target minus that offset.
     """
     lo, scale = fitted["target_close"]
-    return (sequences.withColumn("features", array_to_vector(F.flatten("x")))
+    return (sequences.withColumn("window", F.flatten("x")).withColumn("features", array_to_vector("window"))
             .withColumn("offset", (F.col("last_close") - F.lit(lo)) / F.lit(scale))
             .withColumn("label", F.col("y_reg").cast("double") - F.col("offset")).drop("x"))
 
 
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The summed products of every two values of a sample (1, its window, its label), by the first one's place."""
+    sums = None
+    for batch in batches:
+        labels = batch["label"].to_numpy(zero_copy_only=False)
+        windows = batch["window"].flatten().to_numpy(zero_copy_only=False).reshape(len(labels), -1) if len(labels) else labels
+        for k in range(0, len(labels), BLOCK):
+            part = windows[k:k + BLOCK]
+            rows = np.column_stack([np.ones(len(part)), part, labels[k:k + BLOCK]])
+            sums = rows.T @ rows if sums is None else np.add(sums, rows.T @ rows, out=sums)
+    for k in range(0, 0 if sums is None else len(sums), 256):
+        part = sums[k:k + 256]
+        cuts = np.arange(len(part) + 1, dtype=np.int32) * len(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(k, k + len(part), dtype=np.int32)),
+                                          pa.ListArray.from_arrays(pa.array(cuts), pa.array(part.ravel()))], ["place", "sums"])
+
+
+def condense(samples: DataFrame) -> DataFrame:
+    """Weighted samples (``features``, ``label``, ``weight``), two for each value of a sample, that
+    have the number, means and cross-products of all ``samples`` (``window``, ``label``).
+
+    A linear model therefore has the same squared error on both.  The windows are read once
+    and never stored; what leaves a task has the size of one table of products.
+    """
+    spark = samples.sparkSession
+    # A table of products is far larger than a task's share of rows may be, so few tasks make one.
+    tasks = samples.select("window", "label").coalesce(4 * spark.sparkContext.defaultParallelism)
+    totals = (tasks.mapInArrow(_products, "place int, sums array<double>").groupBy("place")
+              .agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
+              .select("place", vector_to_array("sums").alias("sums")).toArrow().sort_by("place"))
+    if not totals.num_rows:
+        return spark.createDataFrame([], "features array<double>, label double, weight double").withColumn("features", array_to_vector("features"))
+    sums = totals["sums"].combine_chunks().flatten().to_numpy().reshape(totals.num_rows, -1)
+    n, means = sums[0, 0], sums[0, 1:] / sums[0, 0]
+    spread = sums[1:, 1:] / n - np.outer(means, means)
+    deviations = np.sqrt(np.maximum(np.diag(spread), 0))
+    deviations[deviations <= FLOAT_STEP * np.abs(means)] = 0
+    units = np.where(deviations > 0, deviations, 1)
+    varies = np.outer(deviations > 0, deviations > 0)
+    # Along each principal axis, one sample on either side of the means.
+    sizes, axes = np.linalg.eigh(np.where(varies, spread / np.outer(units, units), 0))
+    steps = (axes * np.sqrt(np.maximum(sizes, 0) * len(means))).T * deviations
+    rows = np.concatenate([means + steps, means - steps])
+    cuts = np.arange(len(rows) + 1, dtype=np.int32) * (len(means) - 1)
+    table = pa.table({"features": pa.ListArray.from_arrays(pa.array(cuts), pa.array(rows[:, :-1].ravel())),
+                      "label": rows[:, -1], "weight": np.full(len(rows), n / len(rows))})
+    return materialize(spark.createDataFrame(table).withColumn("features", array_to_vector("features")), "condensed-windows")
+
+
 def train_forecaster(train: DataFrame, reg_param: float = REG_PARAMS[0],
                      max_iter: int = MAX_ITER) -> LinearRegressionModel:
-    """Fit one regressor on squared error from flattened windows to the scaled target."""
-    lr = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
+    """Fit one regressor on squared error from condensed windows to the scaled target."""
+    n, squares = train.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("weight"))).first()
+    # Regularisation counts in standard deviations, which Spark takes as larger for fewer, heavier samples.
+    same = math.sqrt((n - squares / n) / (n - 1)) if n > 1 else 1.0
+    lr = LinearRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg_param * same,
                           elasticNetParam=0.0, solver="l-bfgs", maxIter=max_iter,
                           standardization=True)
     return lr.fit(train)
@@ -58,7 +120,7 @@ def train_forecaster(train: DataFrame, reg_param: float = REG_PARAMS[0],
 
 def _rmse(model: LinearRegressionModel, df: DataFrame) -> float:
     from pyspark.ml.evaluation import RegressionEvaluator
-    return RegressionEvaluator(labelCol="label", predictionCol="prediction",
+    return RegressionEvaluator(labelCol="label", predictionCol="prediction", weightCol="weight",
                                metricName="rmse").evaluate(model.transform(df))
 
 
@@ -81,17 +143,8 @@ def select_forecaster(vectors: DataFrame, reg_params: tuple[float, ...] = REG_PA
     fit's steps, whether it converged and whether it is the chosen model.  Test rows
     are never read.
     """
-    spark = vectors.sparkSession
-    # Every candidate reads the same windows: keep them (memory, then disk)
-    # for the whole search instead of re-reading and re-flattening them for
-    # each fit.  A lost block is recomputed from the stored sequences.
-    train = vectors.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    val = vectors.filter(F.col("split") == "val").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _search(spark, train, val, reg_params, patience, model_path)
-    finally:
-        train.unpersist()
-        val.unpersist()
+    train, val = (condense(vectors.filter(F.col("split") == split)) for split in ("train", "val"))
+    return _search(vectors.sparkSession, train, val, reg_params, patience, model_path)
 
 
 def _search(spark, train: DataFrame, val: DataFrame, reg_params: tuple[float, ...],

@@ -138,7 +138,7 @@ def train_price_forecaster(spark: SparkSession, folder: str) -> DataFrame:
     (no iterations, NULL losses and path).
     """
     run = ForecastRun(spark, folder)
-    train = run.vectors.filter(F.col("split") == "train")
+    train = M.condense(run.vectors.filter(F.col("split") == "train"))
     schema = ("iterations int, n_features int, train_rmse double, train_r2 double, "
               "model_path string")
     if train.isEmpty():
@@ -149,7 +149,8 @@ def train_price_forecaster(spark: SparkSession, folder: str) -> DataFrame:
         s = model.summary
         row = (int(s.totalIterations), len(model.coefficients), float(s.rootMeanSquaredError),
                float(s.r2), run.model_path)
-    return spark.createDataFrame([row], schema).withColumn("n_train", F.lit(train.count()))
+    n_train = round(train.agg(F.sum("weight")).first()[0] or 0)
+    return spark.createDataFrame([row], schema).withColumn("n_train", F.lit(n_train).cast("bigint"))
 
 
 def select_forecaster(spark: SparkSession, folder: str) -> DataFrame:
