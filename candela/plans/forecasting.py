@@ -2,9 +2,9 @@
 
 The chain is training mart -> gap fill -> labels -> scaling fitted on train
 -> 60-step sequences -> model fitted on train and chosen on val -> test
-predictions and a live forecast.  The filled rows and the sequences are
-written under the checkpoint folder before fitting, so the iterative fit and
-the later scoring read stored files instead of recomputing every layer.
+predictions and a live forecast.  The filled rows are written under the checkpoint
+folder before fitting, so that no later step recomputes every layer.  The sequences
+are 60 times as large: each step cuts them anew from the filled rows.
 """
 
 from __future__ import annotations
@@ -51,12 +51,11 @@ class ForecastRun:
     @cached_property
     def sequences(self) -> DataFrame:
         rows = D.scale_rows(self.filled, self.fitted, keep_raw_close=True)
-        return materialize(D.build_sequences(rows), "training-sequences")
+        return D.build_sequences(rows)
 
     @cached_property
     def vectors(self) -> DataFrame:
-        """Flattened windows; each pass of the fit re-reads the stored sequences,
-        which keeps executor memory flat however many windows there are."""
+        """Flattened windows, never stored."""
         return M.as_vectors(self.sequences, self.fitted)
 
     @property
