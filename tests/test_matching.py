@@ -31,3 +31,13 @@ def test_indexed_join_matches_brute_force(spark):
     rows = substring_pairs(t, ["a", "b"], n, "needle").collect()
     assert {(r.tid, r.nid) for r in rows} == expected and len(rows) == len(expected)
     assert substring_pairs(t, ["a"], n.limit(0), "needle").count() == 0
+
+
+def test_texts_are_cut_into_small_slices():
+    import pyarrow as pa
+    from candela.operators.matching import slices
+    texts = pa.array(["ab", None, "", "é" * 50, "c"] * 30)
+    parts = slices(texts, 200)
+    assert pa.concat_arrays(parts) == texts and len(parts) > 10
+    assert all(sum(len((t or "").encode()) for t in part.to_pylist()) <= 300 for part in parts)
+    assert slices(texts.slice(0, 0))[0].to_pylist() == []
