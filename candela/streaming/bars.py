@@ -40,6 +40,8 @@ BAR_KEY = ["ticker", "bar_time"]
 SESSION_KEY = ["symbol", "trade_date"]
 POLL_INTERVAL = "300 seconds"
 LATE = "8 days"
+#: What a session's state needs of a polled bar: first what orders and names it, then its values.
+SEEN = ("polled", "poll_id", "at", "ticker", "open", "high", "low", "close", "volume")
 
 
 def poll_stream(spark: SparkSession, folder: str, name: str = "bar_polls",
@@ -57,6 +59,11 @@ def start_bar_ingest(polls: DataFrame, bar_table: str, checkpoint: str,
     return _start(polls, apply, checkpoint, trigger)
 
 
+def _plain(column: pd.Series) -> list:
+    """A column's values, with None for missing ones."""
+    return [None if v != v else v for v in column.tolist()]
+
+
 def _rolled_up(bars: dict[str, list]) -> dict | None:
     """One session's row from its stored bars, by ``"bar_time ticker"``."""
     kept = [bars[k] for k in sorted(bars, key=lambda k: (int(k.split(" ", 1)[0]), k)) if bars[k][3] > 0 and (bars[k][4] or 0) > 0]
@@ -78,13 +85,14 @@ def session_updates(polls: DataFrame) -> DataFrame:
             state.remove()
             return
         bars = json.loads(state.get[0]) if state.exists else {}
-        known = len(bars)
-        polled = pd.concat(frames).sort_values(["polled", "poll_id"]).drop_duplicates(["ticker", "at"])
-        polled = polled.astype(object).where(polled.notna(), None)
-        for row in polled.itertuples(index=False):
-            bars.setdefault(f"{row.at} {row.ticker}", [row.open, row.high, row.low, row.close, row.volume, row.polled])
+        known, frames = len(bars), list(frames)
+        session_end = int(frames[0]["session_end"].iloc[0])
+        # Plain lists: a session has few rows, for which data frame operations take far longer than the work itself.
+        rows = [row for frame in frames for row in zip(*(_plain(frame[c]) for c in SEEN))]
+        for polled, _, at, ticker, *values in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1])):
+            bars.setdefault(f"{at} {ticker}", [*values, polled])
         state.update((json.dumps(bars),))
-        state.setTimeoutTimestamp(int(polled["session_end"].iloc[0]))
+        state.setTimeoutTimestamp(session_end)
         found = _rolled_up(bars) if len(bars) > known else None
         if found:
             yield pd.DataFrame([{"symbol": key[0], "trade_date": key[1]} | found])
