@@ -13,6 +13,8 @@ def test_windows_and_accuracy(spark, sf001):
     groups = run.filled.groupBy("split", "symbol").count()
     expected = groups.select(F.sum(F.greatest(F.col("count") - SEQUENCE_LENGTH, F.lit(0)))).first()[0]
     assert seq.count() == expected
+    # Windows are cut from the stored rows, never stored themselves.
+    assert set(seq.inputFiles()) == set(run.filled.inputFiles())
     assert seq.filter(F.size("x") != SEQUENCE_LENGTH).count() == 0
     # Every sample is at least the 61st row of its own (split, symbol) group,
     # so its window never reaches into another split or symbol.
