@@ -26,9 +26,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +73,34 @@ def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.ListArray.from_arrays(pa.array(cuts), pa.array(part.ravel()))], ["place", "sums"])
 
 
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of several tables of products, added up by their places."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        rows = batch["sums"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) if batch.num_rows else []
+        for place, row in zip(batch["place"].to_pylist(), rows):
+            if place in totals:
+                totals[place] += row
+            else:
+                totals[place] = row.copy()
+    if totals:
+        cuts = np.arange(len(totals) + 1, dtype=np.int32) * len(next(iter(totals.values())))
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()),
+                                          pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(list(totals.values()))))], ["place", "sums"])
+
+
+def summed_products(samples: DataFrame) -> DataFrame:
+    """The products of every two values of a sample (``place``, ``sums``), summed over all ``samples``.
+
+    Each task makes one table of products.  As many tasks add the tables up, each a few places
+    of all of them, so that none reads or holds more than about one table.
+    """
+    # A table of products is far larger than a task's share of rows may be, so few tasks make one.
+    tasks = 4 * samples.sparkSession.sparkContext.defaultParallelism
+    schema = "place int, sums array<double>"
+    return samples.select("window", "label").coalesce(tasks).mapInArrow(_products, schema).repartition(tasks, "place").mapInArrow(_added, schema)
+
+
 def condense(samples: DataFrame) -> DataFrame:
     """Weighted samples (``features``, ``label``, ``weight``), two for each value of a sample, that
     have the number, means and cross-products of all ``samples`` (``window``, ``label``).
@@ -82,11 +109,7 @@ def condense(samples: DataFrame) -> DataFrame:
     and never stored; what leaves a task has the size of one table of products.
     """
     spark = samples.sparkSession
-    # A table of products is far larger than a task's share of rows may be, so few tasks make one.
-    tasks = samples.select("window", "label").coalesce(4 * spark.sparkContext.defaultParallelism)
-    totals = (tasks.mapInArrow(_products, "place int, sums array<double>").groupBy("place")
-              .agg(Summarizer.sum(array_to_vector("sums")).alias("sums"))
-              .select("place", vector_to_array("sums").alias("sums")).toArrow().sort_by("place"))
+    totals = summed_products(samples).toArrow().sort_by("place")
     if not totals.num_rows:
         return spark.createDataFrame([], "features array<double>, label double, weight double").withColumn("features", array_to_vector("features"))
     sums = totals["sums"].combine_chunks().flatten().to_numpy().reshape(totals.num_rows, -1)
