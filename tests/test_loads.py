@@ -172,3 +172,12 @@ def test_history_csv_round_trip_numbers_lines_across_files_and_splits(spark, sf0
 
     for g, s in zip(got, source):
         assert [k for k in headers if text(g[k]) != text(s[k])] == [], (g, s)
+
+
+def test_exact_repeats_of_polls_are_found_in_even_shares(spark):
+    # Made-up polls: each row twice, and one that differs only in its price.
+    polls = spark.range(400).selectExpr("id % 200 AS poll_id", "timestamp'2024-01-02 04:00:00' AS bar_time", "1.5D AS close").union(
+        spark.sql("SELECT 7L, timestamp'2024-01-02 04:00:00', 2.5D"))
+    rows = jobs.without_repeats(polls).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.poll_id, r.close) for r in rows) == sorted([(k, 1.5) for k in range(200)] + [(7, 2.5)])
+    assert max(sum(r.task == t for r in rows) for t in range(4)) < 100
