@@ -1,6 +1,7 @@
 """Word-level BPE by a prefix-sharing trie, for tokenizer files with a word-end mark.
 
-A text falls into words at white space, so each distinct word is encoded once.
+A text falls into words, its runs of letters, digits or signs, so each distinct word is
+encoded once, whatever its case and whatever stands beside it.
 The distinct words are walked in sorted order, which is the depth-first order of
 their trie.  Every trie node keeps the last token of its prefix's encoding.  A
 longer prefix ends in the one token that fits behind the last token of what
@@ -19,7 +20,6 @@ import struct
 import sys
 import unicodedata
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Distinct words whose ids a worker remembers; more are encoded again.
-WORDS_KEPT = 1 << 17
+WORDS_KEPT = 1 << 19
+#: Pairs of tokens of which a worker remembers whether BPE keeps the border between them.
+PAIRS_KEPT = 1 << 17
+#: Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 1000
 
 
 def byte_letters() -> dict[int, str]:
@@ -96,7 +100,7 @@ class TrieBpe:
             if stem != token:
                 letters[-1] += self.end
             found = self.merged(letters) == ([before, token] if before else [token])
-            if len(self.fitting) > WORDS_KEPT:
+            if len(self.fitting) > PAIRS_KEPT:
                 self.fitting.clear()
             self.fitting[before, token] = found
         return found
@@ -142,11 +146,10 @@ class TrieBpe:
         return out
 
     def learn(self, words: set[str]) -> None:
-        """Encode runs of plain characters without white space, for later look-ups."""
-        split = {w: [p.encode().decode("latin-1").translate(self.letters) for p in PIECES.findall(w.lower())] for w in words}
-        ids = self.encode_words(set(chain.from_iterable(split.values())))
-        for word, pieces in split.items():
-            self.known[word] = pack(ids[pieces[0]] if len(pieces) == 1 else [k for p in pieces for k in ids[p]])
+        """Encode words of plain small characters, for later look-ups."""
+        spelled = {w: w.encode().decode("latin-1").translate(self.letters) for w in words}
+        ids = self.encode_words(set(spelled.values()))
+        self.known.update((w, pack(ids[letters])) for w, letters in spelled.items())
 
     def encode_odd(self, text: str) -> bytes:
         """A text with special tokens or rare characters: the library finds its words."""
@@ -164,8 +167,8 @@ class TrieBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         out: list[bytes] = []
-        for at in range(0, len(texts), 1000):
-            split = [t.split() if PLAIN.fullmatch(t) and not self.marks.search(t) else None for t in texts[at:at + 1000]]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [PIECES.findall(t.lower()) if PLAIN.fullmatch(t) and not self.marks.search(t) else None for t in texts[at:at + TEXTS_AT_ONCE]]
             if len(self.known) > WORDS_KEPT:
                 self.known.clear()
             new = set()
@@ -191,9 +194,12 @@ def encoded(text: Column, source: str) -> Column:
     their ``decoded`` text.  ``source`` is the tokenizer file's JSON text."""
     @F.arrow_udf("struct<ids:binary,decoded:string>")
     def encode_batch(column: pa.Array) -> pa.Array:
-        bpe = encoder(source)
-        ids = bpe.encode([t or "" for t in column.to_pylist()])
-        return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], ["ids", "decoded"])
+        bpe, parts = encoder(source), []
+        # Each part goes to Arrow at once, so few texts and ids are held as Python objects.
+        for at in range(0, max(len(column), 1), TEXTS_AT_ONCE):
+            ids = bpe.encode([t or "" for t in column.slice(at, TEXTS_AT_ONCE).to_pylist()])
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
 
     return encode_batch(text)

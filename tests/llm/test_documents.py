@@ -126,6 +126,17 @@ def test_word_bpe_knows_every_latin_letter():
         assert np.frombuffer(trie.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, hex(ord(c))
 
 
+def test_words_are_encoded_once_whatever_stands_beside_them(monkeypatch):
+    from candela.llm.bpe_trie import TrieBpe
+    from candela.llm.jobs import tokenizer_source
+    trie, asked = TrieBpe(tokenizer_source("word_bpe_49k.json")), []
+    encode_words = trie.encode_words
+    monkeypatch.setattr(trie, "encode_words", lambda words: asked.append(words) or encode_words(words))
+    first, second = trie.encode(["Over the hills"]), trie.encode(["(the HILLS, over!)"])
+    assert [len(words) for words in asked] == [3, 3]
+    assert [trie.decode(ids) for ids in first + second] == ["over</w> the</w> hills</w>", "(</w> the</w> hills</w> ,</w> over</w> !)</w>"]
+
+
 def test_word_bpe_equals_the_library(docs, rows):
     from tokenizers import Tokenizer
     from candela.llm.bpe_trie import encoded
