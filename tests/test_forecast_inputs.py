@@ -77,3 +77,8 @@ def test_live_forecast_rows(spark, folder, filled_by_hand):
         assert r.last_trade_date == last["trade_date"]
         assert r.last_close == last["close_price"]
         assert math.isfinite(r.predicted_close)
+
+
+def test_training_rows_load_the_history_file_once(spark, folder):
+    files = MarketLayers(spark, folder).training_mart.inputFiles()
+    assert files and not [f for f in files if "equity_history" in f]
