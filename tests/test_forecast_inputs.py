@@ -82,3 +82,9 @@ def test_live_forecast_rows(spark, folder, filled_by_hand):
 def test_training_rows_load_the_history_file_once(spark, folder):
     files = MarketLayers(spark, folder).training_mart.inputFiles()
     assert files and not [f for f in files if "equity_history" in f]
+
+
+def test_long_averages_take_no_longer_per_row(spark, folder, capsys):
+    MarketLayers(spark, folder).indicators.explain(True)
+    plan = capsys.readouterr().out
+    assert "-25, currentrow" not in plan and "-199, currentrow" not in plan and "-19, currentrow" in plan
