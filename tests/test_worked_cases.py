@@ -310,3 +310,16 @@ def test_numbers_too_long_for_any_type_are_out_of_range(spark):
     assert {r.symbol for r in H.history_table_rows(raw).collect()} == {"E"}
     reasons = {r.line_no: r.reason for r in H.history_rejects(raw).collect()}
     assert reasons == {0: "out_of_range", 1: "out_of_range", 2: "out_of_range", 3: "missing_close", 5: "duplicate_key"}
+
+
+def test_unpivot_quotes_makes_no_projection_per_ticker(spark):
+    from candela.operators.vendor import unpivot_quotes
+    day, quote = dt.date(2023, 5, 2), "struct<open:double,high:double,low:double,close:double,volume:bigint>"
+    # Quotes made up for this test: a full one, one of NULLs, one with NaN alone, and none.
+    wide = spark.createDataFrame([(day, (1.0, 2.0, 0.5, 1.5, 10), (None,) * 5, (float("nan"), None, None, None, None), None)],
+                                 f"date date, `A.NS` {quote}, `B.NS` {quote}, `C&D` {quote}, `E.NS` {quote}")
+    directory = spark.createDataFrame([("A", None), ("CD", "C&D")], "symbol string, ticker_override string")
+    long = unpivot_quotes(wide, directory)
+    assert sorted((r.date, r.ticker, r.symbol, r.close, r.volume) for r in long.collect()) == [
+        (day, "A.NS", "A", 1.5, 10), (day, "C&D", "CD", None, None)]
+    assert "Expand" not in long._jdf.queryExecution().optimizedPlan().toString()
