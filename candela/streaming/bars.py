stream_live_sessions: combine repeated polls of a bar before the shuffle

Symptom: the session stream wrote and read 179 MB of shuffle for 0.06 GB of polls (6.7 million rows), and took 203 CPU seconds.
Evidence: each poll returns its whole day, so 6.7 million polled rows hold 0.84 million bars. All rows had their prices rounded and were shuffled to their session, which keeps only a bar's first version.
Fix: each task drops later versions of a bar among some 100,000 polled rows at a time, before rounding and shuffling. The session state keeps its form.
Effect: at 1 GB of input CPU 2592 -> 1916 s, shuffle 1.70 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 57 -> 34 s, peak JVM execution memory of a task 117 -> 36 MB; at 6 GB of input CPU 12421 -> 7549 s, shuffle 10.22 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 72 -> 30 s, peak JVM execution memory of a task 604 -> 75 MB; with hot keys, at 1 GB of input CPU 2880 -> 1744 s, shuffle 1.75 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 57 -> 30 s, peak JVM execution memory of a task 117 -> 36 MB.

@@ -5,8 +5,8 @@ Polls arrive as files:
 * the bar ingest appends the first version of each new bar to the bar table (an
   append of absent keys, so a replayed batch changes nothing);
 * the session stream keeps each open session's bars as keyed state, so a micro-batch reads
-  its own polls and never the stored bars.  It upserts the sessions that
-  changed as a new version of the session table;
+  its own polls and never the stored bars.  Repeated polls of a bar are combined before the
+  shuffle.  It upserts the sessions that changed as a new version of the session table;
 * optionally the inference snapshot is rewritten from the stored signals and
   the current sessions.
 
@@ -23,6 +23,7 @@ import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,6 +43,8 @@ POLL_INTERVAL = "300 seconds"
 LATE = "8 days"
 #: What a session's state needs of a polled bar: first what orders and names it, then its values.
 SEEN = ("polled", "poll_id", "at", "ticker", "open", "high", "low", "close", "volume")
+#: Polled rows that a task looks through at once for repeated bars.
+GATHERED = 100_000
 
 
 def poll_stream(spark: SparkSession, folder: str, name: str = "bar_polls",
@@ -75,6 +78,26 @@ def _rolled_up(bars: dict[str, list]) -> dict | None:
             "volume": sum(volumes), "bar_count": len(kept), "turnover": math.fsum(c * v for c, v in zip(closes, volumes)), "polled": max(polled)}
 
 
+def _first_versions(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Each bar's first row, by poll time and then poll; rows without a poll time come last."""
+    table = pa.Table.from_batches(rows).sort_by([("polled_at", "ascending"), ("poll_id", "ascending")])
+    places = table.select(BAR_KEY).append_column("place", pa.array(range(table.num_rows)))
+    first = places.group_by(BAR_KEY, use_threads=False).aggregate([("place", "min")])
+    return table.take(first["place_min"]).to_batches()
+
+
+def combine_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Polled rows without those that repeat a bar polled earlier among ``GATHERED`` rows or so."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= GATHERED:
+            yield from _first_versions(held)
+            held = []
+    if held:
+        yield from _first_versions(held)
+
+
 def session_updates(polls: DataFrame) -> DataFrame:
     """Rows of the sessions that each micro-batch of polls changes, with all their bars so far.
 
@@ -97,7 +120,9 @@ def session_updates(polls: DataFrame) -> DataFrame:
         if found:
             yield pd.DataFrame([{"symbol": key[0], "trade_date": key[1]} | found])
 
-    stored = B.clean_polls(polls).withWatermark("bar_time", LATE)
+    clean = B.clean_polls(polls)
+    # A poll returns its whole day, so most rows of a backlog repeat bars: they go before prices are rounded and rows shuffled.
+    stored = clean.mapInArrow(combine_repeats, clean.schema).withWatermark("bar_time", LATE)
     day = local_date(F.col("bar_time"))
     rows = stored.select(
         F.replace("ticker", F.lit(".NS"), F.lit("")).alias("symbol"), day.alias("trade_date"), "bar_time", "ticker", "poll_id",

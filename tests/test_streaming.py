@@ -3,6 +3,7 @@
 import glob
 import os
 
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -101,6 +102,29 @@ def test_late_bars_count_for_a_week_and_state_ends_later(spark, scratch):
     assert land(5, (0, 3, 8.0, 1), (30, 1, 7.0, 1)) == {0: (5.0, 7, 2), 7: (4.0, 1, 1), 30: (7.0, 2, 2)}
 
 
+def test_repeated_polls_are_combined_before_the_shuffle(spark, scratch, monkeypatch):
+    """Made-up polls: of each bar the earliest row stays, and one without a poll time only where no other is."""
+    polls = [(3, "A.NS", 1, 30), (2, "A.NS", 1, 20), (1, "A.NS", 1, 20), (4, "A.NS", 2, None), (5, "A.NS", 2, 50),
+             (6, None, 1, 60), (6, None, 1, 60), (7, "A.NS", None, None), (8, "B.NS", 1, None)]
+    columns = [pa.array(c, t) for c, t in zip(zip(*polls), (pa.int64(), pa.string(), pa.int64(), pa.int64()))]
+    batch = pa.RecordBatch.from_arrays(columns, ["poll_id", "ticker", "bar_time", "polled_at"])
+
+    def kept(*batches):
+        return sorted(i for b in SB.combine_repeats(iter(batches)) for i in b["poll_id"].to_pylist())
+
+    assert kept(batch, batch.slice(0, 0), batch) == [1, 5, 6, 7, 8]
+    assert kept() == kept(batch.slice(0, 0)) == []
+    monkeypatch.setattr(SB, "GATHERED", 9)
+    assert kept(batch, batch) == 2 * [1] + 2 * [5] + 2 * [6] + 2 * [7] + 2 * [8]
+
+    spark.createDataFrame([], "poll_id bigint, ticker string, bar_time timestamp, open double, high double, low double, close double, "
+                              "volume bigint, polled_at timestamp").write.parquet(f"{scratch}/bar_polls.parquet")
+    query = SB.start_session_stream(SB.poll_stream(spark, scratch), f"{scratch}/sessions", f"{scratch}/ck", trigger={"availableNow": True})
+    SB.run_to_end(query)
+    plan = query._jsq.explainInternal(False)
+    assert "combine_repeats" in plan[plan.index("Exchange hashpartitioning(symbol"):]
+
+
 def brute_force_news(payload_rows, archive_rows):
     """Apply responses one at a time with plain Python dictionaries."""
     table = {r["url"]: dict(r) for r in archive_rows}
