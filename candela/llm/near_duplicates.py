@@ -35,6 +35,8 @@ from candela.llm.textbytes import mix, shingles, slices, text_bytes, word_hashes
 #: Bits of a hash that pick its counter among those that tell common n-grams.
 COUNTERS = 18
 BLOCK = 512
+#: Members of a star that is compared together with others.
+FEW = 16
 
 
 def histogram_bins(percent: int) -> int:
@@ -99,24 +101,30 @@ def _profiles(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(profile, "doc bigint, n bigint, print1 bigint, print2 bigint, prefix array<bigint>, bins binary")
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of one star block at a time, from batches that are sorted by them."""
-    held: list[pa.RecordBatch] = []
+def _whole_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows of whole star blocks, from batches that are sorted by them, with the places where
+    each block begins and the last one ends."""
+    rest = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = np.column_stack([batch.column(k).to_numpy() for k in ("centre", "one", "two")])
-        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-        if held and [held[-1].column(k)[0].as_py() for k in ("centre", "one", "two")] != keys[0].tolist():
-            yield pa.Table.from_batches(held)
-            held = []
+        rows = pa.Table.from_batches([batch])
+        if rest is not None:
+            rows = pa.concat_tables([rest, rows])
+        keys = np.column_stack([rows[k].to_numpy() for k in ("centre", "one", "two")])
+        cuts = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1))
+        if len(cuts) > 1:
+            yield rows.slice(0, cuts[-1]), cuts
+        rest = rows.slice(cuts[-1])
+    if rest is not None:
+        yield rest, np.array([0, rest.num_rows])
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one star block at a time."""
+    for rows, cuts in _whole_stars(batches):
         for a, z in zip(cuts, cuts[1:]):
-            if held and a:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, z - a))
-    if held:
-        yield pa.Table.from_batches(held)
+            yield rows.slice(a, z - a)
 
 
 def _joined(count: int, linked) -> np.ndarray:
@@ -133,13 +141,40 @@ def _joined(count: int, linked) -> np.ndarray:
     return root
 
 
+def _histograms(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(len(column), -1).astype(np.int32)
+
+
+def _maybe_alike(apart: np.ndarray, sizes: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets that differ in ``apart`` n-grams at least can be alike: those that are differ
+    in no more than a share of their sizes."""
+    return apart * (100 + percent) <= (sizes + others) * (100 - percent)
+
+
 def _maybe_linked(sizes: np.ndarray, bins: np.ndarray, percent: int) -> np.ndarray:
-    """Join members whose histograms don't rule out a link.
+    """Join members whose histograms don't rule out a link: they differ by no more than the sets do."""
+    return _joined(len(sizes), lambda x: _maybe_alike(np.abs(bins - bins[x]).sum(axis=1), sizes, sizes[x], percent))
+
 
-    Histograms differ by no more than the sets do, and sets that are alike differ in
-    no more than a share of their sizes.
+def _pairs_of_few(rows: pa.Table, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows in stars of up to ``FEW`` members whose histograms don't rule out a link.
+
+    Looked at alone, a small star takes more calls than work.  All are compared together, and
+    pairs whose sizes rule out a link need no histogram.
     """
-    return _joined(len(sizes), lambda x: np.abs(bins - bins[x]).sum(axis=1) * (100 + percent) <= (sizes + sizes[x]) * (100 - percent))
+    count, sizes = np.diff(cuts), rows["n"].to_numpy()
+    star = np.repeat(np.where(count <= FEW, np.arange(len(count)), -1), count)
+    one = [np.flatnonzero((star[gap:] == star[:-gap]) & (star[gap:] >= 0)) for gap in range(1, min(FEW, len(star)))]
+    two = np.concatenate([first + gap for gap, first in enumerate(one, 1)] or [np.zeros(0, np.int64)])
+    one = np.concatenate(one or [np.zeros(0, np.int64)])
+    near = _maybe_alike(np.abs(sizes[one] - sizes[two]), sizes[one], sizes[two], percent)
+    one, two = one[near], two[near]
+    linked = np.zeros(len(one), bool)
+    for at in range(0, len(one), BLOCK):
+        a, b = one[at:at + BLOCK], two[at:at + BLOCK]
+        apart = np.abs(_histograms(rows["bins"].take(pa.array(a))) - _histograms(rows["bins"].take(pa.array(b)))).sum(axis=1)
+        linked[at:at + BLOCK] = _maybe_alike(apart, sizes[a], sizes[b], percent)
+    return one[linked], two[linked]
 
 
 def _alike(sets: list[np.ndarray], percent: int):
@@ -203,9 +238,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: s
     stars = stored(stars.join(members.select("group", "doc", "n", "bins"), "group").select("centre", "doc", "n", "bins"), "stars")
 
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for star in _stars(batches):
-            bins = np.frombuffer(b"".join(star["bins"].to_pylist()), "<u2").reshape(star.num_rows, -1).astype(np.int32)
-            yield _links(star["doc"].to_numpy(), _maybe_linked(star["n"].to_numpy(), bins, percent))
+        for rows, cuts in _whole_stars(batches):
+            docs = rows["doc"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(docs[k]) for k in _pairs_of_few(rows, cuts, percent)], ["a", "b"])
+            for k in np.flatnonzero(np.diff(cuts) > FEW):
+                star = rows.slice(cuts[k], cuts[k + 1] - cuts[k])
+                yield _links(star["doc"].to_numpy(), _maybe_linked(star["n"].to_numpy(), _histograms(star["bins"]), percent))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -73,6 +73,31 @@ def test_large_families_meet_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_small_stars_are_compared_together():
+    """The same members join as when each star is looked at alone, wherever batches end."""
+    import pyarrow as pa
+
+    from candela.llm import near_duplicates as module
+    numbers = np.random.default_rng(3)
+    centre = np.repeat(np.arange(60), numbers.integers(1, 6, 60))
+    bins = numbers.integers(0, 9, (len(centre), 16)).astype("<u2")
+    bins[1::3] = bins[::3][:len(bins[1::3])]
+    one = np.zeros(len(centre), np.int32)
+    stars = pa.table({"centre": centre, "one": one, "two": one, "n": bins.sum(axis=1).astype(np.int64),
+                      "doc": np.arange(len(centre)), "bins": [b.tobytes() for b in bins]})
+    want = []
+    for star in module._stars(iter(stars.to_batches())):
+        root = module._maybe_linked(star["n"].to_numpy(), module._histograms(star["bins"]), 90)
+        want += star["doc"].to_numpy()[root].tolist()
+    for size in (1, 7, 1000):
+        root = list(range(len(centre)))
+        for rows, cuts in module._whole_stars(iter([stars.to_batches()[0].slice(0, 0), *stars.to_batches(max_chunksize=size)])):
+            docs = rows["doc"].to_numpy()
+            for a, b in sorted(zip(*(docs[k].tolist() for k in module._pairs_of_few(rows, cuts, 90)))):
+                root = [root[a] if r == root[b] else r for r in root]
+        assert root == want != list(range(len(centre)))
+
+
 def test_different_texts_under_one_id_both_stay(spark):
     from corpus_pipeline import keep_one_of_similar
     one, two, three = sentence(20, 80), sentence(21, 80), sentence(22, 80)
